@@ -7,6 +7,8 @@ import pytest
 from tests.support import assert_same_rows, duck, duck_pandas, to_pandas, trace_dir
 from tracewise import jobs
 from tracewise.plans import machines as M
+from tracewise.plans import rescheduling as R
+from tracewise.plans import workload as W
 
 CASES = {
     "cpu_distribution": (jobs.cpu_distribution, M.CPU_DISTRIBUTION_SQL),
@@ -19,6 +21,29 @@ CASES = {
     "cluster_capacity_timeline": (jobs.cluster_capacity_timeline, M.CLUSTER_CAPACITY_TIMELINE_SQL),
     "machine_heterogeneity": (jobs.machine_heterogeneity, M.MACHINE_HETEROGENEITY_SQL),
     "machine_attribute_latest": (jobs.machine_attribute_latest, M.MACHINE_ATTRIBUTE_LATEST_SQL),
+    "scheduling_class_distribution": (jobs.scheduling_class_distribution, W.SCHEDULING_CLASS_DISTRIBUTION_SQL),
+    "killed_or_evicted_share": (jobs.killed_or_evicted_share, W.KILLED_OR_EVICTED_SHARE_SQL),
+    "eviction_by_class": (jobs.eviction_by_class, W.EVICTION_BY_CLASS_SQL),
+    "job_locality": (jobs.job_locality, W.JOB_LOCALITY_SQL),
+    "event_type_shares": (jobs.event_type_shares, W.EVENT_TYPE_SHARES_SQL),
+    "event_counts_rollup": (jobs.event_counts_rollup, W.EVENT_COUNTS_ROLLUP_SQL),
+    "event_type_pivot_by_class": (jobs.event_type_pivot_by_class, W.EVENT_TYPE_PIVOT_BY_CLASS_SQL),
+    "hourly_event_counts": (jobs.hourly_event_counts, W.HOURLY_EVENT_COUNTS_SQL),
+    "job_size_distribution": (jobs.job_size_distribution, W.JOB_SIZE_DISTRIBUTION_SQL),
+    "job_durations": (jobs.job_durations, W.JOB_DURATIONS_SQL),
+    "user_workload_summary": (jobs.user_workload_summary, W.USER_WORKLOAD_SUMMARY_SQL),
+    "orphan_task_events": (jobs.orphan_task_events, W.ORPHAN_TASK_EVENTS_SQL),
+    "eviction_runs": (jobs.eviction_runs, R.EVICTION_RUNS_SQL),
+    "reschedule_patterns": (jobs.reschedule_patterns, R.RESCHEDULE_PATTERNS_SQL),
+    "top_rescheduled_tasks": (jobs.top_rescheduled_tasks, R.TOP_RESCHEDULED_TASKS_SQL),
+    "user_reschedule_summary": (jobs.user_reschedule_summary, R.USER_RESCHEDULE_SUMMARY_SQL),
+    "pattern_distribution": (jobs.pattern_distribution, R.PATTERN_DISTRIBUTION_SQL),
+    "pattern_totals": (jobs.pattern_totals, R.PATTERN_TOTALS_SQL),
+    "task_outcomes": (jobs.task_outcomes, R.TASK_OUTCOMES_SQL),
+    "reschedule_distribution": (jobs.reschedule_distribution, R.RESCHEDULE_DISTRIBUTION_SQL),
+    "first_attempt_success": (jobs.first_attempt_success, R.FIRST_ATTEMPT_SUCCESS_SQL),
+    "reschedules_by_priority": (jobs.reschedules_by_priority, R.RESCHEDULES_BY_PRIORITY_SQL),
+    "schedule_stats_by_priority": (jobs.schedule_stats_by_priority, R.SCHEDULE_STATS_BY_PRIORITY_SQL),
 }
 
 TRACES = ("odd", "sf0.001", "sf0.01")

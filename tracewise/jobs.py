@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.plans import machines
+from tracewise.plans import machines, rescheduling, workload
 from tracewise.sources.tables import Trace
 
 
@@ -58,3 +58,111 @@ def machine_heterogeneity(spark: SparkSession, trace_dir: str) -> DataFrame:
 
 def machine_attribute_latest(spark: SparkSession, trace_dir: str) -> DataFrame:
     return machines.machine_attribute_latest(_trace(spark, trace_dir).machine_attributes)
+
+
+# Workload
+
+def scheduling_class_distribution(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return workload.scheduling_class_distribution(t.job_events, t.task_events)
+
+
+def killed_or_evicted_share(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return workload.killed_or_evicted_share(t.job_events, t.task_events)
+
+
+def eviction_by_class(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.eviction_by_class(_trace(spark, trace_dir).task_events)
+
+
+def job_locality(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.job_locality(_trace(spark, trace_dir).task_events)
+
+
+def event_type_shares(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.event_type_shares(_trace(spark, trace_dir).task_events)
+
+
+def event_counts_rollup(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.event_counts_rollup(_trace(spark, trace_dir).task_events)
+
+
+def event_type_pivot_by_class(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.event_type_pivot_by_class(_trace(spark, trace_dir).task_events)
+
+
+def hourly_event_counts(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.hourly_event_counts(_trace(spark, trace_dir).task_events)
+
+
+def job_size_distribution(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.job_size_distribution(_trace(spark, trace_dir).task_events)
+
+
+def job_durations(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.job_durations(_trace(spark, trace_dir).job_events)
+
+
+def user_workload_summary(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return workload.user_workload_summary(t.job_events, t.task_events)
+
+
+def orphan_task_events(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return workload.orphan_task_events(t.task_events, t.job_events, t.machine_events)
+
+
+def approx_distinct_machines_per_job(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.approx_distinct_machines_per_job(_trace(spark, trace_dir).task_events)
+
+
+def approx_request_quantiles(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.approx_request_quantiles(_trace(spark, trace_dir).task_events)
+
+
+# Rescheduling
+
+def eviction_runs(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.eviction_runs(_trace(spark, trace_dir).task_events)
+
+
+def reschedule_patterns(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.reschedule_patterns(_trace(spark, trace_dir).task_events)
+
+
+def top_rescheduled_tasks(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.top_rescheduled_tasks(reschedule_patterns(spark, trace_dir))
+
+
+def user_reschedule_summary(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.user_reschedule_summary(reschedule_patterns(spark, trace_dir))
+
+
+def pattern_distribution(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.pattern_distribution(reschedule_patterns(spark, trace_dir))
+
+
+def pattern_totals(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.pattern_totals(reschedule_patterns(spark, trace_dir))
+
+
+def task_outcomes(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.task_outcomes(_trace(spark, trace_dir).task_events)
+
+
+def reschedule_distribution(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.reschedule_distribution(task_outcomes(spark, trace_dir))
+
+
+def first_attempt_success(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.first_attempt_success(task_outcomes(spark, trace_dir))
+
+
+def reschedules_by_priority(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.reschedules_by_priority(task_outcomes(spark, trace_dir))
+
+
+def schedule_stats_by_priority(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.schedule_stats_by_priority(task_outcomes(spark, trace_dir))
