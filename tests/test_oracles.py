@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, duck, duck_pandas, to_pandas, trace_
 from tracewise import jobs
 from tracewise.plans import machines as M
 from tracewise.plans import rescheduling as R
+from tracewise.plans import resources as X
 from tracewise.plans import workload as W
 
 CASES = {
@@ -44,6 +45,22 @@ CASES = {
     "first_attempt_success": (jobs.first_attempt_success, R.FIRST_ATTEMPT_SUCCESS_SQL),
     "reschedules_by_priority": (jobs.reschedules_by_priority, R.RESCHEDULES_BY_PRIORITY_SQL),
     "schedule_stats_by_priority": (jobs.schedule_stats_by_priority, R.SCHEDULE_STATS_BY_PRIORITY_SQL),
+    "request_vs_usage": (jobs.request_vs_usage, X.REQUEST_VS_USAGE_SQL),
+    "top_requesters": (jobs.top_requesters, X.TOP_REQUESTERS_SQL),
+    "top_consumers": (jobs.top_consumers, X.TOP_CONSUMERS_SQL),
+    "machine_usage_peaks": (jobs.machine_usage_peaks, X.MACHINE_USAGE_PEAKS_SQL),
+    "peaks_with_evictions": (jobs.peaks_with_evictions, X.PEAKS_WITH_EVICTIONS_SQL),
+    "peak_eviction_correlation": (jobs.peak_eviction_correlation, X.PEAK_EVICTION_CORRELATION_SQL),
+    "machine_usage_aligned": (jobs.machine_usage_aligned, X.MACHINE_USAGE_ALIGNED_SQL),
+    "request_distribution": (jobs.request_distribution, X.REQUEST_DISTRIBUTION_SQL),
+    "task_overprovisioning": (jobs.task_overprovisioning, X.TASK_OVERPROVISIONING_SQL),
+    "user_resource_waste": (jobs.user_resource_waste, X.USER_RESOURCE_WASTE_SQL),
+    "machine_utilization_5min": (jobs.machine_utilization_5min, X.MACHINE_UTILIZATION_5MIN_SQL),
+    "machine_cpi_summary": (jobs.machine_cpi_summary, X.MACHINE_CPI_SUMMARY_SQL),
+    "machine_requested_load": (jobs.machine_requested_load, X.MACHINE_REQUESTED_LOAD_SQL),
+    "overcommitment_flags": (jobs.overcommitment_flags, X.OVERCOMMITMENT_FLAGS_SQL),
+    "overcommitment_frequency": (jobs.overcommitment_frequency, X.OVERCOMMITMENT_FREQUENCY_SQL),
+    "task_capacity_asof": (jobs.task_capacity_asof, X.TASK_CAPACITY_ASOF_SQL),
 }
 
 TRACES = ("odd", "sf0.001", "sf0.01")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.plans import machines, rescheduling, workload
+from tracewise.plans import machines, rescheduling, resources, workload
 from tracewise.sources.tables import Trace
 
 
@@ -166,3 +166,77 @@ def reschedules_by_priority(spark: SparkSession, trace_dir: str) -> DataFrame:
 
 def schedule_stats_by_priority(spark: SparkSession, trace_dir: str) -> DataFrame:
     return rescheduling.schedule_stats_by_priority(task_outcomes(spark, trace_dir))
+
+
+# Resources
+
+def request_vs_usage(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.request_vs_usage(t.task_events, t.task_usage)
+
+
+def top_requesters(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.top_requesters(request_vs_usage(spark, trace_dir))
+
+
+def top_consumers(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.top_consumers(request_vs_usage(spark, trace_dir))
+
+
+def machine_usage_peaks(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.machine_usage_peaks(_trace(spark, trace_dir).task_usage)
+
+
+def peaks_with_evictions(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.peaks_with_evictions(t.task_events, t.task_usage)
+
+
+def peak_eviction_correlation(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.peak_eviction_correlation(peaks_with_evictions(spark, trace_dir))
+
+
+def machine_usage_aligned(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.machine_usage_aligned(t.task_events, t.task_usage)
+
+
+def request_distribution(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.request_distribution(_trace(spark, trace_dir).task_events)
+
+
+def task_overprovisioning(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.task_overprovisioning(t.task_events, t.task_usage)
+
+
+def user_resource_waste(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.user_resource_waste(t.task_events, t.task_usage)
+
+
+def machine_utilization_5min(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.machine_utilization_5min(t.task_usage, t.machine_events)
+
+
+def machine_cpi_summary(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.machine_cpi_summary(_trace(spark, trace_dir).task_usage)
+
+
+def machine_requested_load(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.machine_requested_load(_trace(spark, trace_dir).task_events)
+
+
+def overcommitment_flags(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.overcommitment_flags(t.machine_events, t.task_events)
+
+
+def overcommitment_frequency(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.overcommitment_frequency(overcommitment_flags(spark, trace_dir))
+
+
+def task_capacity_asof(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.task_capacity_asof(t.task_events, t.machine_events)

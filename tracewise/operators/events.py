@@ -44,10 +44,10 @@ def transitions(
 ) -> DataFrame:
     """Adjacent pairs of one entity's rows, in ``order``.
 
-    Each row with a predecessor gets ``from_state`` (the predecessor's
-    ``state``), ``prev_time_us``... through the ``prev`` struct, which holds
-    ``state``, ``time_us`` and ``carry``.  With ``from_state``/``to_state`` only
-    pairs between those two states are kept.  Any row in between hides a pair.
+    Each row with a predecessor is kept with a ``prev`` struct holding the
+    predecessor's ``state``, ``time_us`` and ``carry`` columns.  With
+    ``from_state``/``to_state`` only pairs between those two states are kept.
+    Any row in between hides a pair.
     """
     carried = [state, "time_us", *[c for c in carry if c not in (state, "time_us")]]
     out = with_previous(df, keys, order, carried).filter(F.col("prev").isNotNull())
@@ -151,3 +151,98 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     sxx = F.regr_sxx(yc, xc)
     syy = F.regr_syy(yc, xc)
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: str,
+    left_time: str,
+    right_time: str,
+    right_order: Sequence[Column],
+    values: dict[str, str],
+    how: str = "inner",
+) -> DataFrame:
+    """Backward, inclusive as-of join: each left row with the latest right row.
+
+    For each left row, the right row of the same ``by`` key with the greatest
+    ``right_time`` at or before ``left_time`` (ties broken by ``right_order``,
+    the last wins) contributes ``values`` (output name -> right column).  With
+    ``how='inner'`` left rows with no such right row are dropped; with
+    ``how='left'`` they are kept with NULL values.  Repeated left rows are all
+    kept.
+
+    Both sides are unioned and sorted once per key, right rows first at equal
+    times, and the right side is carried forward as one struct, so a NULL
+    value on the matched right row stays NULL rather than reaching back to an
+    older row.
+    """
+    payload = F.struct(*[F.col(src).alias(dst) for dst, src in values.items()])
+    payload_type = right.select(payload.alias("p")).schema["p"].dataType
+    left_type = left.select(F.struct(*left.columns).alias("p")).schema["p"].dataType
+    order_fields = [F.struct(*right_order).alias("_ro")] if right_order else [F.lit(None).alias("_ro")]
+    ro_type = right.select(*order_fields).schema["_ro"].dataType
+    lhs = left.select(
+        F.col(by).alias("_by"), F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
+        F.lit(None).cast(ro_type).alias("_ro"),
+        F.struct(*left.columns).alias("_l"), F.lit(None).cast(payload_type).alias("_r"),
+    )
+    rhs = right.select(
+        F.col(by).alias("_by"), F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
+        *order_fields,
+        F.lit(None).cast(left_type).alias("_l"), payload.alias("_r"),
+    )
+    w = (
+        Window.partitionBy("_by")
+        .orderBy("_t", "_side", "_ro")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    both = lhs.unionByName(rhs.filter(F.col("_by").isNotNull()))
+    carried = both.withColumn("_m", F.last("_r", ignorenulls=True).over(w))
+    matched = F.col("_side") == 1
+    if how == "inner":
+        matched = matched & F.col("_m").isNotNull()
+    return carried.filter(matched).select(
+        *[F.col(f"_l.{c}").alias(c) for c in left.columns],
+        *[F.col(f"_m.{c}").alias(c) for c in values],
+    )
+
+
+def exact_quantiles(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    quantiles: dict[str, float],
+) -> DataFrame:
+    """Exact quantiles per group, interpolating linearly at position q * (n - 1).
+
+    Distributed: values are first counted per (group, distinct value); a
+    running count over those distinct values locates the two values around
+    each position.  No group's values are ever gathered into one buffer, and
+    the sort spills like any other.  NULL values are ignored; groups with no
+    value give no row.
+    """
+    vals = df.filter(F.col(value).isNotNull())
+    freq = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = freq.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    joined = cum.join(sizes, list(by)) if by else cum.crossJoin(sizes)
+    aggs = []
+    for name, q in quantiles.items():
+        pos = F.lit(q) * (F.col("_n") - 1)
+        i = F.floor(pos).cast("bigint")
+        j = F.ceil(pos).cast("bigint")
+        aggs += [
+            F.max(F.when((F.col("_lo") <= i) & (i < F.col("_hi")), F.col(value))).alias(f"_{name}_lo"),
+            F.max(F.when((F.col("_lo") <= j) & (j < F.col("_hi")), F.col(value))).alias(f"_{name}_hi"),
+            F.first(pos - F.floor(pos)).alias(f"_{name}_f"),
+        ]
+    picked = joined.groupBy(*by).agg(*aggs)
+    return picked.select(
+        *by,
+        *[
+            (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f")).alias(n)
+            for n in quantiles
+        ],
+    )
