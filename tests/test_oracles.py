@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, duck, duck_pandas, to_pandas, trace_dir
 from tracewise import jobs
+from tracewise.plans import attempts as A
 from tracewise.plans import machines as M
 from tracewise.plans import rescheduling as R
 from tracewise.plans import resources as X
@@ -61,6 +62,12 @@ CASES = {
     "overcommitment_flags": (jobs.overcommitment_flags, X.OVERCOMMITMENT_FLAGS_SQL),
     "overcommitment_frequency": (jobs.overcommitment_frequency, X.OVERCOMMITMENT_FREQUENCY_SQL),
     "task_capacity_asof": (jobs.task_capacity_asof, X.TASK_CAPACITY_ASOF_SQL),
+    "task_attempts": (jobs.task_attempts, A.TASK_ATTEMPTS_SQL),
+    "attempt_runtime_by_outcome": (jobs.attempt_runtime_by_outcome, A.ATTEMPT_RUNTIME_BY_OUTCOME_SQL),
+    "task_wait_times": (jobs.task_wait_times, A.TASK_WAIT_TIMES_SQL),
+    "machine_concurrency_peak": (jobs.machine_concurrency_peak, A.MACHINE_CONCURRENCY_PEAK_SQL),
+    "machine_migration_components": (jobs.machine_migration_components, A.MACHINE_MIGRATION_COMPONENTS_SQL),
+    "preemption_links": (jobs.preemption_links, A.PREEMPTION_LINKS_SQL),
 }
 
 TRACES = ("odd", "sf0.001", "sf0.01")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.plans import machines, rescheduling, resources, workload
+from tracewise.plans import attempts, machines, rescheduling, resources, workload
 from tracewise.sources.tables import Trace
 
 
@@ -240,3 +240,34 @@ def overcommitment_frequency(spark: SparkSession, trace_dir: str) -> DataFrame:
 def task_capacity_asof(spark: SparkSession, trace_dir: str) -> DataFrame:
     t = _trace(spark, trace_dir)
     return resources.task_capacity_asof(t.task_events, t.machine_events)
+
+
+# Attempts
+
+def task_attempts(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return attempts.task_attempts(_trace(spark, trace_dir).task_events)
+
+
+def attempt_runtime_by_outcome(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return attempts.attempt_runtime_by_outcome(task_attempts(spark, trace_dir))
+
+
+def approx_runtime_quantiles(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return attempts.approx_runtime_quantiles(task_attempts(spark, trace_dir))
+
+
+def task_wait_times(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return attempts.task_wait_times(_trace(spark, trace_dir).task_events)
+
+
+def machine_concurrency_peak(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return attempts.machine_concurrency_peak(attempts.task_attempts(t.task_events), t.task_events)
+
+
+def machine_migration_components(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return attempts.machine_migration_components(task_attempts(spark, trace_dir))
+
+
+def preemption_links(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return attempts.preemption_links(_trace(spark, trace_dir).task_events)

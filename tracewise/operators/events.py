@@ -227,7 +227,16 @@ def exact_quantiles(
     w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = freq.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
     sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    joined = cum.join(sizes, list(by)) if by else cum.crossJoin(sizes)
+    if by:
+        # Null-safe: a NULL group is a group like any other.
+        sizes = sizes.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], "_n")
+        cond = None
+        for i, b in enumerate(by):
+            c = F.col(b).eqNullSafe(F.col(f"_k{i}"))
+            cond = c if cond is None else cond & c
+        joined = cum.join(sizes, cond)
+    else:
+        joined = cum.crossJoin(sizes)
     aggs = []
     for name, q in quantiles.items():
         pos = F.lit(q) * (F.col("_n") - 1)
