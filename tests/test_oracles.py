@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, duck, duck_pandas, to_pandas, trace_
 from tracewise import jobs
 from tracewise.plans import attempts as A
 from tracewise.plans import machines as M
+from tracewise.plans import quality as Q
 from tracewise.plans import rescheduling as R
 from tracewise.plans import resources as X
 from tracewise.plans import workload as W
@@ -68,6 +69,11 @@ CASES = {
     "machine_concurrency_peak": (jobs.machine_concurrency_peak, A.MACHINE_CONCURRENCY_PEAK_SQL),
     "machine_migration_components": (jobs.machine_migration_components, A.MACHINE_MIGRATION_COMPONENTS_SQL),
     "preemption_links": (jobs.preemption_links, A.PREEMPTION_LINKS_SQL),
+    "validate_task_events": (jobs.validate_task_events, Q.VALIDATE_TASK_EVENTS_SQL),
+    "validate_machine_events": (jobs.validate_machine_events, Q.VALIDATE_MACHINE_EVENTS_SQL),
+    "dedupe_task_events": (jobs.dedupe_task_events, Q.DEDUPE_TASK_EVENTS_SQL),
+    "usage_period_check": (jobs.usage_period_check, Q.USAGE_PERIOD_CHECK_SQL),
+    "validate_against_catalog": (jobs.validate_against_catalog, Q.VALIDATE_AGAINST_CATALOG_SQL),
 }
 
 TRACES = ("odd", "sf0.001", "sf0.01")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.plans import attempts, machines, rescheduling, resources, workload
+from tracewise.plans import attempts, machines, quality, rescheduling, resources, workload
 from tracewise.sources.tables import Trace
 
 
@@ -271,3 +271,51 @@ def machine_migration_components(spark: SparkSession, trace_dir: str) -> DataFra
 
 def preemption_links(spark: SparkSession, trace_dir: str) -> DataFrame:
     return attempts.preemption_links(_trace(spark, trace_dir).task_events)
+
+
+# Quality
+
+TRACE_TABLES = ("machine_events", "machine_attributes", "job_events", "task_events", "task_usage")
+
+
+def validate_task_events(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return quality.validate_task_events(_trace(spark, trace_dir).task_events)
+
+
+def validate_machine_events(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return quality.validate_machine_events(_trace(spark, trace_dir).machine_events)
+
+
+def dedupe_task_events(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return quality.dedupe(_trace(spark, trace_dir).task_events)
+
+
+def usage_period_check(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return quality.usage_period_check(t.task_usage, t.task_events)
+
+
+def validate_against_catalog(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return quality.validate_against_catalog(t.schema_catalog, {name: t.table(name) for name in TRACE_TABLES})
+
+
+def write_validated(spark: SparkSession, trace_dir: str, table: str, valid_path: str, quarantine_path: str) -> DataFrame:
+    """Split a trace table into valid rows and a quarantine, write both, return counts per reason."""
+    rules = {"task_events": quality.task_event_rules, "machine_events": quality.machine_event_rules}[table]()
+    valid, quarantine = quality.split_valid(_trace(spark, trace_dir).table(table), rules)
+    valid.write.mode("overwrite").parquet(valid_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    return quality.reason_counts(spark.read.parquet(quarantine_path))
+
+
+def write_deduplicated(spark: SparkSession, trace_dir: str, table: str, target: str) -> DataFrame:
+    """Write a trace table with exact repeated rows removed; return the written table."""
+    quality.dedupe(_trace(spark, trace_dir).table(table)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def write_table(df: DataFrame, target: str) -> DataFrame:
+    """Write an analysis result as a Parquet table and return it, read back."""
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
