@@ -319,3 +319,10 @@ def write_table(df: DataFrame, target: str) -> DataFrame:
     """Write an analysis result as a Parquet table and return it, read back."""
     df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def trace_analysis_run(spark: SparkSession, trace_dir: str) -> DataFrame:
+    """The full run over a trace folder, written under the shared checkpoint directory."""
+    from tracewise.run import trace_analysis_run as run
+
+    return run(spark, trace_dir)

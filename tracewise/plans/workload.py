@@ -208,15 +208,26 @@ def orphan_task_events(task_events: DataFrame, job_events: DataFrame, machine_ev
     return jobs_.unionByName(machines)
 
 
-def approx_distinct_machines_per_job(task_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per job: an estimate of its distinct machines (HyperLogLog++) and exact event rows.
-
-    A relative standard deviation of 1 % keeps every estimate well inside 5 %
-    of the exact count; small counts are exact in practice.
+def approx_distinct_machines_per_job(task_events: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per job: its distinct machines (an estimate within 5 %) and its exact event rows.
+
+    By default the count is exact and still cheap: distinct (job, machine)
+    pairs are reduced map-side and counted per job, so the shuffle carries at
+    most one row per pair and no per-job buffer grows with the job.  A
+    HyperLogLog++ sketch (``rsd``) costs a fixed buffer per job in every
+    partial aggregation: about 13 KB at the 1 % deviation that keeps every
+    job inside the 5 % bound, which across millions of jobs outweighs the
+    pairs it saves.  Pass ``rsd`` when jobs are few and touch very many
+    machines.
     """
-    return task_events.groupBy("job_id").agg(
-        F.approx_count_distinct("machine_id", rsd).alias("machines_est"),
-        F.count(F.lit(1)).alias("events"),
+    if rsd is not None:
+        return task_events.groupBy("job_id").agg(
+            F.approx_count_distinct("machine_id", rsd).alias("machines_est"),
+            F.count(F.lit(1)).alias("events"),
+        )
+    pairs = task_events.groupBy("job_id", "machine_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return pairs.groupBy("job_id").agg(
+        F.count("machine_id").alias("machines_est"), F.sum("_rows").cast("bigint").alias("events")
     )
 
 
