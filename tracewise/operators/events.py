@@ -208,50 +208,83 @@ def asof_join(
     )
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join ``right`` (keys renamed ``_k0``, ``_k1``...) to ``left`` on ``by``, NULL matching NULL."""
+    if not by:
+        return left.crossJoin(right)
+    cond = None
+    for i, b in enumerate(by):
+        c = F.col(b).eqNullSafe(F.col(f"_k{i}"))
+        cond = c if cond is None else cond & c
+    return left.join(right, cond).drop(*[f"_k{i}" for i in range(len(by))])
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
     value: str,
     quantiles: dict[str, float],
+    *,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Exact quantiles per group, interpolating linearly at position q * (n - 1).
 
-    Distributed: values are first counted per (group, distinct value); a
-    running count over those distinct values locates the two values around
-    each position.  No group's values are ever gathered into one buffer, and
-    the sort spills like any other.  NULL values are ignored; groups with no
-    value give no row.
+    No group is ever gathered whole.  A first pass takes each group's size
+    and, from a bounded quantile summary, two values that certainly bracket
+    each wanted position (their rank error is at most n / accuracy, and the
+    brackets are three times wider).  A second pass maps every value below
+    the bracket to one "below" row per group, reduced map-side, and counts
+    the distinct values inside it; a running count over those few rows then
+    locates the exact values at each position.  The rows one task sorts are
+    about 6 n / accuracy per group and quantile, plus the distinct values of
+    groups small enough (at most ``10 * accuracy`` values) to skip the
+    bracket.  NULL values are ignored; groups with no value give no row.
     """
-    vals = df.filter(F.col(value).isNotNull())
-    freq = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = freq.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    if by:
-        # Null-safe: a NULL group is a group like any other.
-        sizes = sizes.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], "_n")
-        cond = None
-        for i, b in enumerate(by):
-            c = F.col(b).eqNullSafe(F.col(f"_k{i}"))
-            cond = c if cond is None else cond & c
-        joined = cum.join(sizes, cond)
-    else:
-        joined = cum.crossJoin(sizes)
-    aggs = []
+    vals = df.filter(F.col(value).isNotNull()).select(*by, value)
+    margin = 3.0 / accuracy
+    probes = sorted({max(0.0, q - margin) for q in quantiles.values()} | {min(1.0, q + margin) for q in quantiles.values()})
+    stats = vals.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, probes, accuracy).alias("_p")
+    )
+    small = F.col("_n") <= 10 * accuracy
+    bounds = []
     for name, q in quantiles.items():
-        pos = F.lit(q) * (F.col("_n") - 1)
-        i = F.floor(pos).cast("bigint")
-        j = F.ceil(pos).cast("bigint")
-        aggs += [
-            F.max(F.when((F.col("_lo") <= i) & (i < F.col("_hi")), F.col(value))).alias(f"_{name}_lo"),
-            F.max(F.when((F.col("_lo") <= j) & (j < F.col("_hi")), F.col(value))).alias(f"_{name}_hi"),
-            F.first(pos - F.floor(pos)).alias(f"_{name}_f"),
+        lo, hi = probes.index(max(0.0, q - margin)), probes.index(min(1.0, q + margin))
+        bounds += [
+            F.when(~small, F.col("_p")[lo]).alias(f"_lo_{name}"),
+            F.when(~small, F.col("_p")[hi]).alias(f"_hi_{name}"),
         ]
-    picked = joined.groupBy(*by).agg(*aggs)
-    return picked.select(
-        *by,
-        *[
-            (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f")).alias(n)
-            for n in quantiles
-        ],
+    keyed = stats.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], "_n", *bounds)
+    joined = _null_safe_join(vals, keyed, by)
+    v = F.col(value)
+    probes_per_row = F.array(*[
+        F.struct(
+            F.lit(name).alias("q"),
+            F.when(v < F.col(f"_lo_{name}"), F.lit(None)).otherwise(v).alias("v"),
+            ((v >= F.col(f"_lo_{name}")) | F.col(f"_lo_{name}").isNull()).alias("_in_lo"),
+            ((v <= F.col(f"_hi_{name}")) | F.col(f"_hi_{name}").isNull()).alias("_in_hi"),
+        )
+        for name in quantiles
+    ])
+    # Rows below the bracket keep v NULL (one "below" row per group after the
+    # aggregation); rows above it are not needed.
+    picked = joined.select(*by, "_n", F.explode(probes_per_row).alias("_r")).filter(
+        F.col("_r._in_hi") | F.col("_r.v").isNull()
+    ).filter(~(F.col("_r.v").isNotNull() & ~F.col("_r._in_lo")))
+    freq = picked.groupBy(*by, "_n", F.col("_r.q").alias("_q"), F.col("_r.v").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    w = Window.partitionBy(*by, "_q").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    cum = freq.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    qmap = F.create_map(*[x for name, q in quantiles.items() for x in (F.lit(name), F.lit(q))])
+    pos = qmap[F.col("_q")] * (F.col("_n") - 1)
+    i = F.floor(pos).cast("bigint")
+    j = F.ceil(pos).cast("bigint")
+    per_q = cum.groupBy(*by, "_q").agg(
+        F.max(F.when((F.col("_lo") <= i) & (i < F.col("_hi")), F.col("_v"))).alias("_a"),
+        F.max(F.when((F.col("_lo") <= j) & (j < F.col("_hi")), F.col("_v"))).alias("_b"),
+        F.max(pos - F.floor(pos)).alias("_f"),
+    ).withColumn("_x", F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f"))
+    return per_q.groupBy(*by).agg(*[F.max(F.when(F.col("_q") == name, F.col("_x"))).alias(name) for name in quantiles])
