@@ -91,3 +91,41 @@ def test_connected_components_match_union_find(spark):
     edf = spark.createDataFrame(edges, "src long, dst long")
     got = {r.id: r.component for r in connected_components(vdf, edf).collect()}
     assert got == expected
+
+
+def test_segmented_running_sum_equals_plain_window(spark):
+    from pyspark.sql import Window
+
+    from tracewise.operators.segments import running_sum_in_segments
+
+    rng = random.Random(5)
+    rows = [(rng.randint(1, 3), rng.randint(0, 200), i, rng.choice([None, 1.0, -2.0, 0.5])) for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, t long, i long, v double")
+    order = [F.col("t"), F.col("i")]
+    w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = df.withColumn("s", F.sum("v").over(w))
+    plain = plain.withColumn("r", F.col("s") - F.min("s").over(Window.partitionBy("k")))
+    expected = {r.i: (r.s, r.r) for r in plain.collect()}
+    seg = running_sum_in_segments(df, "k", "t", order, {"s": F.col("v")}, width_us=17)
+    rebased = running_sum_in_segments(df, "k", "t", order, {"r": F.col("v")}, width_us=17, rebase=True)
+    got = {r.i: r.s for r in seg.collect()}
+    got_r = {r.i: r.r for r in rebased.collect()}
+    assert got == {i: s for i, (s, _) in expected.items()}
+    assert got_r == {i: r for i, (_, r) in expected.items()}
+
+
+def test_period_asof_equals_union_asof(spark):
+    from tracewise.operators.segments import asof_by_periods, validity_periods
+
+    rng = random.Random(9)
+    left = [(rng.randint(1, 4), rng.randint(0, 300), i) for i in range(300)]
+    right = [(rng.randint(1, 4), rng.randint(0, 300), rng.randint(0, 2), rng.choice([None, 0.25, 1.0])) for _ in range(40)]
+    ldf = spark.createDataFrame(left, "k long, t long, id long")
+    rdf = spark.createDataFrame(right, "k long, t long, tie int, cap double")
+    order = [F.col("t"), F.col("tie"), F.col("cap")]
+    union = {r.id: (r.ct, r.cap) for r in asof_join(ldf, rdf, "k", "t", "t", order[1:], {"ct": "t", "cap": "cap"}).collect()}
+    periods = validity_periods(rdf, "k", "t", order, {"ct": "t", "cap": "cap"})
+    inner = {r.id: (r.ct, r.cap) for r in asof_by_periods(ldf, periods, "k", "t", ["ct", "cap"], width_us=23).collect()}
+    assert inner == union
+    kept = asof_by_periods(ldf, periods, "k", "t", ["ct", "cap"], width_us=23, how="left")
+    assert kept.count() == len(left)

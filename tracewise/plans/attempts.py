@@ -16,6 +16,7 @@ from tracewise.functions.ordering import order_key, task_order
 from tracewise.functions.time import to_seconds
 from tracewise.operators.events import exact_quantiles
 from tracewise.operators.graph import connected_components
+from tracewise.operators.segments import HOUR_US, running_sum_in_segments
 from tracewise.schema import EVICT, MINUTE_US, SCHEDULE, SUBMIT
 
 TASK = ("job_id", "task_index")
@@ -111,13 +112,14 @@ def task_wait_times(task_events: DataFrame) -> DataFrame:
     )
 
 
-def machine_concurrency_peak(attempts: DataFrame, task_events: DataFrame) -> DataFrame:
+def machine_concurrency_peak(attempts: DataFrame, task_events: DataFrame, *, width_us: int = HOUR_US) -> DataFrame:
     """Per machine: the most attempts running at once and the first instant it is reached.
 
     Attempts run over [schedule_us, end_us), open ones up to the log's last
     time.  Each attempt adds +1 at its start and -1 at its end; deltas are
     summed per instant (ends before starts, so the instant's net value is
-    its high point) and a running sum per machine gives the concurrency.
+    its high point) and a running sum per machine, split into time segments
+    with carried offsets, gives the concurrency.
     """
     last = task_events.agg(F.max("time_us").alias("_last"))
     spans = (
@@ -130,8 +132,7 @@ def machine_concurrency_peak(attempts: DataFrame, task_events: DataFrame) -> Dat
     deltas = spans.select("machine_id", F.col("_from").alias("t"), F.lit(1).alias("d")).unionByName(
         spans.select("machine_id", F.col("_to").alias("t"), F.lit(-1).alias("d"))
     ).groupBy("machine_id", "t").agg(F.sum("d").alias("d"))
-    w = Window.partitionBy("machine_id").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = deltas.withColumn("running", F.sum("d").over(w))
+    running = running_sum_in_segments(deltas, "machine_id", "t", [F.col("t")], {"running": F.col("d")}, width_us=width_us)
     peak = running.groupBy("machine_id").agg(F.max(F.struct(F.col("running"), (-F.col("t")).alias("neg_t"))).alias("_p"))
     return peak.select(
         "machine_id", F.col("_p.running").cast("int").alias("peak_running"), (-F.col("_p.neg_t")).alias("peak_at_us")

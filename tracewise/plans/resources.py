@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tracewise.functions.numeric import EXACT, exact
 from tracewise.functions.ordering import machine_order, task_event_rank, task_order
 from tracewise.functions.time import time_bucket
-from tracewise.operators.events import asof_join, exact_quantiles, pearson
+from tracewise.operators.events import exact_quantiles, pearson
+from tracewise.operators.segments import HOUR_US, asof_by_periods, running_sum_in_segments, validity_periods
 from tracewise.schema import EVICT, FIVE_MINUTES_US, SCHEDULE, SECOND_US, UPDATE_RUNNING
 
 RESOURCES = ("cpu", "memory", "disk")
@@ -239,10 +240,8 @@ def machine_utilization_5min(task_usage: DataFrame, machine_events: DataFrame,
         .agg(F.sum(F.coalesce(F.col("cpu_rate"), F.lit(0.0)) * length / F.lit(float(width_us))).alias("cpu_used"))
     )
     # Buckets with no machine event at or before them keep a NULL capacity.
-    out = asof_join(
-        buckets, machine_events, "machine_id", "bucket_us", "time_us", machine_order()[1:],
-        {"capacity": "cpus"}, how="left",
-    )
+    periods = capacity_periods(machine_events).withColumnRenamed("cpus", "capacity")
+    out = asof_by_periods(buckets, periods, "machine_id", "bucket_us", ["capacity"], how="left")
     util = F.when(F.col("capacity") != 0, F.col("cpu_used") / F.col("capacity"))
     return out.select("machine_id", "bucket_us", "cpu_used", "capacity", util.alias("utilization"))
 
@@ -290,73 +289,61 @@ def _machine_task_order() -> list[F.Column]:
     return [F.col("time_us"), task_event_rank(), F.col("job_id"), F.col("task_index"), F.col("_seq")]
 
 
-def machine_requested_load(task_events: DataFrame) -> DataFrame:
+def _requested_loads(task_events: DataFrame, width_us: int) -> DataFrame:
+    deltas = request_deltas(task_events).filter(F.col("machine_id").isNotNull())
+    return running_sum_in_segments(
+        deltas, "machine_id", "time_us", _machine_task_order(),
+        {"_load_cpu": F.col("_d_cpu"), "_load_mem": F.col("_d_mem")}, width_us=width_us, rebase=True,
+    )
+
+
+def machine_requested_load(task_events: DataFrame, *, width_us: int = HOUR_US) -> DataFrame:
     """Running requested CPU and memory per machine, event by event, rebased to a minimum of 0.
 
     The per-task previous request is taken while machine-less events are
-    still present; those events are then dropped before the machine window.
-    The machine's minimum is subtracted even when it is positive.
+    still present; those events are then dropped before the machine-level
+    sum.  The machine's minimum is subtracted even when it is positive.  The
+    running sum is split into time segments of ``width_us`` with carried
+    offsets, so a machine with a large share of the events is spread over
+    many tasks.
     """
-    deltas = request_deltas(task_events).filter(F.col("machine_id").isNotNull())
-    run = Window.partitionBy("machine_id").orderBy(*_machine_task_order()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy("machine_id")
-    raw = deltas.withColumns({"_raw_cpu": F.sum("_d_cpu").over(run), "_raw_mem": F.sum("_d_mem").over(run)})
-    return raw.select(
+    loads = _requested_loads(task_events, width_us)
+    return loads.select(
         "machine_id", "time_us", *TASK, "event_type",
-        (F.col("_raw_cpu") - F.min("_raw_cpu").over(whole)).cast("double").alias("cpu_load"),
-        (F.col("_raw_mem") - F.min("_raw_mem").over(whole)).cast("double").alias("memory_load"),
+        F.col("_load_cpu").cast("double").alias("cpu_load"),
+        F.col("_load_mem").cast("double").alias("memory_load"),
+    )
+
+
+def capacity_periods(machine_events: DataFrame) -> DataFrame:
+    """Each machine event as the period its capacity is in force (up to the machine's next event)."""
+    return validity_periods(
+        machine_events, "machine_id", "time_us", machine_order(),
+        {"machine_time_us": "time_us", "machine_event_type": "event_type", "cpus": "cpus", "memory": "memory"},
     )
 
 
-def overcommitment_flags(machine_events: DataFrame, task_events: DataFrame) -> DataFrame:
+def overcommitment_flags(machine_events: DataFrame, task_events: DataFrame, *, width_us: int = HOUR_US) -> DataFrame:
     """Task events whose machine's requested load is above its capacity at that moment.
 
-    One sort per machine serves the running load, the machine minimum and the
-    as-of capacity: machine events are unioned into the task stream (first at
-    equal times) and carried forward as one struct.  Task events before the
-    machine's first event are dropped; per (machine, time, task) the last row
-    stays.  Loads and capacities compare as exact decimals; NULL is not over.
+    Loads come from :func:`machine_requested_load`; the capacity is that of
+    the machine's latest event at or before the task event (an as-of join on
+    capacity periods, matched per (machine, time segment)).  Task events
+    before the machine's first event are dropped; per (machine, time, task)
+    the last row stays.  Loads and capacities compare as exact decimals; NULL
+    is not over.
     """
-    deltas = request_deltas(task_events).filter(F.col("machine_id").isNotNull())
-    tasks = deltas.select(
-        "machine_id", "time_us", *TASK, "event_type", F.lit(1).alias("_side"),
-        F.struct(*_machine_task_order()[1:]).alias("_o"),
-        "_d_cpu", "_d_mem", F.lit(None).cast("struct<cpus:double,memory:double>").alias("_cap"),
-    )
-    o_type = tasks.schema["_o"].dataType
-    machines = machine_events.filter(F.col("machine_id").isNotNull()).select(
-        "machine_id", "time_us",
-        F.lit(None).cast("bigint").alias("job_id"), F.lit(None).cast("bigint").alias("task_index"),
-        F.col("event_type"), F.lit(0).alias("_side"),
-        F.lit(None).cast(o_type).alias("_o"),
-        F.lit(None).cast(EXACT).alias("_d_cpu"), F.lit(None).cast(EXACT).alias("_d_mem"),
-        F.struct("cpus", "memory").alias("_cap"),
-        F.struct(*machine_order()[1:]).alias("_mo"),
-    )
-    tasks = tasks.withColumn("_mo", F.lit(None).cast(machines.schema["_mo"].dataType))
-    order = [F.col("time_us"), F.col("_side"), F.col("_mo"), F.col("_o")]
-    run = Window.partitionBy("machine_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("machine_id")
-    stream = tasks.unionByName(machines).withColumns({
-        "_raw_cpu": F.sum("_d_cpu").over(run),
-        "_raw_mem": F.sum("_d_mem").over(run),
-        "_m": F.last("_cap", ignorenulls=True).over(run),
-    })
-    is_task = F.col("_side") == 1
-    loads = stream.withColumns({
-        "_cpu": F.col("_raw_cpu") - F.min(F.when(is_task, F.col("_raw_cpu"))).over(whole),
-        "_mem": F.col("_raw_mem") - F.min(F.when(is_task, F.col("_raw_mem"))).over(whole),
-    }).filter(is_task & F.col("_m").isNotNull())
-    last = Window.partitionBy("machine_id", "time_us", *TASK).orderBy(F.col("_o").desc())
-    kept = loads.withColumn("_rn", F.row_number().over(last)).filter(F.col("_rn") == 1)
-    over_cpu = F.coalesce(F.col("_cpu") > exact("_m.cpus"), F.lit(False))
-    over_mem = F.coalesce(F.col("_mem") > exact("_m.memory"), F.lit(False))
+    loads = _requested_loads(task_events, width_us)
+    placed = asof_by_periods(loads, capacity_periods(machine_events), "machine_id", "time_us",
+                             ["cpus", "memory"], width_us=width_us)
+    last = Window.partitionBy("machine_id", "time_us", *TASK).orderBy(F.col("_seq").desc())
+    kept = placed.withColumn("_rn", F.row_number().over(last)).filter(F.col("_rn") == 1)
+    over_cpu = F.coalesce(F.col("_load_cpu") > exact("cpus"), F.lit(False))
+    over_mem = F.coalesce(F.col("_load_mem") > exact("memory"), F.lit(False))
     return kept.select(
         "machine_id", "time_us", *TASK, "event_type",
-        F.col("_cpu").cast("double").alias("cpu_load"), F.col("_mem").cast("double").alias("memory_load"),
-        F.col("_m.cpus").alias("cpus"), F.col("_m.memory").alias("memory"),
+        F.col("_load_cpu").cast("double").alias("cpu_load"), F.col("_load_mem").cast("double").alias("memory_load"),
+        "cpus", "memory",
         over_cpu.cast("int").alias("over_cpu"), over_mem.cast("int").alias("over_memory"),
         (over_cpu | over_mem).cast("int").alias("over_any"),
     )
@@ -371,12 +358,17 @@ def overcommitment_frequency(flags: DataFrame) -> DataFrame:
     )
 
 
-def task_capacity_asof(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
-    """Each task event with a machine, beside its machine's latest event at or before it."""
+def task_capacity_asof(task_events: DataFrame, machine_events: DataFrame, *, width_us: int = HOUR_US) -> DataFrame:
+    """Each task event with a machine, beside its machine's latest event at or before it.
+
+    An as-of join on capacity periods, matched per (machine, time segment).
+    Task events before their machine's first event, or on unknown machines,
+    give no row.
+    """
     left = task_events.filter(F.col("machine_id").isNotNull()).select(*TASK, "machine_id", "time_us", "event_type")
-    return asof_join(
-        left, machine_events, "machine_id", "time_us", "time_us", machine_order()[1:],
-        {"machine_time_us": "time_us", "machine_event_type": "event_type", "cpus": "cpus", "memory": "memory"},
+    return asof_by_periods(
+        left, capacity_periods(machine_events), "machine_id", "time_us",
+        ["machine_time_us", "machine_event_type", "cpus", "memory"], width_us=width_us,
     )
 
 
