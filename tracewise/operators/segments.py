@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracewise.sources.paths import shared_dir
+
 HOUR_US = 3_600_000_000
 
 
@@ -39,37 +41,68 @@ def running_sum_in_segments(
     *,
     width_us: int = HOUR_US,
     rebase: bool = False,
+    keep_segment: bool = False,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Running sums of ``values`` per ``key`` in ``order`` (which must start with ``time``).
 
     NULL terms are skipped; a sum is NULL until its first non-NULL term.
     With ``rebase`` each sum is shifted by the key's minimum (over non-NULL
-    sums), so the key's series has minimum 0.
-
-    Segment totals and their running offsets are computed on a table of one
-    row per (key, segment); each segment's rows then add their own running
-    sum to the offset, in a window partitioned by (key, segment).
+    sums), so the key's series has minimum 0.  With ``keep_segment`` the
+    segment column ``_seg`` stays on the output, for later steps that can
+    reuse the (key, segment) partitioning.
+
+    One window pass partitioned by (key, segment) computes each row's running
+    sum inside its segment, and per segment its total, its smallest running
+    sum and whether it starts before its first term.  From one row per
+    segment, a small window per key derives each segment's offset (the sum of
+    all earlier segments) and the key's minimum; one join on (key, segment)
+    brings them back.  The input is shuffled once, and a key with a large
+    share of the rows is spread over its segments.
+
+    The input feeds two passes (the per-segment table and the output), each
+    with its own (key, segment) shuffle.  With ``checkpoint`` the input is
+    written once to the session's checkpoint directory (a shared folder on a
+    cluster), so the work that produced it (scans, earlier shuffles) runs
+    once and a lost executor does not send the job back to the scan.  That
+    runs a Spark job when called; pass only the columns needed to keep the
+    written rows narrow.
     """
     seg = df.withColumn("_seg", segment_of(time, width_us)).withColumns(
         {f"_v_{n}": expr for n, expr in values.items()}
     )
-    totals = seg.groupBy(key, "_seg").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
-    before = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_seg", *[F.sum(f"_t_{n}").over(before).alias(f"_o_{n}") for n in values])
+    if checkpoint:
+        shared_dir(df.sparkSession)
+        seg = seg.checkpoint(eager=True)
     inside = Window.partitionBy(key, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = seg.join(offsets, [key, "_seg"]).withColumns(
-        {n: _null_plus(F.col(f"_o_{n}"), F.sum(f"_v_{n}").over(inside)) for n in values}
+    whole = Window.partitionBy(key, "_seg")
+    local = seg.withColumns({f"_l_{n}": F.sum(f"_v_{n}").over(inside) for n in values}).withColumns(
+        {
+            **{f"_t_{n}": F.sum(f"_v_{n}").over(whole) for n in values},
+            **{f"_lm_{n}": F.min(f"_l_{n}").over(whole) for n in values},
+            **{f"_ln_{n}": F.max(F.col(f"_l_{n}").isNull().cast("int")).over(whole) for n in values},
+        }
     )
-    out = summed.drop(*[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])
-    if not rebase:
-        return out.drop("_seg")
-    seg_min = out.groupBy(key, "_seg").agg(*[F.min(n).alias(f"_m_{n}") for n in values])
-    key_min = seg_min.groupBy(key).agg(*[F.min(f"_m_{n}").alias(f"_m_{n}") for n in values])
-    per_seg = totals.select(key, "_seg").join(key_min, key)
-    return out.join(per_seg, [key, "_seg"]).select(
-        *[c for c in out.columns if c not in values and c != "_seg"],
-        *[(F.col(n) - F.col(f"_m_{n}")).alias(n) for n in values],
+    segs = local.groupBy(key, "_seg").agg(
+        *[F.max(f"_{p}_{n}").alias(f"_{p}_{n}") for n in values for p in ("t", "lm", "ln")]
     )
+    before = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    fix = segs.withColumns({f"_o_{n}": F.sum(f"_t_{n}").over(before) for n in values})
+    if rebase:
+        seg_min = {
+            n: F.least(_null_plus(F.col(f"_o_{n}"), F.col(f"_lm_{n}")), F.when(F.col(f"_ln_{n}") == 1, F.col(f"_o_{n}")))
+            for n in values
+        }
+        fix = fix.withColumns({f"_km_{n}": F.min(expr).over(Window.partitionBy(key)) for n, expr in seg_min.items()})
+    fix = fix.select(key, "_seg", *[f"_o_{n}" for n in values], *([f"_km_{n}" for n in values] if rebase else []))
+    out = local.join(fix, [key, "_seg"])
+    result = {}
+    for n in values:
+        raw = _null_plus(F.col(f"_o_{n}"), F.col(f"_l_{n}"))
+        result[n] = raw - F.col(f"_km_{n}") if rebase else raw
+    helpers = [f"_{p}_{n}" for n in values for p in ("v", "l", "t", "lm", "ln", "o", "km")]
+    out = out.withColumns(result).drop(*helpers)
+    return out if keep_segment else out.drop("_seg")
 
 
 def validity_periods(events: DataFrame, key: str, time: str, order: Sequence[Column], values: dict[str, str]) -> DataFrame:
@@ -100,17 +133,20 @@ def asof_by_periods(
     Periods (from :func:`validity_periods`) are matched to the (key,
     segment) pairs the left side uses, on two small tables; the left rows
     then join on (key, segment) and keep the period holding their time.  A
-    busy key is spread over its segments, and every left row is kept
+    busy key is spread over its segments.  Every left row is kept
     (``how='left'``) or dropped when no period holds it (``how='inner'``).
+    A ``_seg`` column already on ``left`` (from :func:`running_sum_in_segments`
+    with the same width) is reused, and kept on the output.
     """
-    with_seg = left.withColumn("_seg", segment_of(time, width_us))
-    used = with_seg.filter(F.col(key).isNotNull()).select(key, "_seg").distinct()
+    had_seg = "_seg" in left.columns
+    with_seg = left if had_seg else left.withColumn("_seg", segment_of(time, width_us))
+    used = with_seg.filter(F.col(key).isNotNull()).groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_rows"))
     start = F.col("_seg") * F.lit(width_us)
     end = (F.col("_seg") + 1) * F.lit(width_us)
     covering = used.join(periods, key).filter(
         (F.col("_from") < end) & (F.col("_to").isNull() | (F.col("_to") > start))
-    ).select(key, "_seg", "_from", "_to", *[F.col(v).alias(f"_p_{v}") for v in values])
+    ).select(F.col(key).alias("_pk"), F.col("_seg").alias("_ps"), "_from", "_to",
+             *[F.col(v).alias(f"_p_{v}") for v in values])
     inside = (F.col("_from") <= F.col(time)) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
-    joined = with_seg.join(covering.withColumnRenamed(key, "_pk").withColumnRenamed("_seg", "_ps"),
-                           (F.col(key) == F.col("_pk")) & (F.col("_seg") == F.col("_ps")) & inside, how)
+    joined = with_seg.join(covering, (F.col(key) == F.col("_pk")) & (F.col("_seg") == F.col("_ps")) & inside, how)
     return joined.select(*left.columns, *[F.col(f"_p_{v}").alias(v) for v in values])

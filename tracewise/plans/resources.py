@@ -290,10 +290,13 @@ def _machine_task_order() -> list[F.Column]:
 
 
 def _requested_loads(task_events: DataFrame, width_us: int) -> DataFrame:
-    deltas = request_deltas(task_events).filter(F.col("machine_id").isNotNull())
+    deltas = request_deltas(task_events).filter(F.col("machine_id").isNotNull()).select(
+        "machine_id", "time_us", *TASK, "event_type", "_seq", "_d_cpu", "_d_mem"
+    )
     return running_sum_in_segments(
         deltas, "machine_id", "time_us", _machine_task_order(),
         {"_load_cpu": F.col("_d_cpu"), "_load_mem": F.col("_d_mem")}, width_us=width_us, rebase=True,
+        keep_segment=True,
     )
 
 
@@ -336,7 +339,9 @@ def overcommitment_flags(machine_events: DataFrame, task_events: DataFrame, *, w
     loads = _requested_loads(task_events, width_us)
     placed = asof_by_periods(loads, capacity_periods(machine_events), "machine_id", "time_us",
                              ["cpus", "memory"], width_us=width_us)
-    last = Window.partitionBy("machine_id", "time_us", *TASK).orderBy(F.col("_seq").desc())
+    # _seg is a function of time_us: partitioning by it too keeps the
+    # (machine, segment) partitioning of the loads, so this needs no shuffle.
+    last = Window.partitionBy("machine_id", "_seg", "time_us", *TASK).orderBy(F.col("_seq").desc())
     kept = placed.withColumn("_rn", F.row_number().over(last)).filter(F.col("_rn") == 1)
     over_cpu = F.coalesce(F.col("_load_cpu") > exact("cpus"), F.lit(False))
     over_mem = F.coalesce(F.col("_load_mem") > exact("memory"), F.lit(False))
