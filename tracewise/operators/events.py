@@ -226,6 +226,7 @@ def exact_quantiles(
     quantiles: dict[str, float],
     *,
     accuracy: int = 10_000,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Exact quantiles per group, interpolating linearly at position q * (n - 1).
 
@@ -239,8 +240,17 @@ def exact_quantiles(
     about 6 n / accuracy per group and quantile, plus the distinct values of
     groups small enough (at most ``10 * accuracy`` values) to skip the
     bracket.  NULL values are ignored; groups with no value give no row.
+
+    Both passes read the values; with ``materialize_input`` they are first
+    written once (group keys and value only) under the shared checkpoint
+    directory, so whatever produced them runs once.  That runs a Spark job
+    when called.
     """
     vals = df.filter(F.col(value).isNotNull()).select(*by, value)
+    if materialize_input:
+        from tracewise.sources.paths import materialize
+
+        vals = materialize(vals, "quantile-input")
     margin = 3.0 / accuracy
     probes = sorted({max(0.0, q - margin) for q in quantiles.values()} | {min(1.0, q + margin) for q in quantiles.values()})
     stats = vals.groupBy(*by).agg(

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracewise.sources.paths import shared_dir
+from tracewise.sources.paths import materialize
 
 HOUR_US = 3_600_000_000
 
@@ -62,18 +62,17 @@ def running_sum_in_segments(
 
     The input feeds two passes (the per-segment table and the output), each
     with its own (key, segment) shuffle.  With ``checkpoint`` the input is
-    written once to the session's checkpoint directory (a shared folder on a
-    cluster), so the work that produced it (scans, earlier shuffles) runs
-    once and a lost executor does not send the job back to the scan.  That
-    runs a Spark job when called; pass only the columns needed to keep the
-    written rows narrow.
+    written once as Parquet under the session's checkpoint directory (a
+    shared folder on a cluster), so the work that produced it (scans, earlier
+    shuffles) runs once and a lost executor does not send the job back to the
+    scan.  That runs a Spark job when called; pass only the columns needed to
+    keep the written rows narrow.
     """
     seg = df.withColumn("_seg", segment_of(time, width_us)).withColumns(
         {f"_v_{n}": expr for n, expr in values.items()}
     )
     if checkpoint:
-        shared_dir(df.sparkSession)
-        seg = seg.checkpoint(eager=True)
+        seg = materialize(seg, "segmented-input")
     inside = Window.partitionBy(key, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(key, "_seg")
     local = seg.withColumns({f"_l_{n}": F.sum(f"_v_{n}").over(inside) for n in values}).withColumns(

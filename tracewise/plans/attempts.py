@@ -18,6 +18,7 @@ from tracewise.operators.events import exact_quantiles
 from tracewise.operators.graph import connected_components
 from tracewise.operators.segments import HOUR_US, running_sum_in_segments
 from tracewise.schema import EVICT, MINUTE_US, SCHEDULE, SUBMIT
+from tracewise.sources.paths import materialize
 
 TASK = ("job_id", "task_index")
 
@@ -100,11 +101,13 @@ def task_waits(task_events: DataFrame) -> DataFrame:
 
 def task_wait_times(task_events: DataFrame) -> DataFrame:
     """Per scheduling class: waits from submission to scheduling, mean, exact p50/p90 and max."""
-    waits = task_waits(task_events)
+    waits = materialize(task_waits(task_events).select("scheduling_class", "wait_s"), "task-waits")
     stats = waits.groupBy("scheduling_class").agg(
         F.count(F.lit(1)).alias("waits"), F.avg("wait_s").alias("mean_s"), F.max("wait_s").alias("max_s")
     )
-    qs = exact_quantiles(waits, ["scheduling_class"], "wait_s", {"p50_s": 0.5, "p90_s": 0.9}).withColumnRenamed(
+    qs = exact_quantiles(
+        waits, ["scheduling_class"], "wait_s", {"p50_s": 0.5, "p90_s": 0.9}, materialize_input=False
+    ).withColumnRenamed(
         "scheduling_class", "_class"
     )
     return stats.join(qs, stats["scheduling_class"].eqNullSafe(qs["_class"])).select(

@@ -18,6 +18,7 @@ from tracewise.functions.time import time_bucket
 from tracewise.operators.events import exact_quantiles, pearson
 from tracewise.operators.segments import HOUR_US, asof_by_periods, running_sum_in_segments, validity_periods
 from tracewise.schema import EVICT, FIVE_MINUTES_US, SCHEDULE, SECOND_US, UPDATE_RUNNING
+from tracewise.sources.paths import materialize
 
 RESOURCES = ("cpu", "memory", "disk")
 TASK = ("job_id", "task_index")
@@ -159,11 +160,14 @@ def request_distribution(task_events: DataFrame) -> DataFrame:
             F.struct(F.lit(r).alias("resource"), F.col(f"{r}_requested").alias("value")) for r in RESOURCES
         ])).alias("_r")
     ).select("_r.resource", "_r.value").filter(F.col("value").isNotNull())
+    long = materialize(long, "request-maxima")
     stats = long.groupBy("resource").agg(
         F.count(F.lit(1)).alias("tasks"), F.avg("value").alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    quartiles = exact_quantiles(long, ["resource"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    quartiles = exact_quantiles(
+        long, ["resource"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, materialize_input=False
+    )
     return stats.join(quartiles, "resource").select("resource", "tasks", "mean", "min", "p25", "p50", "p75", "max")
 
 
