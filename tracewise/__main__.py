@@ -10,6 +10,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from tracewise.config import apply_settings
 from tracewise.run import trace_analysis_run
 
 
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
+    apply_settings(spark, args.trace_dir, ["machine_events", "job_events", "task_events", "task_usage"])
     trace_analysis_run(spark, args.trace_dir, args.out_dir, strict_catalog=args.strict_catalog).show(truncate=False)
 
 

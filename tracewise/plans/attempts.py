@@ -137,8 +137,12 @@ def machine_concurrency_peak(attempts: DataFrame, task_events: DataFrame, *, wid
     ).groupBy("machine_id", "t").agg(F.sum("d").alias("d"))
     running = running_sum_in_segments(deltas, "machine_id", "t", [F.col("t")], {"running": F.col("d")}, width_us=width_us)
     peak = running.groupBy("machine_id").agg(F.max(F.struct(F.col("running"), (-F.col("t")).alias("neg_t"))).alias("_p"))
-    return peak.select(
-        "machine_id", F.col("_p.running").cast("int").alias("peak_running"), (-F.col("_p.neg_t")).alias("peak_at_us")
+    # Machines whose attempts all have zero length never run anything: peak 0, no instant.
+    machines = attempts.filter(F.col("machine_id").isNotNull()).select("machine_id").distinct()
+    return machines.join(peak, "machine_id", "left").select(
+        "machine_id",
+        F.coalesce(F.col("_p.running"), F.lit(0)).cast("int").alias("peak_running"),
+        (-F.col("_p.neg_t")).alias("peak_at_us"),
     )
 
 
@@ -261,10 +265,12 @@ MACHINE_CONCURRENCY_PEAK_SQL = f"""WITH a AS (SELECT machine_id, schedule_us AS
 runs AS (SELECT * FROM a WHERE t > f),
 instants AS (SELECT DISTINCT machine_id, f AS inst FROM runs),
 counts AS (SELECT i.machine_id, i.inst, count(r.f) AS running FROM instants i
-           JOIN runs r ON r.machine_id = i.machine_id AND r.f <= i.inst AND r.t > i.inst GROUP BY 1, 2)
-SELECT machine_id, CAST(running AS INTEGER) AS peak_running, inst AS peak_at_us FROM (
+           JOIN runs r ON r.machine_id = i.machine_id AND r.f <= i.inst AND r.t > i.inst GROUP BY 1, 2),
+peaks AS (SELECT machine_id, CAST(running AS INTEGER) AS peak_running, inst AS peak_at_us FROM (
   SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY running DESC, inst) AS r FROM counts)
-WHERE r = 1"""
+  WHERE r = 1)
+SELECT m.machine_id, coalesce(p.peak_running, 0) AS peak_running, p.peak_at_us
+FROM (SELECT DISTINCT machine_id FROM a) m LEFT JOIN peaks p ON p.machine_id = m.machine_id"""
 
 MACHINE_MIGRATION_COMPONENTS_SQL = f"""WITH RECURSIVE a AS (SELECT * FROM ({TASK_ATTEMPTS_SQL}) WHERE machine_id IS NOT NULL),
 links AS (SELECT x.machine_id AS src, y.machine_id AS dst FROM a x JOIN a y
