@@ -130,19 +130,20 @@ def machine_concurrency_peak(attempts: DataFrame, task_events: DataFrame, *, wid
         .crossJoin(F.broadcast(last))
         .select("machine_id", F.col("schedule_us").alias("_from"),
                 F.coalesce(F.col("end_us"), F.col("_last")).alias("_to"))
-        .filter(F.col("_to") > F.col("_from"))
     )
-    deltas = spans.select("machine_id", F.col("_from").alias("t"), F.lit(1).alias("d")).unionByName(
-        spans.select("machine_id", F.col("_to").alias("t"), F.lit(-1).alias("d"))
+    # A zero-length attempt never runs: it adds 0 at its start, which keeps
+    # its machine in the result without changing the counts.
+    runs = (F.col("_to") > F.col("_from")).cast("int")
+    deltas = spans.select("machine_id", F.col("_from").alias("t"), runs.alias("d")).unionByName(
+        spans.filter(F.col("_to") > F.col("_from")).select("machine_id", F.col("_to").alias("t"), F.lit(-1).alias("d"))
     ).groupBy("machine_id", "t").agg(F.sum("d").alias("d"))
     running = running_sum_in_segments(deltas, "machine_id", "t", [F.col("t")], {"running": F.col("d")}, width_us=width_us)
     peak = running.groupBy("machine_id").agg(F.max(F.struct(F.col("running"), (-F.col("t")).alias("neg_t"))).alias("_p"))
     # Machines whose attempts all have zero length never run anything: peak 0, no instant.
-    machines = attempts.filter(F.col("machine_id").isNotNull()).select("machine_id").distinct()
-    return machines.join(peak, "machine_id", "left").select(
+    return peak.select(
         "machine_id",
-        F.coalesce(F.col("_p.running"), F.lit(0)).cast("int").alias("peak_running"),
-        (-F.col("_p.neg_t")).alias("peak_at_us"),
+        F.col("_p.running").cast("int").alias("peak_running"),
+        F.when(F.col("_p.running") > 0, -F.col("_p.neg_t")).alias("peak_at_us"),
     )
 
 

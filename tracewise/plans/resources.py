@@ -49,26 +49,26 @@ def request_vs_usage(task_events: DataFrame, task_usage: DataFrame) -> DataFrame
 
 
 def _top_by(per_task: DataFrame, side: str, k: int) -> DataFrame:
-    parts = []
-    for r in RESOURCES:
-        key = f"{r}_{side}"
-        top = per_task.orderBy(F.col(key).desc_nulls_last(), F.col("job_id").asc(), F.col("task_index").asc()).limit(k)
-        ranked = top.withColumn(
-            "rank",
-            F.row_number().over(
-                Window.orderBy(F.col(key).desc_nulls_last(), F.col("job_id").asc(), F.col("task_index").asc())
-            ),
-        )
-        parts.append(
-            ranked.select(
-                F.lit(r).alias("resource"), F.col("rank").cast("int").alias("rank"), *TASK,
-                F.col(f"{r}_requested").alias("requested"), F.col(f"{r}_used").alias("used"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The ``k`` tasks with the largest ``side`` value of each resource, ranked 1..k.
+
+    One pass: each task becomes one row per resource, and a row-number
+    window per resource keeps the first ``k``.  Spark applies that limit
+    inside every input partition before the shuffle (``WindowGroupLimit``),
+    so each partition sends at most ``k`` rows per resource.
+    """
+    long = per_task.select(
+        *TASK,
+        F.explode(F.array(*[
+            F.struct(F.lit(r).alias("resource"), F.col(f"{r}_requested").alias("requested"),
+                     F.col(f"{r}_used").alias("used"))
+            for r in RESOURCES
+        ])).alias("_r"),
+    ).select("_r.resource", *TASK, "_r.requested", "_r.used")
+    w = Window.partitionBy("resource").orderBy(
+        F.col(side).desc_nulls_last(), F.col("job_id").asc(), F.col("task_index").asc()
+    )
+    ranked = long.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("resource", F.col("rank").cast("int").alias("rank"), *TASK, "requested", "used")
 
 
 def top_requesters(per_task: DataFrame, k: int = 10) -> DataFrame:
