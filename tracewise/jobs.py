@@ -27,6 +27,10 @@ def maintenance_intervals(spark: SparkSession, trace_dir: str) -> DataFrame:
     return machines.maintenance_intervals(_trace(spark, trace_dir).machine_events)
 
 
+def machine_downtime_by_platform(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return machines.machine_downtime_by_platform(_trace(spark, trace_dir).machine_events)
+
+
 def machine_capacity_time(spark: SparkSession, trace_dir: str) -> DataFrame:
     return machines.machine_capacity_time(_trace(spark, trace_dir).machine_events)
 

@@ -49,6 +49,30 @@ def maintenance_intervals(machine_events: DataFrame) -> DataFrame:
     )
 
 
+def machine_downtime_by_platform(machine_events: DataFrame) -> DataFrame:
+    """Maintenance outages per hardware platform: machines, outages, downtime and lost CPU time.
+
+    Outages are those of :func:`maintenance_intervals`; each counts for the
+    platform on its REMOVE event, or on its ADD when that is NULL (NULL is a
+    platform of its own).  Shows which hardware generations need most
+    maintenance.
+    """
+    pairs = transitions(
+        machine_events, ["machine_id"], machine_order(), "event_type",
+        from_state=REMOVE, to_state=ADD, carry=["cpus", "platform_id"],
+    )
+    down = F.col("time_us") - F.col("prev.time_us")
+    loss = down * F.coalesce(F.col("prev.cpus"), F.col("cpus"))
+    platform = F.coalesce(F.col("prev.platform_id"), F.col("platform_id"))
+    return pairs.groupBy(platform.alias("platform_id")).agg(
+        F.count_distinct("machine_id").alias("machines"),
+        F.count(F.lit(1)).alias("outages"),
+        F.sum(down).cast("bigint").alias("downtime_us"),
+        F.avg(down).alias("mean_downtime_us"),
+        F.coalesce(F.sum(loss), F.lit(0.0)).alias("lost_cpu_time"),
+    )
+
+
 def machine_capacity_time(machine_events: DataFrame) -> DataFrame:
     """Each machine's theoretical CPU time: first capacity times the span to the table's end.
 
@@ -252,6 +276,14 @@ SELECT a.machine_id, r.time_us AS down_us, a.time_us AS up_us, a.time_us - r.tim
 FROM numbered a JOIN numbered r ON r.machine_id = a.machine_id AND r.n = a.n - 1
 WHERE a.event_type = 0 AND r.event_type = 1"""
 
+MACHINE_DOWNTIME_BY_PLATFORM_SQL = f"""WITH {NUMBERED_MACHINE_EVENTS_SQL}
+SELECT coalesce(r.platform_id, a.platform_id) AS platform_id, count(DISTINCT a.machine_id) AS machines,
+       count(*) AS outages, sum(a.time_us - r.time_us) AS downtime_us, avg(a.time_us - r.time_us) AS mean_downtime_us,
+       coalesce(sum((a.time_us - r.time_us) * coalesce(r.cpus, a.cpus)), 0.0) AS lost_cpu_time
+FROM numbered a JOIN numbered r ON r.machine_id = a.machine_id AND r.n = a.n - 1
+WHERE a.event_type = 0 AND r.event_type = 1
+GROUP BY 1"""
+
 MACHINE_CAPACITY_TIME_SQL = f"""WITH {NUMBERED_MACHINE_EVENTS_SQL}
 SELECT machine_id, time_us AS first_us, cpus,
        (SELECT max(time_us) FROM machine_events) - time_us AS available_us,
