@@ -60,6 +60,7 @@ CASES = {
     "user_resource_waste": (jobs.user_resource_waste, X.USER_RESOURCE_WASTE_SQL),
     "machine_utilization_5min": (jobs.machine_utilization_5min, X.MACHINE_UTILIZATION_5MIN_SQL),
     "machine_cpi_summary": (jobs.machine_cpi_summary, X.MACHINE_CPI_SUMMARY_SQL),
+    "usage_vs_request_by_class": (jobs.usage_vs_request_by_class, X.USAGE_VS_REQUEST_BY_CLASS_SQL),
     "machine_requested_load": (jobs.machine_requested_load, X.MACHINE_REQUESTED_LOAD_SQL),
     "overcommitment_flags": (jobs.overcommitment_flags, X.OVERCOMMITMENT_FLAGS_SQL),
     "overcommitment_frequency": (jobs.overcommitment_frequency, X.OVERCOMMITMENT_FREQUENCY_SQL),

@@ -219,6 +219,11 @@ def user_resource_waste(spark: SparkSession, trace_dir: str) -> DataFrame:
     return resources.user_resource_waste(t.task_events, t.task_usage)
 
 
+def usage_vs_request_by_class(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return resources.usage_vs_request_by_class(t.task_events, t.task_usage)
+
+
 def machine_utilization_5min(spark: SparkSession, trace_dir: str) -> DataFrame:
     t = _trace(spark, trace_dir)
     return resources.machine_utilization_5min(t.task_usage, t.machine_events)

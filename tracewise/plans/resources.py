@@ -229,6 +229,47 @@ def user_resource_waste(task_events: DataFrame, task_usage: DataFrame) -> DataFr
     return per_user.withColumn("waste_pct", waste)
 
 
+def usage_vs_request_by_class(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """Per scheduling class: how much of its requested CPU a task uses, as a distribution.
+
+    A task's class is the one on its last event having a class (task event
+    order); its request is its largest CPU request, kept when above 0; its use
+    is the period-weighted mean ``cpu_rate`` over periods with end after
+    start (NULL rates skipped).  Per class (NULL its own): tasks, the mean,
+    exact median and 90th percentile of use / request, and the share of
+    tasks using more than they requested.  Both logs are reduced to one row
+    per task before the join.
+    """
+    from tracewise.functions.ordering import order_key
+
+    has_class = F.col("scheduling_class").isNotNull()
+    req = task_events.groupBy(*TASK).agg(
+        F.max("cpu_request").alias("_req"),
+        F.max_by("scheduling_class", F.when(has_class, order_key(task_order()))).alias("scheduling_class"),
+    ).filter(F.col("_req") > 0)
+    length = (F.col("end_us") - F.col("start_us")).cast("double")
+    valid = (F.col("end_us") > F.col("start_us")) & F.col("cpu_rate").isNotNull()
+    used = task_usage.groupBy(*TASK).agg(
+        F.sum(F.when(valid, F.col("cpu_rate") * length)).alias("_w"),
+        F.sum(F.when(valid, length)).alias("_len"),
+    ).filter(F.col("_len") > 0)
+    ratios = materialize(
+        req.join(used, list(TASK)).select(
+            "scheduling_class", ((F.col("_w") / F.col("_len")) / F.col("_req")).alias("ratio")
+        ),
+        "usage-ratios",
+    )
+    stats = ratios.groupBy("scheduling_class").agg(
+        F.count(F.lit(1)).alias("tasks"), F.avg("ratio").alias("mean_ratio"),
+        (F.avg((F.col("ratio") > 1).cast("double")) * 100).alias("over_request_pct"),
+    )
+    qs = exact_quantiles(ratios, ["scheduling_class"], "ratio", {"p50_ratio": 0.5, "p90_ratio": 0.9},
+                         materialize_input=False).withColumnRenamed("scheduling_class", "_class")
+    return stats.join(qs, stats["scheduling_class"].eqNullSafe(qs["_class"])).select(
+        "scheduling_class", "tasks", "mean_ratio", "p50_ratio", "p90_ratio", "over_request_pct"
+    )
+
+
 def machine_utilization_5min(task_usage: DataFrame, machine_events: DataFrame,
                              width_us: int = FIVE_MINUTES_US) -> DataFrame:
     """Per machine and 5-minute bucket: measured CPU use against the machine's capacity.
@@ -550,3 +591,19 @@ SELECT t.job_id, t.task_index, t.machine_id, t.time_us, t.event_type, m.time_us
        m.event_type AS machine_event_type, m.cpus, m.memory
 FROM (SELECT * FROM task_events WHERE machine_id IS NOT NULL) t
 ASOF JOIN me_last m ON m.machine_id = t.machine_id AND t.time_us >= m.time_us"""
+
+USAGE_VS_REQUEST_BY_CLASS_SQL = f"""WITH n AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id, task_index ORDER BY {TASK_ORDER_SQL} ) AS rn FROM task_events),
+cls AS (SELECT job_id, task_index, scheduling_class FROM (
+  SELECT job_id, task_index, scheduling_class,
+         row_number() OVER (PARTITION BY job_id, task_index ORDER BY rn DESC) AS r
+  FROM n WHERE scheduling_class IS NOT NULL) WHERE r = 1),
+req AS (SELECT job_id, task_index, max(cpu_request) AS req FROM task_events GROUP BY 1, 2 HAVING max(cpu_request) > 0),
+u AS (SELECT job_id, task_index,
+        sum(cpu_rate * (end_us - start_us)) / sum(end_us - start_us) AS used
+      FROM task_usage WHERE end_us > start_us AND cpu_rate IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT cls.scheduling_class, u.used / req.req AS ratio
+      FROM req JOIN u USING (job_id, task_index) LEFT JOIN cls USING (job_id, task_index))
+SELECT scheduling_class, count(*) AS tasks, avg(ratio) AS mean_ratio, quantile_cont(ratio, 0.5) AS p50_ratio,
+       quantile_cont(ratio, 0.9) AS p90_ratio, 100.0 * avg(CASE WHEN ratio > 1 THEN 1.0 ELSE 0.0 END) AS over_request_pct
+FROM r GROUP BY scheduling_class"""
