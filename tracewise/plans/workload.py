@@ -96,12 +96,17 @@ def event_counts_rollup(task_events: DataFrame) -> DataFrame:
         F.count_distinct("job_id", "task_index").alias("tasks"),
         F.grouping_id().alias("_level"),
     )
-    level = (
-        F.when(F.col("_level") == 0, F.lit("class_priority"))
-        .when(F.col("_level") == 1, F.lit("class"))
-        .otherwise(F.lit("all"))
+    level = F.when(F.col("_level") == 0, F.lit("class_priority")).otherwise(F.lit("class"))
+    # The grand total is a global aggregate, so an empty log still gives its one row.
+    total = per_task.agg(
+        F.lit("all").alias("level"), F.lit(None).cast("int").alias("scheduling_class"),
+        F.lit(None).cast("int").alias("priority"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("events"),
+        F.count_distinct("job_id", "task_index").alias("tasks"),
     )
-    return rolled.select(level.alias("level"), "scheduling_class", "priority", "events", "tasks")
+    return rolled.filter(F.col("_level") < 3).select(
+        level.alias("level"), "scheduling_class", "priority", "events", "tasks"
+    ).unionByName(total)
 
 
 def event_type_pivot_by_class(task_events: DataFrame) -> DataFrame:
