@@ -155,3 +155,19 @@ def test_overcommitment_case(spark):
     freq = X.overcommitment_frequency(flags).collect()[0]
     assert math.isclose(freq.cpu_pct, 100 / 3) and math.isclose(freq.memory_pct, 100 / 6)
     assert math.isclose(freq.any_pct, 50.0)
+
+
+def test_eviction_cascades_cross_segments(spark):
+    # Made-up evictions on two machines; with 100 µs segments the cascade
+    # starting at 120 spans segments 1 and 2.
+    times = [10, 50, 120, 150, 210, 260, 500, 530, 590, 1000]
+    rows = [(t, 1, i % 3, 7, S.EVICT) for i, t in enumerate(times)] + [(50, 1, 0, 7, S.EVICT), (70, 2, 0, 8, S.EVICT)]
+    te = frame(spark, S.TASK_EVENTS, ["time_us", "job_id", "task_index", "machine_id", "event_type"], rows)
+    got = sorted(tuple(r) for r in R.eviction_cascades(te, gap_us=60, width_us=100).collect())
+    assert got == [
+        (7, 10, 50, 3, 2),
+        (7, 120, 260, 4, 3),
+        (7, 500, 590, 3, 3),
+        (7, 1000, 1000, 1, 1),
+        (8, 70, 70, 1, 1),
+    ]

@@ -43,6 +43,7 @@ CASES = {
     "user_reschedule_summary": (jobs.user_reschedule_summary, R.USER_RESCHEDULE_SUMMARY_SQL),
     "pattern_distribution": (jobs.pattern_distribution, R.PATTERN_DISTRIBUTION_SQL),
     "pattern_totals": (jobs.pattern_totals, R.PATTERN_TOTALS_SQL),
+    "eviction_cascades": (jobs.eviction_cascades, R.EVICTION_CASCADES_SQL),
     "task_outcomes": (jobs.task_outcomes, R.TASK_OUTCOMES_SQL),
     "reschedule_distribution": (jobs.reschedule_distribution, R.RESCHEDULE_DISTRIBUTION_SQL),
     "first_attempt_success": (jobs.first_attempt_success, R.FIRST_ATTEMPT_SUCCESS_SQL),

@@ -152,6 +152,10 @@ def pattern_totals(spark: SparkSession, trace_dir: str) -> DataFrame:
     return rescheduling.pattern_totals(reschedule_patterns(spark, trace_dir))
 
 
+def eviction_cascades(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return rescheduling.eviction_cascades(_trace(spark, trace_dir).task_events)
+
+
 def task_outcomes(spark: SparkSession, trace_dir: str) -> DataFrame:
     return rescheduling.task_outcomes(_trace(spark, trace_dir).task_events)
 

@@ -8,7 +8,7 @@ uptime.  A task's *outcome* is its last FAIL, FINISH or KILL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracewise.functions.labels import priority_group, schedule_category
@@ -16,7 +16,8 @@ from tracewise.functions.numeric import percent
 from tracewise.functions.ordering import order_key, task_order
 from tracewise.functions.time import to_minutes
 from tracewise.operators.events import share_of_total, top_k, transitions
-from tracewise.schema import EVICT, FINISH, LOST, OUTCOME_NAMES, OUTCOMES, SCHEDULE
+from tracewise.operators.segments import HOUR_US, segment_of
+from tracewise.schema import EVICT, FINISH, LOST, MINUTE_US, OUTCOME_NAMES, OUTCOMES, SCHEDULE
 
 RUN_KEY = ("user_name", "job_id", "task_index")
 
@@ -175,6 +176,55 @@ def schedule_stats_by_priority(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def eviction_cascades(task_events: DataFrame, *, gap_us: int = MINUTE_US, width_us: int = HOUR_US) -> DataFrame:
+    """Evictions on one machine, each within ``gap_us`` of the previous, grouped into cascades.
+
+    Exact repeated rows are removed and only evictions with a machine and
+    ``time_us > 0`` count.  An eviction more than ``gap_us`` after the
+    machine's previous eviction starts a new cascade.  Per cascade: machine,
+    start and end time, evictions (rows) and distinct evicted tasks.
+
+    Sessionization without a window over a whole machine: instants are
+    grouped by (machine, hour segment); the last instant of the previous
+    segment and the last cascade start before the segment come from small
+    per-segment tables, so a machine with many evictions spreads over its
+    segments.
+    """
+    ev = (
+        task_events.filter((F.col("event_type") == EVICT) & F.col("machine_id").isNotNull() & (F.col("time_us") > 0))
+        .distinct()
+        .select("machine_id", "time_us", "job_id", "task_index")
+    )
+    instants = ev.groupBy("machine_id", "time_us").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_seg", segment_of("time_us", width_us)
+    )
+    per_seg = instants.groupBy("machine_id", "_seg").agg(F.max("time_us").alias("_last_t"))
+    by_seg = Window.partitionBy("machine_id").orderBy("_seg")
+    before = per_seg.select("machine_id", "_seg", F.lag("_last_t").over(by_seg).alias("_prev_seg_t"))
+    inside = Window.partitionBy("machine_id", "_seg").orderBy("time_us")
+    flagged = instants.join(before, ["machine_id", "_seg"]).withColumn(
+        "_prev_t", F.coalesce(F.lag("time_us").over(inside), F.col("_prev_seg_t"))
+    ).withColumn("_start", F.col("_prev_t").isNull() | (F.col("time_us") - F.col("_prev_t") > F.lit(gap_us)))
+    starts = flagged.withColumn(
+        "_local", F.max(F.when(F.col("_start"), F.col("time_us"))).over(
+            inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+    )
+    seg_starts = starts.groupBy("machine_id", "_seg").agg(F.max("_local").alias("_seg_start"))
+    carried = seg_starts.select(
+        "machine_id", "_seg",
+        F.max("_seg_start").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    )
+    sessions = starts.join(carried, ["machine_id", "_seg"]).select(
+        "machine_id", "time_us", F.coalesce(F.col("_local"), F.col("_carried")).alias("start_us")
+    )
+    return ev.join(sessions, ["machine_id", "time_us"]).groupBy("machine_id", "start_us").agg(
+        F.max("time_us").alias("end_us"),
+        F.count(F.lit(1)).alias("evictions"),
+        F.count_distinct("job_id", "task_index").alias("tasks"),
+    )
+
+
 # Reference SQL (DuckDB) stating what each analysis returns.  Runs are found
 # with a row-number self-join, outcomes with an anti join and ranking, unlike
 # the DataFrame plans above.
@@ -272,3 +322,18 @@ SCHEDULE_STATS_BY_PRIORITY_SQL = f"""SELECT priority_group, avg(schedules) AS av
        stddev_samp(schedules) AS stddev_schedules, min(schedules) AS min_schedules,
        max(schedules) AS max_schedules, count(*) AS tasks
 FROM ({TASK_OUTCOMES_SQL}) GROUP BY priority_group"""
+
+EVICTION_CASCADES_SQL = """WITH ev AS (SELECT DISTINCT * FROM task_events
+            WHERE event_type = 2 AND machine_id IS NOT NULL AND time_us > 0),
+inst AS (SELECT DISTINCT machine_id, time_us FROM ev),
+flagged AS (SELECT machine_id, time_us,
+              CASE WHEN lag(time_us) OVER (PARTITION BY machine_id ORDER BY time_us) IS NULL
+                     OR time_us - lag(time_us) OVER (PARTITION BY machine_id ORDER BY time_us) > 60000000
+                   THEN 1 ELSE 0 END AS s FROM inst),
+numbered AS (SELECT machine_id, time_us, sum(s) OVER (PARTITION BY machine_id ORDER BY time_us) AS cascade FROM flagged),
+bounds AS (SELECT machine_id, cascade, min(time_us) AS start_us FROM numbered GROUP BY 1, 2)
+SELECT ev.machine_id, b.start_us, max(ev.time_us) AS end_us, count(*) AS evictions,
+       count(DISTINCT (ev.job_id, ev.task_index)) AS tasks
+FROM ev JOIN numbered n ON n.machine_id = ev.machine_id AND n.time_us = ev.time_us
+JOIN bounds b ON b.machine_id = n.machine_id AND b.cascade = n.cascade
+GROUP BY ev.machine_id, b.start_us"""
