@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("machine_events", "machine_attributes", "job_events", "task_events", "task_usage", "schema_catalog")
+TABLES = ("machine_events", "machine_attributes", "job_events", "task_events", "task_usage", "schema_catalog", "events")
 
 
 def data_dir() -> str:

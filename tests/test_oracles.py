@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, duck, duck_pandas, to_pandas, trace_dir
 from tracewise import jobs
+from tracewise.plans import activity as V
 from tracewise.plans import attempts as A
 from tracewise.plans import machines as M
 from tracewise.plans import quality as Q
@@ -77,6 +78,15 @@ CASES = {
     "dedupe_task_events": (jobs.dedupe_task_events, Q.DEDUPE_TASK_EVENTS_SQL),
     "usage_period_check": (jobs.usage_period_check, Q.USAGE_PERIOD_CHECK_SQL),
     "validate_against_catalog": (jobs.validate_against_catalog, Q.VALIDATE_AGAINST_CATALOG_SQL),
+    "event_transitions": (jobs.event_transitions, V.EVENT_TRANSITIONS_SQL),
+    "latest_user_event": (jobs.latest_user_event, V.LATEST_USER_EVENT_SQL),
+    "user_value_balance": (jobs.user_value_balance, V.USER_VALUE_BALANCE_SQL),
+    "purchase_last_view": (jobs.purchase_last_view, V.PURCHASE_LAST_VIEW_SQL),
+    "users_with_errors": (jobs.users_with_errors, V.USERS_WITH_ERRORS_SQL),
+    "value_purchase_correlation": (jobs.value_purchase_correlation, V.VALUE_PURCHASE_CORRELATION_SQL),
+    "event_type_share": (jobs.event_type_share, V.EVENT_TYPE_SHARE_SQL),
+    "top_users_by_value": (jobs.top_users_by_value, V.TOP_USERS_BY_VALUE_SQL),
+    "events_per_5min": (jobs.events_per_5min, V.EVENTS_PER_5MIN_SQL),
 }
 
 TRACES = ("odd", "sf0.001", "sf0.01")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.plans import attempts, machines, quality, rescheduling, resources, workload
+from tracewise.plans import activity, attempts, machines, quality, rescheduling, resources, workload
 from tracewise.sources.tables import Trace
 
 
@@ -339,3 +339,45 @@ def trace_analysis_run(spark: SparkSession, trace_dir: str) -> DataFrame:
     from tracewise.run import trace_analysis_run as run
 
     return run(spark, trace_dir)
+
+
+# Activity logs: the generic operators on the ``events`` table of a folder
+
+def _events(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return _trace(spark, trace_dir).table("events")
+
+
+def event_transitions(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.event_transitions(_events(spark, trace_dir))
+
+
+def latest_user_event(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.latest_user_event(_events(spark, trace_dir))
+
+
+def user_value_balance(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.user_value_balance(_events(spark, trace_dir))
+
+
+def purchase_last_view(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.purchase_last_view(_events(spark, trace_dir))
+
+
+def users_with_errors(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.users_with_errors(_events(spark, trace_dir))
+
+
+def value_purchase_correlation(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.value_purchase_correlation(_events(spark, trace_dir))
+
+
+def event_type_share(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.event_type_share(_events(spark, trace_dir))
+
+
+def top_users_by_value(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.top_users_by_value(_events(spark, trace_dir))
+
+
+def events_per_5min(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return activity.events_per_5min(_events(spark, trace_dir))

@@ -41,15 +41,16 @@ def transitions(
     from_state: int | None = None,
     to_state: int | None = None,
     carry: Sequence[str] = (),
+    time: str = "time_us",
 ) -> DataFrame:
     """Adjacent pairs of one entity's rows, in ``order``.
 
     Each row with a predecessor is kept with a ``prev`` struct holding the
-    predecessor's ``state``, ``time_us`` and ``carry`` columns.  With
+    predecessor's ``state``, ``time`` and ``carry`` columns.  With
     ``from_state``/``to_state`` only pairs between those two states are kept.
     Any row in between hides a pair.
     """
-    carried = [state, "time_us", *[c for c in carry if c not in (state, "time_us")]]
+    carried = [state, time, *[c for c in carry if c not in (state, time)]]
     out = with_previous(df, keys, order, carried).filter(F.col("prev").isNotNull())
     if from_state is not None:
         out = out.filter(F.col(f"prev.{state}") == F.lit(from_state))
@@ -81,18 +82,27 @@ def latest_per_key(
     )
 
 
-def running_sum(
+def running_balance(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    values: dict[str, Column],
+    deltas: dict[str, Column],
+    *,
+    rebase: bool = False,
 ) -> DataFrame:
-    """Cumulative sums of ``values`` per key in ``order``, NULL terms skipped.
+    """Cumulative sums of signed ``deltas`` per key in ``order``, NULL terms skipped.
 
-    NULL until the first non-NULL term, like SQL's running ``sum``.
+    NULL until the first non-NULL term, like SQL's running ``sum``.  With
+    ``rebase`` each key's series is shifted so its minimum is 0.  One window
+    per key; :func:`tracewise.operators.segments.running_sum_in_segments` is
+    the form that splits a large key over time segments.
     """
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({name: F.sum(expr).over(w) for name, expr in values.items()})
+    out = df.withColumns({name: F.sum(expr).over(w) for name, expr in deltas.items()})
+    if rebase:
+        whole = Window.partitionBy(*keys)
+        out = out.withColumns({name: F.col(name) - F.min(name).over(whole) for name in deltas})
+    return out
 
 
 def share_of_total(
@@ -197,9 +207,11 @@ def asof_join(
         .orderBy("_t", "_side", "_ro")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    both = lhs.unionByName(rhs.filter(F.col("_by").isNotNull()))
+    both = lhs.unionByName(rhs.filter(F.col("_by").isNotNull() & F.col("_t").isNotNull()))
     carried = both.withColumn("_m", F.last("_r", ignorenulls=True).over(w))
     matched = F.col("_side") == 1
+    # A left row without a time matches nothing.
+    carried = carried.withColumn("_m", F.when(F.col("_t").isNotNull(), F.col("_m")))
     if how == "inner":
         matched = matched & F.col("_m").isNotNull()
     return carried.filter(matched).select(
