@@ -171,3 +171,24 @@ def test_eviction_cascades_cross_segments(spark):
         (7, 1000, 1000, 1, 1),
         (8, 70, 70, 1, 1),
     ]
+
+
+def test_entity_and_alignment_options(spark, case_m, case_l):
+    machines_per_cpus = {r.cpus: r.events for r in M.cpu_distribution(case_m, unit="entities").collect()}
+    assert machines_per_cpus == {0.25: 1, 0.5: 1, 1.0: 1, None: 2}
+    spread = {r.job_id: (r.task_events, r.machines) for r in W.job_locality(case_l, unit="entities").collect()}
+    assert spread == {1: (2, 2), 2: (2, 2), 3: (3, 3)}
+    raw = sorted(r.cpu_load for r in X.machine_requested_load(case_l, rebase=False).collect() if r.cpu_load is not None)
+    assert raw == []
+    groups = {r.priority_group for r in R.task_outcomes(case_l, priority_groups={9: "batch"}).collect()}
+    assert groups == {"batch", "unknown"}
+
+
+def test_aligned_usage_peaks_take_task_maxima(spark):
+    cols = ["start_us", "job_id", "task_index", "machine_id", "max_cpu_rate", "max_memory", "disk_usage"]
+    # Made-up periods: the same task twice in one 5-minute bucket, another task once.
+    usage = frame(spark, S.TASK_USAGE, cols, [
+        (0, 1, 0, 1, 0.25, 0.5, 0.1), (60 * 10**6, 1, 0, 1, 0.5, 0.25, 0.2), (30 * 10**6, 1, 1, 1, 0.125, 0.125, 0.3),
+    ])
+    got = [tuple(r) for r in X.machine_usage_peaks(usage, align=True).collect()]
+    assert got == [(1, 0, 0.625, 0.5, 0.3)]

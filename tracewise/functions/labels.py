@@ -35,11 +35,11 @@ JOB_SIZE_BANDS = ((1, 1, "1"), (2, 10, "2-10"), (11, 100, "11-100"), (101, 1000,
 LARGEST_JOB_BAND = "1000+"
 
 
-def priority_group(priority: str | Column = "priority") -> Column:
-    """Priority group label; NULL and out-of-range values are 'unknown'."""
+def priority_group(priority: str | Column = "priority", groups: dict[int, str] | None = None) -> Column:
+    """Priority group label; NULL and unlisted values are 'unknown'."""
     p = F.col(priority) if isinstance(priority, str) else priority
     expr = None
-    for value, label in PRIORITY_GROUPS.items():
+    for value, label in (groups or PRIORITY_GROUPS).items():
         expr = (F.when if expr is None else expr.when)(p == value, F.lit(label))
     return expr.otherwise(F.lit("unknown"))
 

@@ -20,12 +20,14 @@ from tracewise.schema import ADD, HOUR_US, REMOVE, SCHEDULE
 MACHINE_COLUMNS = ("time_us", "machine_id", "event_type", "platform_id", "cpus", "memory")
 
 
-def cpu_distribution(machine_events: DataFrame) -> DataFrame:
+def cpu_distribution(machine_events: DataFrame, *, unit: str = "rows") -> DataFrame:
     """Machine event rows per CPU capacity value; NULL is a group of its own.
 
-    Counts rows, not machines: a machine with several events counts each time.
+    Counts rows, not machines: a machine with several events counts each
+    time.  ``unit='entities'`` counts distinct machines instead.
     """
-    return machine_events.groupBy("cpus").agg(F.count(F.lit(1)).alias("events"))
+    count = F.count_distinct("machine_id") if unit == "entities" else F.count(F.lit(1))
+    return machine_events.groupBy("cpus").agg(count.alias("events"))
 
 
 def maintenance_intervals(machine_events: DataFrame) -> DataFrame:

@@ -100,13 +100,15 @@ def pattern_totals(patterns: DataFrame) -> DataFrame:
     )
 
 
-def task_outcomes(task_events: DataFrame) -> DataFrame:
+def task_outcomes(task_events: DataFrame, *, priority_groups: dict[int, str] | None = None) -> DataFrame:
     """Per task: schedules, final FAIL/FINISH/KILL, priority group and reschedule category.
 
     One aggregation over the task's events: schedule count, whether it was
     ever LOST, the first SCHEDULE's priority and class (``min_by`` with an order
     key that is NULL on other rows), and the last ending (``max_by`` likewise).
     Tasks with a LOST, without a SCHEDULE, or without an ending are dropped.
+    ``priority_groups`` maps priorities to group labels (others are
+    'unknown'); the default is :data:`tracewise.functions.labels.PRIORITY_GROUPS`.
     """
     live = task_events.filter(
         (F.col("time_us") > 0) & F.col("job_id").isNotNull() & F.col("task_index").isNotNull()
@@ -140,7 +142,7 @@ def task_outcomes(task_events: DataFrame) -> DataFrame:
         "final_event_type",
         outcome.alias("outcome"),
         schedule_category("schedules").alias("category"),
-        priority_group(F.col("_first.priority")).alias("priority_group"),
+        priority_group(F.col("_first.priority"), priority_groups).alias("priority_group"),
     )
 
 

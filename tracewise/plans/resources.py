@@ -85,11 +85,20 @@ def top_consumers(per_task: DataFrame, k: int = 10) -> DataFrame:
     return _top_by(per_task, "used", k)
 
 
-def machine_usage_peaks(task_usage: DataFrame) -> DataFrame:
+def machine_usage_peaks(task_usage: DataFrame, *, align: bool = False) -> DataFrame:
     """Per machine and usage period start: summed peak CPU, largest memory and disk.
 
     Memory and disk are maxima, not totals; usage times are used as they are.
+    With ``align`` start times are cut to 5-minute buckets and each task's
+    maximum in the bucket is taken before summing, so repeated or split
+    periods do not inflate the CPU sum.
     """
+    if align:
+        per_task = task_usage.groupBy(
+            "machine_id", time_bucket("start_us").alias("start_us"), *TASK
+        ).agg(F.max("max_cpu_rate").alias("max_cpu_rate"), F.max("max_memory").alias("max_memory"),
+              F.max("disk_usage").alias("disk_usage"))
+        return machine_usage_peaks(per_task)
     return task_usage.groupBy("machine_id", "start_us").agg(
         F.sum("max_cpu_rate").alias("cpu"),
         F.max("max_memory").alias("memory"),
@@ -334,18 +343,18 @@ def _machine_task_order() -> list[F.Column]:
     return [F.col("time_us"), task_event_rank(), F.col("job_id"), F.col("task_index"), F.col("_seq")]
 
 
-def _requested_loads(task_events: DataFrame, width_us: int) -> DataFrame:
+def _requested_loads(task_events: DataFrame, width_us: int, rebase: bool = True) -> DataFrame:
     deltas = request_deltas(task_events).filter(F.col("machine_id").isNotNull()).select(
         "machine_id", "time_us", *TASK, "event_type", "_seq", "_d_cpu", "_d_mem"
     )
     return running_sum_in_segments(
         deltas, "machine_id", "time_us", _machine_task_order(),
-        {"_load_cpu": F.col("_d_cpu"), "_load_mem": F.col("_d_mem")}, width_us=width_us, rebase=True,
+        {"_load_cpu": F.col("_d_cpu"), "_load_mem": F.col("_d_mem")}, width_us=width_us, rebase=rebase,
         keep_segment=True,
     )
 
 
-def machine_requested_load(task_events: DataFrame, *, width_us: int = HOUR_US) -> DataFrame:
+def machine_requested_load(task_events: DataFrame, *, width_us: int = HOUR_US, rebase: bool = True) -> DataFrame:
     """Running requested CPU and memory per machine, event by event, rebased to a minimum of 0.
 
     The per-task previous request is taken while machine-less events are
@@ -353,9 +362,9 @@ def machine_requested_load(task_events: DataFrame, *, width_us: int = HOUR_US) -
     sum.  The machine's minimum is subtracted even when it is positive.  The
     running sum is split into time segments of ``width_us`` with carried
     offsets, so a machine with a large share of the events is spread over
-    many tasks.
+    many tasks.  ``rebase=False`` keeps the raw running sums.
     """
-    loads = _requested_loads(task_events, width_us)
+    loads = _requested_loads(task_events, width_us, rebase)
     return loads.select(
         "machine_id", "time_us", *TASK, "event_type",
         F.col("_load_cpu").cast("double").alias("cpu_load"),

@@ -24,13 +24,23 @@ EVENT_NAMES = (
 )
 
 
-def scheduling_class_distribution(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
+def scheduling_class_distribution(job_events: DataFrame, task_events: DataFrame, *, unit: str = "rows") -> DataFrame:
     """Job event rows and task event rows per scheduling class, side by side.
 
     Rows are counted, not distinct jobs or tasks.  NULL is a class of its own.
     Both logs feed one aggregation (a union of tagged rows), so neither side is
-    joined or scanned twice.
+    joined or scanned twice.  ``unit='entities'`` counts distinct tasks and
+    jobs per class instead.
     """
+    if unit == "entities":
+        t = task_events.groupBy("scheduling_class").agg(F.count_distinct("job_id", "task_index").alias("tasks"))
+        j = job_events.groupBy("scheduling_class").agg(F.count_distinct("job_id").alias("jobs"))
+        both = t.select("scheduling_class", "tasks", F.lit(0).cast("bigint").alias("jobs")).unionByName(
+            j.select("scheduling_class", F.lit(0).cast("bigint").alias("tasks"), "jobs")
+        )
+        return both.groupBy("scheduling_class").agg(
+            F.sum("tasks").cast("bigint").alias("tasks"), F.sum("jobs").cast("bigint").alias("jobs")
+        )
     tasks = task_events.select("scheduling_class", F.lit(1).alias("_t"), F.lit(0).alias("_j"))
     jobs_ = job_events.select("scheduling_class", F.lit(0).alias("_t"), F.lit(1).alias("_j"))
     return tasks.unionByName(jobs_).groupBy("scheduling_class").agg(
@@ -67,11 +77,16 @@ def eviction_by_class(task_events: DataFrame) -> DataFrame:
     )
 
 
-def job_locality(task_events: DataFrame) -> DataFrame:
-    """Per job: distinct machines over event rows, as a percentage; higher is more spread."""
+def job_locality(task_events: DataFrame, *, unit: str = "rows") -> DataFrame:
+    """Per job: distinct machines over event rows, as a percentage; higher is more spread.
+
+    ``unit='entities'`` divides by the job's distinct tasks instead of its
+    event rows (the column keeps its name).
+    """
+    denominator = F.count_distinct("task_index") if unit == "entities" else F.count("task_index")
     return (
         task_events.groupBy("job_id")
-        .agg(F.count("task_index").alias("task_events"), F.count_distinct("machine_id").alias("machines"))
+        .agg(denominator.alias("task_events"), F.count_distinct("machine_id").alias("machines"))
         .withColumn("spread_pct", percent("machines", "task_events"))
     )
 
