@@ -8,6 +8,7 @@ import pytest
 
 from tracewise import jobs
 from tracewise import schema as S
+from tracewise.plans.activity import ACTIVITY_EVENTS
 
 ONE_ROW = {
     "maintenance_loss": (0.0, 0.0, 0.0),
@@ -15,6 +16,8 @@ ONE_ROW = {
     "first_attempt_success": (0, 0, None),
     "overcommitment_frequency": (None, None, None),
     "peak_eviction_correlation": (None, None),
+    "users_with_errors": (0, 0, None),
+    "value_purchase_correlation": (None, 0),
 }
 
 NAMES = sorted(
@@ -27,7 +30,7 @@ NAMES = sorted(
 @pytest.fixture(scope="module")
 def empty_trace(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty-trace"))
-    for name, schema in S.TABLES.items():
+    for name, schema in {**S.TABLES, "events": ACTIVITY_EVENTS}.items():
         spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
     return folder
 

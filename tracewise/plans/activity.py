@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tracewise.functions.numeric import EXACT, percent
 from tracewise.operators.events import (
@@ -28,6 +29,12 @@ from tracewise.operators.events import (
 
 USER = ["user_id"]
 
+# Columns of an activity log.
+ACTIVITY_EVENTS = StructType([
+    StructField("event_id", LongType()), StructField("ts", TimestampNTZType()), StructField("user_id", LongType()),
+    StructField("event_type", StringType()), StructField("value", DoubleType()), StructField("props", StringType()),
+])
+
 
 def activity_order() -> list:
     """Sort keys of one user's events (ascending, NULLs first)."""
