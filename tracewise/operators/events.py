@@ -221,9 +221,14 @@ def asof_join(
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join ``right`` (keys renamed ``_k0``, ``_k1``...) to ``left`` on ``by``, NULL matching NULL."""
+    """Join ``right`` (keys renamed ``_k0``, ``_k1``...) to ``left`` on ``by``, NULL matching NULL.
+
+    Without keys ``right`` has one row; its columns are attached as one
+    scalar subquery.
+    """
     if not by:
-        return left.crossJoin(right)
+        row = right.select(F.struct(*right.columns).alias("_row")).scalar()
+        return left.select("*", *[row[c].alias(c) for c in right.columns])
     cond = None
     for i, b in enumerate(by):
         c = F.col(b).eqNullSafe(F.col(f"_k{i}"))

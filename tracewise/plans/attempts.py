@@ -124,12 +124,9 @@ def machine_concurrency_peak(attempts: DataFrame, task_events: DataFrame, *, wid
     its high point) and a running sum per machine, split into time segments
     with carried offsets, gives the concurrency.
     """
-    last = task_events.agg(F.max("time_us").alias("_last"))
-    spans = (
-        attempts.filter(F.col("machine_id").isNotNull())
-        .crossJoin(F.broadcast(last))
-        .select("machine_id", F.col("schedule_us").alias("_from"),
-                F.coalesce(F.col("end_us"), F.col("_last")).alias("_to"))
+    last = task_events.agg(F.max("time_us")).scalar()
+    spans = attempts.filter(F.col("machine_id").isNotNull()).select(
+        "machine_id", F.col("schedule_us").alias("_from"), F.coalesce(F.col("end_us"), last).alias("_to")
     )
     # A zero-length attempt never runs: it adds 0 at its start, which keeps
     # its machine in the result without changing the counts.

@@ -80,16 +80,15 @@ def machine_capacity_time(machine_events: DataFrame) -> DataFrame:
 
     The span runs from the machine's first event to the latest event of the
     whole table; downtime and resizing are ignored.  The table-wide maximum is
-    a one-row aggregate attached by a broadcast join, so no value passes
-    through the Spark driver.
+    a scalar subquery (one value computed by its own aggregation).
     """
     per_machine = machine_events.groupBy("machine_id").agg(
         F.min("time_us").alias("first_us"),
         F.min_by("cpus", order_key(machine_order())).alias("cpus"),
     )
-    end = machine_events.agg(F.max("time_us").alias("_end_us"))
-    available = F.col("_end_us") - F.col("first_us")
-    return per_machine.crossJoin(F.broadcast(end)).select(
+    end = machine_events.agg(F.max("time_us")).scalar()
+    available = end - F.col("first_us")
+    return per_machine.select(
         "machine_id", "first_us", "cpus",
         available.alias("available_us"),
         (available * F.col("cpus")).alias("cpu_time"),
@@ -101,10 +100,8 @@ def maintenance_loss(machine_events: DataFrame) -> DataFrame:
     lost = maintenance_intervals(machine_events).agg(
         F.coalesce(F.sum("cpu_loss"), F.lit(0.0)).alias("lost_cpu_time")
     )
-    total = machine_capacity_time(machine_events).agg(
-        F.coalesce(F.sum("cpu_time"), F.lit(0.0)).alias("total_cpu_time")
-    )
-    return lost.crossJoin(total).select(
+    total = machine_capacity_time(machine_events).agg(F.coalesce(F.sum("cpu_time"), F.lit(0.0))).scalar()
+    return lost.select("lost_cpu_time", total.alias("total_cpu_time")).select(
         "lost_cpu_time", "total_cpu_time",
         percent_or_zero("lost_cpu_time", "total_cpu_time").alias("lost_pct"),
     )
