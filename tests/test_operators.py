@@ -129,3 +129,21 @@ def test_period_asof_equals_union_asof(spark):
     assert inner == union
     kept = asof_by_periods(ldf, periods, "k", "t", ["ct", "cap"], width_us=23, how="left")
     assert kept.count() == len(left)
+
+
+def test_segmented_asof_equals_plain(spark):
+    rng = random.Random(21)
+    left = [(rng.choice([1, 2, 3, None]), rng.choice([rng.randint(0, 400), None]), i) for i in range(400)]
+    right = [(rng.randint(1, 3), rng.choice([rng.randint(0, 400), None]), rng.randint(0, 2), rng.choice([None, 0.5]))
+             for _ in range(50)]
+    ldf = spark.createDataFrame(left, "k long, t long, id long")
+    rdf = spark.createDataFrame(right, "k long, t long, tie int, cap double")
+    order = [F.col("tie"), F.col("cap")]
+    for how in ("inner", "left"):
+        plain = {r.id: (r.ct, r.cap) for r in asof_join(ldf, rdf, "k", "t", "t", order, {"ct": "t", "cap": "cap"},
+                                                         how).collect()}
+        seg = {r.id: (r.ct, r.cap) for r in asof_join(ldf, rdf, "k", "t", "t", order, {"ct": "t", "cap": "cap"},
+                                                       how, segment_us=37).collect()}
+        assert seg == plain
+        if how == "left":
+            assert len(seg) == len(left)

@@ -163,6 +163,15 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
+def _time_micros(dtype: str, column: str) -> Column:
+    """A time column as microseconds: integers as they are, timestamps since 1970 (no time zone applied)."""
+    if dtype == "timestamp_ntz":
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', `{column}`)")
+    if dtype == "timestamp":
+        return F.unix_micros(F.col(column))
+    return F.col(column).cast("bigint")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -172,6 +181,8 @@ def asof_join(
     right_order: Sequence[Column],
     values: dict[str, str],
     how: str = "inner",
+    *,
+    segment_us: int | None = None,
 ) -> DataFrame:
     """Backward, inclusive as-of join: each left row with the latest right row.
 
@@ -180,12 +191,16 @@ def asof_join(
     the last wins) contributes ``values`` (output name -> right column).  With
     ``how='inner'`` left rows with no such right row are dropped; with
     ``how='left'`` they are kept with NULL values.  Repeated left rows are all
-    kept.
-
-    Both sides are unioned and sorted once per key, right rows first at equal
-    times, and the right side is carried forward as one struct, so a NULL
-    value on the matched right row stays NULL rather than reaching back to an
-    older row.
+    kept; NULL keys and NULL times never match.
+
+    Both sides are unioned and sorted by key and time, right rows first at
+    equal times, and the right side is carried forward as one struct, so a
+    NULL value on the matched right row stays NULL rather than reaching back
+    to an older row.  With ``segment_us`` the sort is partitioned by (key,
+    time segment) instead of by key: each segment starts from a seed row, the
+    last right row of the key's earlier segments, found on a small table of
+    one row per (key, segment).  A key with a large share of the rows is then
+    spread over its segments.
     """
     payload = F.struct(*[F.col(src).alias(dst) for dst, src in values.items()])
     payload_type = right.select(payload.alias("p")).schema["p"].dataType
@@ -201,17 +216,36 @@ def asof_join(
         F.col(by).alias("_by"), F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
         *order_fields,
         F.lit(None).cast(left_type).alias("_l"), payload.alias("_r"),
-    )
+    ).filter(F.col("_by").isNotNull() & F.col("_t").isNotNull())
+    keys = ["_by"]
+    if segment_us is not None:
+        ltype = left.schema[left_time].dataType.typeName()
+        rtype = right.schema[right_time].dataType.typeName()
+        lhs = lhs.withColumn("_seg", F.floor(_time_micros(ltype, "_t") / F.lit(segment_us)).cast("bigint"))
+        rhs = rhs.withColumn("_seg", F.floor(_time_micros(rtype, "_t") / F.lit(segment_us)).cast("bigint"))
+        last_in_seg = rhs.groupBy("_by", "_seg").agg(F.max_by("_r", F.struct("_t", "_ro")).alias("_last"))
+        segs = lhs.filter(F.col("_by").isNotNull()).select("_by", "_seg").distinct().join(
+            last_in_seg, ["_by", "_seg"], "full"
+        )
+        earlier = Window.partitionBy("_by").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+        seeds = segs.select(
+            "_by", "_seg", F.last("_last", ignorenulls=True).over(earlier).alias("_r")
+        ).filter(F.col("_r").isNotNull()).select(
+            "_by", F.lit(None).cast(lhs.schema["_t"].dataType).alias("_t"), F.lit(-1).alias("_side"),
+            F.lit(None).cast(ro_type).alias("_ro"), F.lit(None).cast(left_type).alias("_l"), "_r", "_seg",
+        )
+        rhs = rhs.unionByName(seeds)
+        keys = ["_by", "_seg"]
     w = (
-        Window.partitionBy("_by")
-        .orderBy("_t", "_side", "_ro")
+        Window.partitionBy(*keys)
+        .orderBy(F.col("_t").asc_nulls_first(), "_side", "_ro")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    both = lhs.unionByName(rhs.filter(F.col("_by").isNotNull() & F.col("_t").isNotNull()))
+    both = lhs.unionByName(rhs)
     carried = both.withColumn("_m", F.last("_r", ignorenulls=True).over(w))
     matched = F.col("_side") == 1
-    # A left row without a time matches nothing.
-    carried = carried.withColumn("_m", F.when(F.col("_t").isNotNull(), F.col("_m")))
+    # A left row without a time or key matches nothing.
+    carried = carried.withColumn("_m", F.when(F.col("_t").isNotNull() & F.col("_by").isNotNull(), F.col("_m")))
     if how == "inner":
         matched = matched & F.col("_m").isNotNull()
     return carried.filter(matched).select(

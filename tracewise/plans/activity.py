@@ -71,13 +71,17 @@ def user_value_balance(events: DataFrame) -> DataFrame:
     return out.select("user_id", "event_id", "ts", F.col("_b").cast("double").alias("balance"))
 
 
-def purchase_last_view(events: DataFrame) -> DataFrame:
-    """Each purchase beside the same user's latest view at or before it (purchases with none dropped)."""
+def purchase_last_view(events: DataFrame, *, segment_us: int = 3_600_000_000) -> DataFrame:
+    """Each purchase beside the same user's latest view at or before it (purchases with none dropped).
+
+    The as-of join runs per (user, hour), so a very active user does not
+    land in one task.
+    """
     purchases = events.filter(F.col("event_type") == "purchase").select("user_id", "event_id", "ts")
     views = events.filter(F.col("event_type") == "view")
     return asof_join(
         purchases, views, "user_id", "ts", "ts", [F.col("event_id"), F.col("value"), F.col("props")],
-        {"view_event_id": "event_id", "view_ts": "ts"},
+        {"view_event_id": "event_id", "view_ts": "ts"}, segment_us=segment_us,
     )
 
 
