@@ -147,3 +147,15 @@ def test_segmented_asof_equals_plain(spark):
         assert seg == plain
         if how == "left":
             assert len(seg) == len(left)
+
+
+def test_segmented_previous_equals_plain(spark):
+    from tracewise.operators.events import with_previous
+
+    rng = random.Random(4)
+    rows = [(rng.choice([1, 2, None]), rng.choice([rng.randint(0, 300), None]), i, rng.randint(0, 3)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, t long, i long, s int")
+    order = [F.col("t"), F.col("i")]
+    plain = {r.i: r.prev for r in with_previous(df, ["k"], order, ["i", "s"]).collect()}
+    seg = {r.i: r.prev for r in with_previous(df, ["k"], order, ["i", "s"], segment_time="t", segment_us=29).collect()}
+    assert seg == plain

@@ -24,13 +24,40 @@ def with_previous(
     order: Sequence[Column],
     carry: Sequence[str],
     name: str = "prev",
+    *,
+    segment_time: str | None = None,
+    segment_us: int | None = None,
 ) -> DataFrame:
     """Add ``name``: a struct of the ``carry`` columns of the entity's previous row.
 
-    One window partitioned by the entity keys; NULL on the entity's first row.
+    One window partitioned by the entity keys; NULL on the entity's first
+    row.  With ``segment_time`` and ``segment_us`` (``order`` must start with
+    that time column) the window is partitioned by (keys, time segment)
+    instead, and the first row of each segment takes the last row of the
+    entity's earlier segments from a small table of one row per (entity,
+    segment), so an entity with a large share of the rows is spread over its
+    segments.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.lag(F.struct(*[F.col(c) for c in carry])).over(w))
+    payload = F.struct(*[F.col(c) for c in carry])
+    if segment_time is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, F.lag(payload).over(w))
+    dtype = df.schema[segment_time].dataType.typeName()
+    seg = df.withColumn("_pseg", F.floor(_time_micros(dtype, segment_time) / F.lit(segment_us)).cast("bigint"))
+    inside = Window.partitionBy(*keys, "_pseg").orderBy(*order)
+    lagged = seg.withColumn("_lag", F.lag(payload).over(inside))
+    last = seg.groupBy(*keys, "_pseg").agg(F.max_by(payload, order_key(list(order))).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_pseg").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = last.select(*keys, "_pseg", F.last("_last", ignorenulls=True).over(earlier).alias("_seed"))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+        cond = c if cond is None else cond & c
+    seeds = seeds.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_pseg").alias("_s_seg"), "_seed")
+    joined = lagged.join(seeds, cond & (F.col("_pseg") == F.col("_s_seg")), "left")
+    return joined.withColumn(name, F.coalesce(F.col("_lag"), F.col("_seed"))).drop(
+        "_pseg", "_lag", "_seed", "_s_seg", *[f"_s_{k}" for k in keys]
+    )
 
 
 def transitions(
@@ -42,16 +69,20 @@ def transitions(
     to_state: int | None = None,
     carry: Sequence[str] = (),
     time: str = "time_us",
+    segment_us: int | None = None,
 ) -> DataFrame:
     """Adjacent pairs of one entity's rows, in ``order``.
 
     Each row with a predecessor is kept with a ``prev`` struct holding the
     predecessor's ``state``, ``time`` and ``carry`` columns.  With
     ``from_state``/``to_state`` only pairs between those two states are kept.
-    Any row in between hides a pair.
+    Any row in between hides a pair.  ``segment_us`` splits each entity by
+    segments of ``time`` (see :func:`with_previous`).
     """
     carried = [state, time, *[c for c in carry if c not in (state, time)]]
-    out = with_previous(df, keys, order, carried).filter(F.col("prev").isNotNull())
+    out = with_previous(
+        df, keys, order, carried, segment_time=time if segment_us else None, segment_us=segment_us
+    ).filter(F.col("prev").isNotNull())
     if from_state is not None:
         out = out.filter(F.col(f"prev.{state}") == F.lit(from_state))
     if to_state is not None:

@@ -45,9 +45,15 @@ def _micros_between(earlier: str, later: str) -> F.Column:
     return F.expr(f"timestampdiff(MICROSECOND, {earlier}, {later})")
 
 
-def event_transitions(events: DataFrame) -> DataFrame:
-    """Every pair of consecutive events of one user, with the types and time between."""
-    pairs = transitions(events, USER, activity_order(), "event_type", carry=["event_id"], time="ts")
+def event_transitions(events: DataFrame, *, segment_us: int = 3_600_000_000) -> DataFrame:
+    """Every pair of consecutive events of one user, with the types and time between.
+
+    The previous event is found per (user, hour), with the last event of the
+    user's earlier hours carried in, so a very active user does not land in
+    one task.
+    """
+    pairs = transitions(events, USER, activity_order(), "event_type", carry=["event_id"], time="ts",
+                        segment_us=segment_us)
     return pairs.select(
         "user_id",
         F.col("prev.event_id").alias("from_event_id"), F.col("event_id").alias("to_event_id"),
