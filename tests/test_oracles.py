@@ -36,6 +36,7 @@ CASES = {
     "hourly_event_counts": (jobs.hourly_event_counts, W.HOURLY_EVENT_COUNTS_SQL),
     "job_size_distribution": (jobs.job_size_distribution, W.JOB_SIZE_DISTRIBUTION_SQL),
     "job_durations": (jobs.job_durations, W.JOB_DURATIONS_SQL),
+    "job_retry_chains": (jobs.job_retry_chains, W.JOB_RETRY_CHAINS_SQL),
     "user_workload_summary": (jobs.user_workload_summary, W.USER_WORKLOAD_SUMMARY_SQL),
     "orphan_task_events": (jobs.orphan_task_events, W.ORPHAN_TASK_EVENTS_SQL),
     "eviction_runs": (jobs.eviction_runs, R.EVICTION_RUNS_SQL),

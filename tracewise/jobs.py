@@ -108,6 +108,10 @@ def job_durations(spark: SparkSession, trace_dir: str) -> DataFrame:
     return workload.job_durations(_trace(spark, trace_dir).job_events)
 
 
+def job_retry_chains(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return workload.job_retry_chains(_trace(spark, trace_dir).job_events)
+
+
 def user_workload_summary(spark: SparkSession, trace_dir: str) -> DataFrame:
     t = _trace(spark, trace_dir)
     return workload.user_workload_summary(t.job_events, t.task_events)

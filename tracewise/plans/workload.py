@@ -15,7 +15,7 @@ from tracewise.functions.labels import job_size_band
 from tracewise.functions.numeric import percent, percent_or_zero
 from tracewise.functions.ordering import job_order, order_key
 from tracewise.functions.time import hour_of
-from tracewise.operators.events import entity_rate
+from tracewise.operators.events import entity_rate, with_previous
 from tracewise.schema import ENDINGS, EVICT, KILL, SUBMIT
 
 EVENT_NAMES = (
@@ -175,6 +175,44 @@ def job_durations(job_events: DataFrame) -> DataFrame:
     )
 
 
+def job_retry_chains(job_events: DataFrame, *, segment_us: int = 3_600_000_000) -> DataFrame:
+    """How often a program is rerun after a failed run, and how soon.
+
+    Jobs sharing a ``logical_job_name`` are runs of one program.  Each job's
+    submission is its earliest SUBMIT, its outcome the last event's code when
+    it ends the job (2-6) and its end that event's time (as in
+    :func:`job_durations`).  Per program, jobs with a submission are ordered
+    by submission time, then job id; each job after the first is a rerun of
+    the one before.  Per program (jobs without a logical name are left out):
+    jobs, reruns, reruns_after_failure (the previous run was evicted, failed,
+    killed or lost: codes 2, 3, 5, 6), and mean_retry_delay_us, the mean time
+    from such a failed run's end to the rerun's submission.
+    """
+    last = F.max_by(F.struct("event_type", "time_us"), order_key(job_order()))
+    has_name = F.col("logical_job_name").isNotNull()
+    jobs_ = job_events.groupBy("job_id").agg(
+        F.min(F.when(F.col("event_type") == SUBMIT, F.col("time_us"))).alias("submit_us"),
+        last.alias("_last"),
+        F.max_by("logical_job_name", F.when(has_name, order_key(job_order()))).alias("logical_job_name"),
+    ).filter(F.col("submit_us").isNotNull() & F.col("logical_job_name").isNotNull())
+    runs = jobs_.select(
+        "logical_job_name", "job_id", "submit_us",
+        F.when(F.col("_last.event_type").isin(*ENDINGS), F.col("_last.event_type")).alias("outcome"),
+        F.when(F.col("_last.event_type").isin(*ENDINGS), F.col("_last.time_us")).alias("end_us"),
+    )
+    pairs = with_previous(
+        runs, ["logical_job_name"], [F.col("submit_us"), F.col("job_id")], ["outcome", "end_us"],
+        segment_time="submit_us", segment_us=segment_us,
+    )
+    failed_before = F.col("prev.outcome").isin(2, 3, 5, 6)
+    return pairs.groupBy("logical_job_name").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.count("prev").alias("reruns"),
+        F.count_if(F.coalesce(failed_before, F.lit(False))).alias("reruns_after_failure"),
+        F.avg(F.when(failed_before, F.col("submit_us") - F.col("prev.end_us"))).alias("mean_retry_delay_us"),
+    )
+
+
 def user_workload_summary(job_events: DataFrame, task_events: DataFrame) -> DataFrame:
     """Per user: jobs submitted, tasks run, task events, and tasks evicted or killed.
 
@@ -372,3 +410,28 @@ UNION ALL
 SELECT 'machine', machine_id, count(*), count(DISTINCT (job_id, task_index))
 FROM task_events WHERE machine_id IS NOT NULL
   AND machine_id NOT IN (SELECT machine_id FROM machine_events WHERE machine_id IS NOT NULL) GROUP BY machine_id"""
+
+JOB_RETRY_CHAINS_SQL = f"""WITH last AS (
+  SELECT job_id, event_type, time_us FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY {JOB_ORDER_DESC_SQL}) AS r FROM job_events)
+  WHERE r = 1),
+names AS (
+  SELECT job_id, logical_job_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY {JOB_ORDER_DESC_SQL}) AS r FROM job_events
+    WHERE logical_job_name IS NOT NULL)
+  WHERE r = 1),
+runs AS (
+  SELECT s.job_id, n.logical_job_name, s.submit_us,
+         CASE WHEN l.event_type BETWEEN 2 AND 6 THEN l.event_type END AS outcome,
+         CASE WHEN l.event_type BETWEEN 2 AND 6 THEN l.time_us END AS end_us
+  FROM (SELECT job_id, min(time_us) FILTER (WHERE event_type = 0) AS submit_us FROM job_events GROUP BY job_id) s
+  JOIN last l USING (job_id) JOIN names n USING (job_id)
+  WHERE s.submit_us IS NOT NULL),
+chained AS (
+  SELECT *, lag(outcome) OVER w AS prev_outcome, lag(end_us) OVER w AS prev_end,
+         row_number() OVER w AS rn
+  FROM runs WINDOW w AS (PARTITION BY logical_job_name ORDER BY submit_us, job_id))
+SELECT logical_job_name, count(*) AS jobs, count(*) FILTER (WHERE rn > 1) AS reruns,
+       count(*) FILTER (WHERE prev_outcome IN (2, 3, 5, 6)) AS reruns_after_failure,
+       avg(CASE WHEN prev_outcome IN (2, 3, 5, 6) THEN submit_us - prev_end END) AS mean_retry_delay_us
+FROM chained GROUP BY logical_job_name"""
