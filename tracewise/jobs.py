@@ -2,7 +2,10 @@
 
 Each function takes a Spark session and a folder holding the trace's Parquet
 tables (``machine_events.parquet``, ``task_events.parquet``, ...) and returns
-the analysis as a lazy DataFrame; nothing runs until the caller acts on it.
+the analysis as a DataFrame.  Most are lazy; the few that read an
+intermediate result twice write it once under the session's checkpoint
+directory while the plan is built.  The ``write_*`` jobs write their tables
+to the paths they are given.
 """
 
 from __future__ import annotations
