@@ -192,3 +192,13 @@ def test_aligned_usage_peaks_take_task_maxima(spark):
     ])
     got = [tuple(r) for r in X.machine_usage_peaks(usage, align=True).collect()]
     assert got == [(1, 0, 0.625, 0.5, 0.3)]
+
+
+def test_correlated_outages_group_fleet_removals(spark):
+    # Made-up removals: machines 1-3 leave within 60 µs of each other across a
+    # 100 µs segment boundary; machine 4 leaves alone later.
+    rows = [(90, 1, S.REMOVE, "p1"), (130, 2, S.REMOVE, "p2"), (170, 3, S.REMOVE, None), (175, 3, S.ADD, None),
+            (400, 4, S.REMOVE, "p1"), (0, 5, S.REMOVE, "p1")]
+    me = frame(spark, S.MACHINE_EVENTS, ["time_us", "machine_id", "event_type", "platform_id"], rows)
+    got = sorted(tuple(r) for r in M.correlated_outages(me, gap_us=60, width_us=100).collect())
+    assert got == [(90, 170, 3, 3, 2), (400, 400, 1, 1, 1)]

@@ -18,6 +18,7 @@ CASES = {
     "cpu_distribution": (jobs.cpu_distribution, M.CPU_DISTRIBUTION_SQL),
     "maintenance_intervals": (jobs.maintenance_intervals, M.MAINTENANCE_INTERVALS_SQL),
     "machine_downtime_by_platform": (jobs.machine_downtime_by_platform, M.MACHINE_DOWNTIME_BY_PLATFORM_SQL),
+    "correlated_outages": (jobs.correlated_outages, M.CORRELATED_OUTAGES_SQL),
     "machine_capacity_time": (jobs.machine_capacity_time, M.MACHINE_CAPACITY_TIME_SQL),
     "maintenance_loss": (jobs.maintenance_loss, M.MAINTENANCE_LOSS_SQL),
     "maintenance_rate_by_class": (jobs.maintenance_rate_by_class, M.MAINTENANCE_RATE_BY_CLASS_SQL),

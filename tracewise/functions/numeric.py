@@ -41,5 +41,5 @@ def percent_rounded(part: str | Column, whole: str | Column) -> Column:
 
 
 def exact(c: str | Column) -> Column:
-    """Cast a normalised resource value to the exact sum type."""
-    return _col(c).cast(EXACT)
+    """Cast a normalised resource value to the exact sum type (NULL when it has no exact value)."""
+    return _col(c).try_cast(EXACT)

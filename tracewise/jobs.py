@@ -34,6 +34,10 @@ def machine_downtime_by_platform(spark: SparkSession, trace_dir: str) -> DataFra
     return machines.machine_downtime_by_platform(_trace(spark, trace_dir).machine_events)
 
 
+def correlated_outages(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return machines.correlated_outages(_trace(spark, trace_dir).machine_events)
+
+
 def machine_capacity_time(spark: SparkSession, trace_dir: str) -> DataFrame:
     return machines.machine_capacity_time(_trace(spark, trace_dir).machine_events)
 

@@ -149,3 +149,41 @@ def asof_by_periods(
     inside = (F.col("_from") <= F.col(time)) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
     joined = with_seg.join(covering, (F.col(key) == F.col("_pk")) & (F.col("_seg") == F.col("_ps")) & inside, how)
     return joined.select(*left.columns, *[F.col(f"_p_{v}").alias(v) for v in values])
+
+
+def session_starts(
+    instants: DataFrame,
+    key: str,
+    time: str,
+    gap_us: int,
+    *,
+    width_us: int = HOUR_US,
+) -> DataFrame:
+    """Sessions of each key's distinct times: a time more than ``gap_us`` after the previous one starts a new session.
+
+    ``instants`` holds one row per (key, time).  Adds ``session_start``, the
+    start of the session holding each row.  Instants are grouped by (key,
+    time segment); the previous segment's last time and the last session
+    start before a segment come from small per-segment tables, so one key
+    with many instants spreads over its segments.
+    """
+    rows = instants.withColumn("_seg", segment_of(time, width_us))
+    per_seg = rows.groupBy(key, "_seg").agg(F.max(time).alias("_last_t"))
+    by_seg = Window.partitionBy(key).orderBy("_seg")
+    before = per_seg.select(key, "_seg", F.lag("_last_t").over(by_seg).alias("_prev_seg_t"))
+    inside = Window.partitionBy(key, "_seg").orderBy(time)
+    flagged = rows.join(before, [key, "_seg"]).withColumn(
+        "_prev_t", F.coalesce(F.lag(time).over(inside), F.col("_prev_seg_t"))
+    ).withColumn("_start", F.col("_prev_t").isNull() | (F.col(time) - F.col("_prev_t") > F.lit(gap_us)))
+    starts = flagged.withColumn(
+        "_local", F.max(F.when(F.col("_start"), F.col(time))).over(
+            inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+    )
+    seg_starts = starts.groupBy(key, "_seg").agg(F.max("_local").alias("_seg_start"))
+    carried = seg_starts.select(
+        key, "_seg", F.max("_seg_start").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    )
+    return starts.join(carried, [key, "_seg"]).withColumn(
+        "session_start", F.coalesce(F.col("_local"), F.col("_carried"))
+    ).drop("_seg", "_prev_seg_t", "_prev_t", "_start", "_local", "_carried")

@@ -15,7 +15,8 @@ from tracewise.functions.numeric import EXACT, percent, percent_or_zero
 from tracewise.functions.ordering import machine_order, order_key
 from tracewise.functions.time import hour_of
 from tracewise.operators.events import latest_per_key, transitions, with_previous
-from tracewise.schema import ADD, HOUR_US, REMOVE, SCHEDULE
+from tracewise.operators.segments import session_starts
+from tracewise.schema import ADD, HOUR_US, MINUTE_US, REMOVE, SCHEDULE
 
 MACHINE_COLUMNS = ("time_us", "machine_id", "event_type", "platform_id", "cpus", "memory")
 
@@ -75,6 +76,30 @@ def machine_downtime_by_platform(machine_events: DataFrame) -> DataFrame:
     )
 
 
+def correlated_outages(machine_events: DataFrame, *, gap_us: int = MINUTE_US, width_us: int = HOUR_US) -> DataFrame:
+    """Machine removals close in time grouped into fleet outage events.
+
+    REMOVE events after the window start, across all machines, each within
+    ``gap_us`` of the previous removal, form one outage event.  Per event:
+    start and end time, removals (rows), distinct machines and distinct
+    platforms (NULL not counted).  Many machines leaving together point at a
+    rack, power or network failure rather than routine maintenance.  The
+    fleet-wide sessionization runs per hour segment with carried state, so it
+    is not one task.
+    """
+    removes = machine_events.filter((F.col("event_type") == REMOVE) & (F.col("time_us") > 0)).withColumn(
+        "_fleet", F.lit(0)
+    )
+    sessions = session_starts(removes.select("_fleet", "time_us").distinct(), "_fleet", "time_us", gap_us,
+                              width_us=width_us)
+    return removes.join(sessions, ["_fleet", "time_us"]).groupBy(F.col("session_start").alias("start_us")).agg(
+        F.max("time_us").alias("end_us"),
+        F.count(F.lit(1)).alias("removals"),
+        F.count_distinct("machine_id").alias("machines"),
+        F.count_distinct("platform_id").alias("platforms"),
+    )
+
+
 def machine_capacity_time(machine_events: DataFrame) -> DataFrame:
     """Each machine's theoretical CPU time: first capacity times the span to the table's end.
 
@@ -283,6 +308,16 @@ FROM numbered a JOIN numbered r ON r.machine_id = a.machine_id AND r.n = a.n - 1
 WHERE a.event_type = 0 AND r.event_type = 1
 GROUP BY 1"""
 
+CORRELATED_OUTAGES_SQL = """WITH r AS (SELECT * FROM machine_events WHERE event_type = 1 AND time_us > 0),
+t AS (SELECT DISTINCT time_us FROM r),
+f AS (SELECT time_us, CASE WHEN lag(time_us) OVER (ORDER BY time_us) IS NULL
+                            OR time_us - lag(time_us) OVER (ORDER BY time_us) > 60000000 THEN 1 ELSE 0 END AS s FROM t),
+n AS (SELECT time_us, sum(s) OVER (ORDER BY time_us) AS g FROM f),
+b AS (SELECT g, min(time_us) AS start_us FROM n GROUP BY g)
+SELECT b.start_us, max(r.time_us) AS end_us, count(*) AS removals, count(DISTINCT r.machine_id) AS machines,
+       count(DISTINCT r.platform_id) AS platforms
+FROM r JOIN n USING (time_us) JOIN b USING (g) GROUP BY b.start_us"""
+
 MACHINE_CAPACITY_TIME_SQL = f"""WITH {NUMBERED_MACHINE_EVENTS_SQL}
 SELECT machine_id, time_us AS first_us, cpus,
        (SELECT max(time_us) FROM machine_events) - time_us AS available_us,

@@ -8,7 +8,7 @@ uptime.  A task's *outcome* is its last FAIL, FINISH or KILL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracewise.functions.labels import priority_group, schedule_category
@@ -16,7 +16,7 @@ from tracewise.functions.numeric import percent
 from tracewise.functions.ordering import order_key, task_order
 from tracewise.functions.time import to_minutes
 from tracewise.operators.events import share_of_total, top_k, transitions
-from tracewise.operators.segments import HOUR_US, segment_of
+from tracewise.operators.segments import HOUR_US, session_starts
 from tracewise.schema import EVICT, FINISH, LOST, MINUTE_US, OUTCOME_NAMES, OUTCOMES, SCHEDULE
 
 RUN_KEY = ("user_name", "job_id", "task_index")
@@ -197,28 +197,9 @@ def eviction_cascades(task_events: DataFrame, *, gap_us: int = MINUTE_US, width_
         .distinct()
         .select("machine_id", "time_us", "job_id", "task_index")
     )
-    instants = ev.groupBy("machine_id", "time_us").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
-        "_seg", segment_of("time_us", width_us)
-    )
-    per_seg = instants.groupBy("machine_id", "_seg").agg(F.max("time_us").alias("_last_t"))
-    by_seg = Window.partitionBy("machine_id").orderBy("_seg")
-    before = per_seg.select("machine_id", "_seg", F.lag("_last_t").over(by_seg).alias("_prev_seg_t"))
-    inside = Window.partitionBy("machine_id", "_seg").orderBy("time_us")
-    flagged = instants.join(before, ["machine_id", "_seg"]).withColumn(
-        "_prev_t", F.coalesce(F.lag("time_us").over(inside), F.col("_prev_seg_t"))
-    ).withColumn("_start", F.col("_prev_t").isNull() | (F.col("time_us") - F.col("_prev_t") > F.lit(gap_us)))
-    starts = flagged.withColumn(
-        "_local", F.max(F.when(F.col("_start"), F.col("time_us"))).over(
-            inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-    )
-    seg_starts = starts.groupBy("machine_id", "_seg").agg(F.max("_local").alias("_seg_start"))
-    carried = seg_starts.select(
-        "machine_id", "_seg",
-        F.max("_seg_start").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
-    )
-    sessions = starts.join(carried, ["machine_id", "_seg"]).select(
-        "machine_id", "time_us", F.coalesce(F.col("_local"), F.col("_carried")).alias("start_us")
+    instants = ev.select("machine_id", "time_us").distinct()
+    sessions = session_starts(instants, "machine_id", "time_us", gap_us, width_us=width_us).withColumnRenamed(
+        "session_start", "start_us"
     )
     return ev.join(sessions, ["machine_id", "time_us"]).groupBy("machine_id", "start_us").agg(
         F.max("time_us").alias("end_us"),
