@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from tracewise.functions.ordering import order_key
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
