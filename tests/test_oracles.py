@@ -75,6 +75,7 @@ CASES = {
     "machine_concurrency_peak": (jobs.machine_concurrency_peak, A.MACHINE_CONCURRENCY_PEAK_SQL),
     "machine_migration_components": (jobs.machine_migration_components, A.MACHINE_MIGRATION_COMPONENTS_SQL),
     "preemption_links": (jobs.preemption_links, A.PREEMPTION_LINKS_SQL),
+    "preemption_matrix": (jobs.preemption_matrix, A.PREEMPTION_MATRIX_SQL),
     "validate_task_events": (jobs.validate_task_events, Q.VALIDATE_TASK_EVENTS_SQL),
     "validate_machine_events": (jobs.validate_machine_events, Q.VALIDATE_MACHINE_EVENTS_SQL),
     "dedupe_task_events": (jobs.dedupe_task_events, Q.DEDUPE_TASK_EVENTS_SQL),

@@ -297,6 +297,10 @@ def preemption_links(spark: SparkSession, trace_dir: str) -> DataFrame:
     return attempts.preemption_links(_trace(spark, trace_dir).task_events)
 
 
+def preemption_matrix(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return attempts.preemption_matrix(preemption_links(spark, trace_dir))
+
+
 # Quality
 
 TRACE_TABLES = ("machine_events", "machine_attributes", "job_events", "task_events", "task_usage")

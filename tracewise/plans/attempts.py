@@ -210,6 +210,26 @@ def preemption_links(task_events: DataFrame, window_us: int = MINUTE_US) -> Data
     )
 
 
+def preemption_matrix(links: DataFrame) -> DataFrame:
+    """Evictions counted by the evicted task's priority group and the highest preemptor's group.
+
+    Takes :func:`preemption_links`' rows; evictions without a likely
+    preemptor have preemptor_group 'none'.  ``pct`` is the share of each
+    cell within its evicted group, rounded half up to 2 decimals.
+    """
+    from tracewise.functions.labels import priority_group
+    from tracewise.operators.events import share_of_total
+
+    cells = links.select(
+        priority_group("priority").alias("evicted_group"),
+        F.when(F.col("max_preemptor_priority").isNull(), F.lit("none"))
+        .otherwise(priority_group("max_preemptor_priority")).alias("preemptor_group"),
+    )
+    return share_of_total(cells, ["preemptor_group"], within=["evicted_group"], count="evictions").select(
+        "evicted_group", "preemptor_group", "evictions", "pct"
+    )
+
+
 # Reference SQL (DuckDB) stating what each analysis returns.  Attempts are
 # found by joining each SCHEDULE to the events between it and the next one,
 # components by a recursive closure, preemptors by correlated subqueries.
@@ -288,3 +308,17 @@ SELECT e.job_id, e.task_index, e.machine_id, e.time_us, e.priority,
      AND s.time_us BETWEEN e.time_us - 60000000 AND e.time_us AND s.priority > e.priority
      AND NOT (s.job_id = e.job_id AND s.task_index = e.task_index)) AS max_preemptor_priority
 FROM d e WHERE e.event_type = 2 AND e.machine_id IS NOT NULL"""
+
+PREEMPTION_MATRIX_SQL = f"""WITH l AS ({PREEMPTION_LINKS_SQL}),
+c AS (SELECT
+  CASE WHEN priority = 0 THEN 'free_tier' WHEN priority = 1 THEN 'low_priority'
+       WHEN priority IN (2, 3, 5) THEN 'medium_priority' WHEN priority = 4 THEN 'production_tier'
+       WHEN priority BETWEEN 6 AND 11 THEN 'high_priority' ELSE 'unknown' END AS evicted_group,
+  CASE WHEN max_preemptor_priority IS NULL THEN 'none'
+       WHEN max_preemptor_priority = 0 THEN 'free_tier' WHEN max_preemptor_priority = 1 THEN 'low_priority'
+       WHEN max_preemptor_priority IN (2, 3, 5) THEN 'medium_priority' WHEN max_preemptor_priority = 4 THEN 'production_tier'
+       WHEN max_preemptor_priority BETWEEN 6 AND 11 THEN 'high_priority' ELSE 'unknown' END AS preemptor_group
+  FROM l),
+g AS (SELECT evicted_group, count(*) AS n FROM c GROUP BY 1)
+SELECT c.evicted_group, preemptor_group, count(*) AS evictions, ((count(*) * 20000 + g.n) // (2 * g.n)) / 100.0 AS pct
+FROM c JOIN g USING (evicted_group) GROUP BY c.evicted_group, preemptor_group, g.n"""
