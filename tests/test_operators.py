@@ -93,6 +93,14 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_connected_components_follow_a_long_chain(spark):
+    order = list(range(2000))
+    random.Random(5).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    labels = connected_components(spark.range(2001), edges)
+    assert {(r.component, r["count"]) for r in labels.groupBy("component").count().collect()} == {(0, 2000), (2000, 1)}
+
+
 def test_segmented_running_sum_equals_plain_window(spark):
     from pyspark.sql import Window
 

@@ -144,7 +144,7 @@ def machine_concurrency_peak(attempts: DataFrame, task_events: DataFrame, *, wid
     )
 
 
-def machine_migration_components(attempts: DataFrame, checkpoint: bool = True) -> DataFrame:
+def machine_migration_components(attempts: DataFrame) -> DataFrame:
     """Machines grouped by task migrations: attempts k and k+1 of a task link their machines.
 
     Each machine gets the smallest machine id reachable through links and
@@ -163,7 +163,7 @@ def machine_migration_components(attempts: DataFrame, checkpoint: bool = True) -
         .distinct()
     )
     vertices = placed.select(F.col("machine_id").alias("id")).distinct()
-    comps = connected_components(vertices, edges, checkpoint=checkpoint)
+    comps = connected_components(vertices, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(F.col("id").alias("machine_id"), "component", "component_size")
 

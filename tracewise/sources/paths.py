@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders made by this process and not yet removed; nothing else is ever deleted.
+_made: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory: a folder every executor can reach.
@@ -34,8 +37,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     For an intermediate result that several later steps read: they scan the
     written table instead of each recomputing the work (and shuffles) that
     produced it, and its lineage ends there.  Runs a Spark job when called.
+    The table stays until ``discard`` or ``discard_all`` removes it.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
+    _made.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the table behind a DataFrame that ``materialize`` returned, once nothing reads it."""
+    for path in [p for p in _made if any(p in f for f in df.inputFiles()[:1])]:
+        _delete(df.sparkSession, path)
+
+
+def discard_all(spark: SparkSession) -> None:
+    """Remove every table this process has materialized; call it when a run's results are written."""
+    for path in list(_made):
+        _delete(spark, path)
