@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.llm import bpe, mixing, pii, quality, sharding, simhash, toxicity
+from tracewise.llm import bpe, mixing, neighbours, pii, quality, repeats, sharding, simhash, toxicity
 from tracewise.sources.tables import read_table
 
 
@@ -23,6 +23,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(documents)
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates and its group of them."""
+    return neighbours.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is repeated elsewhere, and a digest of the rest."""
+    return repeats.digests(repeats.remove_repeats(read_table(spark, folder, "documents")))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in each document."""
     return pii.personal_data_summary(pii.find_personal_data(read_table(spark, folder, "documents")))
