@@ -30,7 +30,7 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is repeated elsewhere, and a digest of the rest."""
-    return repeats.digests(repeats.remove_repeats(read_table(spark, folder, "documents")))
+    return repeats.repeat_digests(read_table(spark, folder, "documents"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,35 +112,52 @@ def identifiers(text: np.ndarray) -> np.ndarray:
     return found
 
 
-def _identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Identifiers of the open runs of each text, by bucket and part of a bucket."""
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The open runs of each text, by bucket: their bytes or, in buckets of several parts, identifiers by part.
+
+    Bytes take less room than the identifiers of their stretches, but only
+    identifiers can be dealt out so that equal ones meet.
+    """
     for batch in batches:
+        rows = []
         for key, text, runs in zip(*(batch.column(i) for i in range(3))):
-            data, rows = np.frombuffer(text.as_py().encode(), np.uint8), []
+            data, name = np.frombuffer(text.as_py().encode(), np.uint8), key.as_py()
             for run in runs.as_py():
-                first, last = run["first"], run["last"]
-                found = identifiers(data[first:last + LENGTH])
+                first, own = run["first"], data[run["first"]:run["last"] + LENGTH]
+                if run["parts"] == 1:
+                    rows.append((run["gram"], name, first, own.tobytes(), None, None))
+                    continue
+                found = identifiers(own)
                 part = found % np.uint64(run["parts"])
                 for p in np.unique(part):
-                    own = np.flatnonzero(part == p)
-                    bucket = mixed(np.array([run["gram"]], np.int64).view(np.uint64) + p)
-                    rows.append((bucket.view(np.int64)[0], own + first, found[own].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([key.as_py()] * len(rows), pa.int64()),
-                 pa.array([r[1] for r in rows], pa.list_(pa.int32())), pa.array([r[2] for r in rows], pa.list_(pa.int64()))],
-                ["bucket", "key", "places", "ids"])
+                    bucket = mixed(np.array([run["gram"]], np.int64).view(np.uint64) + p).view(np.int64)[0]
+                    at = np.flatnonzero(part == p)
+                    rows.append((bucket, name, first, None, at, found[at].view(np.int64)))
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, kinds)],
+            ["bucket", "key", "first", "bytes", "places", "ids"])
+
+
+def _stretches(first: int, run: bytes | None, places: list[int] | None, ids: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Places and identifiers of a run's stretches."""
+    if run is None:
+        return np.array(places, np.int64) + first, np.array(ids, np.int64).view(np.uint64)
+    found = identifiers(np.frombuffer(run, np.uint8))
+    return np.arange(first, first + len(found)), found
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches whose identifier occurs twice in their bucket; rows come sorted by bucket."""
     def of(table: pa.Table) -> pa.RecordBatch:
-        places, ids = table["places"].combine_chunks(), table["ids"].combine_chunks()
-        size = np.diff(ids.offsets.to_numpy())
+        found = [_stretches(*row) for row in zip(*(table[c].to_pylist() for c in ("first", "bytes", "places", "ids")))]
+        size = [len(ids) for _, ids in found]
         bucket, key = (np.repeat(table[c].to_numpy(), size) for c in ("bucket", "key"))
-        name = mixed(ids.flatten().to_numpy().view(np.uint64) + mixed(bucket.view(np.uint64)))
+        place = np.concatenate([places for places, _ in found]).astype(np.int32)
+        name = mixed(np.concatenate([ids for _, ids in found]) + mixed(bucket.view(np.uint64)))
         _, where, count = np.unique(name, return_inverse=True, return_counts=True)
         hit = count[where] > 1
-        key, place = key[hit], places.flatten().to_numpy()[hit]
+        key, place = key[hit], place[hit]
         new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (place[1:] != place[:-1] + 1))[:len(key)])
         last = np.append(new[1:], len(key))[:len(new)] - 1
         return pa.RecordBatch.from_arrays([pa.array(key[new]), pa.array(place[new]), pa.array(place[last])], ["key", "first", "last"])
@@ -181,45 +198,55 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["_key", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary) of every document.
-
-    Texts are taken as UTF-8 bytes; a null text is empty.  A byte is removed
-    if any 400 bytes that cover it also start elsewhere, in the same document
-    or another; every occurrence goes, the first one too.  Texts under 400
-    bytes stay whole, as do repeats across a document's end.  What is left may
-    be cut within a character, hence binary.
-
-    Texts are shuffled once, equal ones as one.
-    """
-    text = F.coalesce("text", F.lit(""))
-    keyed = documents.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text"))
+def _without_repeats(keyed: DataFrame) -> DataFrame:
+    """The result for every distinct text of ``keyed`` (``key``, ``text``), by ``_key``; texts are shuffled once."""
     long = keyed.filter(F.octet_length("text") >= LENGTH).select("key", "text")
     found = materialize(long.mapInArrow(
-        _list_grams, "key long, gram long, around long, first int, last int, at int"), "repeat-grams")
-
-    one = F.struct("key", "first", "last")
-    alike = found.groupBy("gram", "around").agg(F.min(one).alias("run"), F.max(one).alias("_other"))
-    alike = alike.select("gram", "around", "run", (F.col("run") != F.col("_other")).alias("settled"))
-    settled = found.join(alike.filter("settled").select("gram", "around"), ["gram", "around"], "left_semi").select(
-        "key", "first", "last")
-
-    buckets = alike.groupBy("gram").agg(F.count(F.lit(1)).alias("_members")).filter(F.col("_members") > 1)
-    open_runs = alike.join(buckets, "gram").select(
-        "run.*", "gram", F.ceil(F.col("_members") / BUCKET).cast("int").alias("parts"))
+        _list_grams, "key long, gram long, around long, first int, last int, at int").drop("at"), "repeat-grams")
+
+    # Equal surroundings have equal grams.  Two places show as different lowest and highest ones.
+    alike = found.groupBy("around").agg(
+        F.min(F.struct("key", "first", "last", "gram")).alias("run"), F.max(F.struct("key", "first")).alias("_other"))
+    alike = alike.select("around", "run", (F.struct("run.key", "run.first") != F.col("_other")).alias("settled"))
+    settled = found.select("key", "first", "last", "around").join(
+        alike.filter("settled").select("around"), "around", "left_semi").select("key", "first", "last")
+
+    runs = alike.select("run.*")
+    buckets = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("_members")).filter(F.col("_members") > 1)
+    open_runs = runs.join(buckets, "gram").withColumn("parts", F.ceil(F.col("_members") / BUCKET).cast("int"))
     texts = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     per_text = open_runs.groupBy("key").agg(F.collect_list(F.struct("first", "last", "gram", "parts")).alias("runs"))
-    identified = texts.join(per_text, "key").filter(F.col("copies") > 0).select("key", "text", "runs").mapInArrow(
-        _identify, "bucket long, key long, places array<int>, ids array<long>")
-    refined = identified.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+    surroundings = texts.join(per_text, "key").filter(F.col("copies") > 0).select("key", "text", "runs").mapInArrow(
+        _surroundings, "bucket long, key long, first int, bytes binary, places array<int>, ids array<long>")
+    refined = surroundings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _repeated, "key long, first int, last int")
 
     spans = settled.unionByName(refined).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    cut = texts.join(spans, "key", "left").select("key", "text", "copies", "runs").mapInArrow(
+    return texts.join(spans, "key", "left").select("key", "text", "copies", "runs").mapInArrow(
         _remove, "_key long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return keyed.select("doc_id", "key").join(cut, F.col("key") == F.col("_key")).drop("key", "_key")
 
 
-def digests(removed: DataFrame) -> DataFrame:
-    """The counts, and a SHA-256 digest of the remaining bytes to compare results by."""
-    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+def _keyed(documents: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return documents.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text"))
+
+
+def remove_repeats(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary) of every document.
+
+    Texts are taken as UTF-8 bytes; a null text is empty.  A byte is removed
+    if any 400 bytes that cover it also start elsewhere, in the same document
+    or another; every occurrence goes, the first one too.  Texts under 400
+    bytes stay whole, as do repeats across a document's end.  What is left may
+    be cut within a character, hence binary.  Only ``doc_id`` and ``text`` are
+    read.
+    """
+    keyed = _keyed(documents)
+    return keyed.select("doc_id", "key").join(_without_repeats(keyed), F.col("key") == F.col("_key")).drop("key", "_key")
+
+
+def repeat_digests(documents: DataFrame) -> DataFrame:
+    """``remove_repeats`` with a SHA-256 digest, ``kept_sha256``, in place of the remaining bytes."""
+    keyed = _keyed(documents)
+    digests = _without_repeats(keyed).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return keyed.select("doc_id", "key").join(digests, F.col("key") == F.col("_key")).drop("key", "_key")
