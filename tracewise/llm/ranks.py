@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CELL = 10_000
+ROWS_PER_CELL = 2000
 
 
 def number_rows(df: DataFrame, group: list[str], scatter: Column, name: str) -> DataFrame:
