@@ -151,7 +151,6 @@ def _stateful(
     to_frame: Callable[[tuple, list[tuple]], pd.DataFrame],
     *,
     distinct: bool,
-    deltas: bool,
 ):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -167,12 +166,7 @@ def _stateful(
         current = {str(k): [str(x) if isinstance(x, Decimal) else x for x in v] for k, v in summarize(rows).items()}
         changes = []
         for k, v in current.items():
-            old = emitted.get(k)
-            if old == v:
-                continue
-            if deltas:
-                changes.append((k, _difference(old, v)))
-            else:
+            if emitted.get(k) != v:
                 changes.append((k, v))
         version += 1
         state.update((json.dumps(rows), json.dumps(current), version))
@@ -182,23 +176,12 @@ def _stateful(
     return step
 
 
-def _difference(old, new) -> list:
-    if old is None:
-        return new
-    out = []
-    for a, b in zip(old, new):
-        if isinstance(b, str) or isinstance(a, str):
-            da = Decimal(a) if a is not None else None
-            db = Decimal(b) if b is not None else None
-            out.append(str(db - da) if da is not None and db is not None else (str(db) if db is not None else None))
-        else:
-            out.append((b or 0) - (a or 0))
-    return out
-
-
 STATE_SCHEMA = "events string, emitted string, version long"
 
-LOAD_CHANGES = "machine_id long, cpu_change decimal(38,18), memory_change decimal(38,18), events_change long"
+LOAD_VERSIONS = (
+    "job_id long, task_index long, version long, machine_id long, cpu_load decimal(38,18), "
+    "memory_load decimal(38,18), events long"
+)
 TASK_VERSIONS = (
     "job_id long, task_index long, version long, last_time_us long, last_event_type int, state string, "
     "machine_id long, schedules long"
@@ -210,9 +193,10 @@ ATTEMPT_VERSIONS = (
 
 
 def _load_frame(key: tuple, changes: list[tuple]) -> pd.DataFrame:
+    job, task, version = key
     return pd.DataFrame(
-        [(int(k), _dec(v[0]), _dec(v[1]), int(v[2])) for k, v in changes],
-        columns=["machine_id", "cpu_change", "memory_change", "events_change"],
+        [(job, task, version, int(k), _dec(v[0]), _dec(v[1]), int(v[2])) for k, v in changes],
+        columns=["job_id", "task_index", "version", "machine_id", "cpu_load", "memory_load", "events"],
     )
 
 
@@ -256,26 +240,28 @@ def _start(
 def start_machine_load(stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Maintain per-machine requested CPU and memory from a task event stream.
 
-    Emits, per task and batch, the change the task makes to each machine's
-    totals; repeats count as separate events.
+    Emits what a task contributes to each machine's totals whenever that
+    changes; repeats count as separate events.
     """
-    step = _stateful(machine_loads, _load_frame, distinct=False, deltas=True)
-    return _start(stream, step, LOAD_CHANGES, target, checkpoint, available_now)
+    step = _stateful(machine_loads, _load_frame, distinct=False)
+    return _start(stream, step, LOAD_VERSIONS, target, checkpoint, available_now)
 
 
 def machine_load(spark: SparkSession, target: str) -> DataFrame:
-    """Current requested load per machine: the sum of all emitted changes."""
-    changes = spark.read.schema(StructType.fromDDL(LOAD_CHANGES)).parquet(target)
-    return changes.groupBy("machine_id").agg(
-        F.sum("cpu_change").cast("double").alias("cpu_load"),
-        F.sum("memory_change").cast("double").alias("memory_load"),
-        F.sum("events_change").cast("bigint").alias("events"),
+    """Current requested load per machine: the sum of what each task contributes by its latest version."""
+    versions = spark.read.schema(StructType.fromDDL(LOAD_VERSIONS)).parquet(target)
+    latest = latest_per_key(versions, ["job_id", "task_index", "machine_id"], [F.col("version")],
+                            ["cpu_load", "memory_load", "events"])
+    return latest.groupBy("machine_id").agg(
+        F.sum("cpu_load").cast("double").alias("cpu_load"),
+        F.sum("memory_load").cast("double").alias("memory_load"),
+        F.sum("events").cast("bigint").alias("events"),
     )
 
 
 def start_task_state(stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Maintain every task's current state, machine and schedule count (repeats ignored)."""
-    step = _stateful(task_summary, _task_frame, distinct=True, deltas=False)
+    step = _stateful(task_summary, _task_frame, distinct=True)
     return _start(stream, step, TASK_VERSIONS, target, checkpoint, available_now)
 
 
@@ -290,7 +276,7 @@ def task_state(spark: SparkSession, target: str) -> DataFrame:
 
 def start_task_attempts(stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Turn task events into attempt records, re-emitting an attempt whenever it changes."""
-    step = _stateful(task_attempt_rows, _attempt_frame, distinct=True, deltas=False)
+    step = _stateful(task_attempt_rows, _attempt_frame, distinct=True)
     return _start(stream, step, ATTEMPT_VERSIONS, target, checkpoint, available_now)
 
 
