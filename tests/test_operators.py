@@ -12,18 +12,18 @@ from tracewise.operators.events import asof_join, exact_quantiles, latest_per_ke
 from tracewise.operators.graph import connected_components
 
 
-@pytest.mark.parametrize("accuracy", [10, 10_000])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("digits", [1, 3])
+def test_exact_quantiles_match_numpy(spark, digits):
     rng = random.Random(7)
     rows = []
     for g, n in (("a", 3000), ("b", 1), ("c", 250), (None, 40)):
         for _ in range(n):
-            v = rng.choice([rng.randint(0, 20) / 4, rng.random() * 100])  # many ties and many distinct values
+            v = rng.choice([rng.randint(-20, 20) / 4, rng.random() * 100])  # many ties and many distinct values
             rows.append((g, v))
     rows += [("a", None), ("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, accuracy=accuracy).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, digits=digits).collect()}
     assert set(got) == {"a", "b", "c", None}
     for g in got:
         values = np.array([v for k, v in rows if k == g and v is not None])
@@ -33,7 +33,7 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
 
 def test_exact_quantiles_without_groups(spark):
     df = spark.range(1001).select((F.col("id") % 97).cast("double").alias("v"))
-    row = exact_quantiles(df, [], "v", {"p50": 0.5, "p75": 0.75}, accuracy=10).collect()[0]
+    row = exact_quantiles(df, [], "v", {"p50": 0.5, "p75": 0.75}).collect()[0]
     values = np.array([i % 97 for i in range(1001)], dtype=float)
     assert row.p50 == np.quantile(values, 0.5) and row.p75 == np.quantile(values, 0.75)
 

@@ -281,20 +281,12 @@ def asof_join(
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join ``right`` (keys renamed ``_k0``, ``_k1``...) to ``left`` on ``by``, NULL matching NULL.
-
-    Without keys ``right`` has one row; its columns are attached as one
-    scalar subquery.
-    """
-    if not by:
-        row = right.select(F.struct(*right.columns).alias("_row")).scalar()
-        return left.select("*", *[row[c].alias(c) for c in right.columns])
-    cond = None
-    for i, b in enumerate(by):
-        c = F.col(b).eqNullSafe(F.col(f"_k{i}"))
-        cond = c if cond is None else cond & c
-    return left.join(right, cond).drop(*[f"_k{i}" for i in range(len(by))])
+def _size_class(value: Column, digits: int) -> Column:
+    """A number that never falls as ``value`` rises, equal for values alike in their first ``digits`` digits."""
+    size = F.abs(value.cast("double"))
+    power = F.floor(F.log10(size))
+    leading = F.floor(size / F.pow(F.lit(10.0), power - (digits - 1)))
+    return F.when(size == 0, F.lit(0.0)).otherwise(F.signum(value.cast("double")) * ((power + 400) * 10.0 ** (digits + 1) + leading))
 
 
 def exact_quantiles(
@@ -303,76 +295,47 @@ def exact_quantiles(
     value: str,
     quantiles: dict[str, float],
     *,
-    accuracy: int = 10_000,
+    digits: int = 3,
     materialize_input: bool = True,
 ) -> DataFrame:
     """Exact quantiles per group, interpolating linearly at position q * (n - 1).
 
-    No group is ever gathered whole.  A first pass takes each group's size
-    and, from a bounded quantile summary, two values that certainly bracket
-    each wanted position (their rank error is at most n / accuracy, and the
-    brackets are three times wider).  A second pass maps every value below
-    the bracket to one "below" row per group, reduced map-side, and counts
-    the distinct values inside it; a running count over those few rows then
-    locates the exact values at each position.  The rows one task sorts are
-    about 6 n / accuracy per group and quantile, plus the distinct values of
-    groups small enough (at most ``10 * accuracy`` values) to skip the
-    bracket.  NULL values are ignored; groups with no value give no row.
-
-    Both passes read the values; with ``materialize_input`` they are first
-    written once (group keys and value only) under the shared checkpoint
-    directory, so whatever produced them runs once.  That runs a Spark job
-    when called.
+    Rows are first counted per group and value, map-side where values repeat.
+    Values alike in their first ``digits`` digits form a class; a running count
+    over each group's classes (a few thousand at most) tells which class holds
+    a wanted position, and only the counted values of those classes are
+    ordered to find it.  No group is ever gathered whole, and all groups take
+    the same way.  NULL values are ignored; groups with no value give no row.
+
+    The counts are read twice; with ``materialize_input`` they are written
+    once under the shared checkpoint directory, so whatever produced the
+    values runs once.  That runs a Spark job when called.
     """
-    vals = df.filter(F.col(value).isNotNull()).select(*by, value)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_class", _size_class(F.col("_v"), digits))
     if materialize_input:
         from tracewise.sources.paths import materialize
 
-        vals = materialize(vals, "quantile-input")
-    margin = 3.0 / accuracy
-    probes = sorted({max(0.0, q - margin) for q in quantiles.values()} | {min(1.0, q + margin) for q in quantiles.values()})
-    stats = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, probes, accuracy).alias("_p")
-    )
-    small = F.col("_n") <= 10 * accuracy
-    bounds = []
-    for name, q in quantiles.items():
-        lo, hi = probes.index(max(0.0, q - margin)), probes.index(min(1.0, q + margin))
-        bounds += [
-            F.when(~small, F.col("_p")[lo]).alias(f"_lo_{name}"),
-            F.when(~small, F.col("_p")[hi]).alias(f"_hi_{name}"),
-        ]
-    keyed = stats.select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], "_n", *bounds)
-    joined = _null_safe_join(vals, keyed, by)
-    v = F.col(value)
-    probes_per_row = F.array(*[
-        F.struct(
-            F.lit(name).alias("q"),
-            F.when(v < F.col(f"_lo_{name}"), F.lit(None)).otherwise(v).alias("v"),
-            ((v >= F.col(f"_lo_{name}")) | F.col(f"_lo_{name}").isNull()).alias("_in_lo"),
-            ((v <= F.col(f"_hi_{name}")) | F.col(f"_hi_{name}").isNull()).alias("_in_hi"),
-        )
-        for name in quantiles
-    ])
-    # Rows below the bracket keep v NULL (one "below" row per group after the
-    # aggregation); rows above it are not needed.
-    picked = joined.select(*by, "_n", F.explode(probes_per_row).alias("_r")).filter(
-        F.col("_r._in_hi") | F.col("_r.v").isNull()
-    ).filter(~(F.col("_r.v").isNotNull() & ~F.col("_r._in_lo")))
-    freq = picked.groupBy(*by, "_n", F.col("_r.q").alias("_q"), F.col("_r.v").alias("_v")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    w = Window.partitionBy(*by, "_q").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = freq.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    qmap = F.create_map(*[x for name, q in quantiles.items() for x in (F.lit(name), F.lit(q))])
-    pos = qmap[F.col("_q")] * (F.col("_n") - 1)
-    i = F.floor(pos).cast("bigint")
-    j = F.ceil(pos).cast("bigint")
-    per_q = cum.groupBy(*by, "_q").agg(
-        F.max(F.when((F.col("_lo") <= i) & (i < F.col("_hi")), F.col("_v"))).alias("_a"),
-        F.max(F.when((F.col("_lo") <= j) & (j < F.col("_hi")), F.col("_v"))).alias("_b"),
-        F.max(pos - F.floor(pos)).alias("_f"),
+        counts = materialize(counts, "value-counts")
+    group = Window.partitionBy(*by)
+    running = group.orderBy("_class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    classes = counts.groupBy(*by, "_class").agg(F.sum("_c").alias("_in")).select(
+        *by, "_class", "_in", (F.sum("_in").over(running) - F.col("_in")).alias("_before"), F.sum("_in").over(group).alias("_n"))
+    wanted = F.array(*[F.struct(F.lit(name).alias("q"), (F.lit(float(q)) * (F.col("_n") - 1)).alias("at"))
+                       for name, q in quantiles.items()])
+    low, high = F.floor("_r.at"), F.ceil("_r.at")
+    inside = lambda at, before, count: (at >= before) & (at < before + count)
+    keyed = classes.withColumn("_r", F.explode(wanted)).filter(
+        inside(low, F.col("_before"), F.col("_in")) | inside(high, F.col("_before"), F.col("_in"))
+    ).select(*[F.col(b).alias(f"_k{i}") for i, b in enumerate(by)], F.col("_class").alias("_of"), "_before", "_r")
+    same = F.col("_class") == F.col("_of")
+    for i, b in enumerate(by):
+        same = same & F.col(b).eqNullSafe(F.col(f"_k{i}"))
+    order = Window.partitionBy(*by, "_class", "_r.q").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.join(keyed, same).withColumn("_first", F.col("_before") + F.sum("_c").over(order) - F.col("_c"))
+    found = placed.groupBy(*by, F.col("_r.q").alias("_q")).agg(
+        F.max(F.when(inside(low, F.col("_first"), F.col("_c")), F.col("_v"))).alias("_a"),
+        F.max(F.when(inside(high, F.col("_first"), F.col("_c")), F.col("_v"))).alias("_b"),
+        F.max(F.col("_r.at") - low).alias("_f"),
     ).withColumn("_x", F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f"))
-    return per_q.groupBy(*by).agg(*[F.max(F.when(F.col("_q") == name, F.col("_x"))).alias(name) for name in quantiles])
+    return found.groupBy(*by).agg(*[F.max(F.when(F.col("_q") == name, F.col("_x"))).alias(name) for name in quantiles])
