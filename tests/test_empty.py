@@ -12,6 +12,7 @@ from tracewise.plans.activity import ACTIVITY_EVENTS
 
 ONE_ROW = {
     "maintenance_loss": (0.0, 0.0, 0.0),
+    "fleet_summary": (0, 0, 0, 0),
     "pattern_totals": (0, 0, 0, None, None),
     "first_attempt_success": (0, 0, None),
     "overcommitment_frequency": (None, None, None),

@@ -25,6 +25,7 @@ CASES = {
     "machine_transition_counts": (jobs.machine_transition_counts, M.MACHINE_TRANSITION_COUNTS_SQL),
     "machine_capacity_history": (jobs.machine_capacity_history, M.MACHINE_CAPACITY_HISTORY_SQL),
     "cluster_capacity_timeline": (jobs.cluster_capacity_timeline, M.CLUSTER_CAPACITY_TIMELINE_SQL),
+    "fleet_summary": (jobs.fleet_summary, M.FLEET_SUMMARY_SQL),
     "machine_heterogeneity": (jobs.machine_heterogeneity, M.MACHINE_HETEROGENEITY_SQL),
     "machine_attribute_latest": (jobs.machine_attribute_latest, M.MACHINE_ATTRIBUTE_LATEST_SQL),
     "scheduling_class_distribution": (jobs.scheduling_class_distribution, W.SCHEDULING_CLASS_DISTRIBUTION_SQL),

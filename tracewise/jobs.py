@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracewise.plans import activity, attempts, machines, quality, rescheduling, resources, workload
+from tracewise.sources.paths import fresh_dir
 from tracewise.sources.tables import Trace
 
 
@@ -55,7 +56,9 @@ def machine_transition_counts(spark: SparkSession, trace_dir: str) -> DataFrame:
 
 
 def machine_capacity_history(spark: SparkSession, trace_dir: str) -> DataFrame:
-    return machines.machine_capacity_history(_trace(spark, trace_dir).machine_events)
+    """Every machine's capacity periods, written as a table and read back."""
+    return write_table(machines.machine_capacity_history(_trace(spark, trace_dir).machine_events),
+                       fresh_dir(spark, "capacity-history"))
 
 
 def cluster_capacity_timeline(spark: SparkSession, trace_dir: str) -> DataFrame:
@@ -67,6 +70,10 @@ def machine_heterogeneity(spark: SparkSession, trace_dir: str) -> DataFrame:
     return machines.machine_heterogeneity(t.machine_events, t.task_events)
 
 
+def fleet_summary(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return machines.fleet_summary(_trace(spark, trace_dir).machine_events)
+
+
 def machine_attribute_latest(spark: SparkSession, trace_dir: str) -> DataFrame:
     return machines.machine_attribute_latest(_trace(spark, trace_dir).machine_attributes)
 
@@ -269,7 +276,8 @@ def task_capacity_asof(spark: SparkSession, trace_dir: str) -> DataFrame:
 # Attempts
 
 def task_attempts(spark: SparkSession, trace_dir: str) -> DataFrame:
-    return attempts.task_attempts(_trace(spark, trace_dir).task_events)
+    """Every task's attempts, written as a table and read back."""
+    return write_table(attempts.task_attempts(_trace(spark, trace_dir).task_events), fresh_dir(spark, "task-attempts"))
 
 
 def attempt_runtime_by_outcome(spark: SparkSession, trace_dir: str) -> DataFrame:
@@ -307,15 +315,18 @@ TRACE_TABLES = ("machine_events", "machine_attributes", "job_events", "task_even
 
 
 def validate_task_events(spark: SparkSession, trace_dir: str) -> DataFrame:
-    return quality.validate_task_events(_trace(spark, trace_dir).task_events)
+    """Write the valid and the quarantined task events and the count per broken rule; return the quarantine."""
+    return _validated(spark, trace_dir, "task_events")
 
 
 def validate_machine_events(spark: SparkSession, trace_dir: str) -> DataFrame:
-    return quality.validate_machine_events(_trace(spark, trace_dir).machine_events)
+    """Write the valid and the quarantined machine events and the count per broken rule; return the quarantine."""
+    return _validated(spark, trace_dir, "machine_events")
 
 
 def dedupe_task_events(spark: SparkSession, trace_dir: str) -> DataFrame:
-    return quality.dedupe(_trace(spark, trace_dir).task_events)
+    """Task events without exact repeats, written as a table and read back."""
+    return write_deduplicated(spark, trace_dir, "task_events", fresh_dir(spark, "distinct-task-events"))
 
 
 def usage_period_check(spark: SparkSession, trace_dir: str) -> DataFrame:
@@ -328,6 +339,13 @@ def validate_against_catalog(spark: SparkSession, trace_dir: str) -> DataFrame:
     return quality.validate_against_catalog(t.schema_catalog, {name: t.table(name) for name in TRACE_TABLES})
 
 
+def _validated(spark: SparkSession, trace_dir: str, table: str) -> DataFrame:
+    out = fresh_dir(spark, f"validated-{table}")
+    counts = write_validated(spark, trace_dir, table, f"{out}/valid", f"{out}/quarantine")
+    counts.write.parquet(f"{out}/reasons")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
 def write_validated(spark: SparkSession, trace_dir: str, table: str, valid_path: str, quarantine_path: str) -> DataFrame:
     """Split a trace table into valid rows and a quarantine, write both, return counts per reason."""
     rules = {"task_events": quality.task_event_rules, "machine_events": quality.machine_event_rules}[table]()

@@ -263,6 +263,20 @@ def machine_heterogeneity(machine_events: DataFrame, task_events: DataFrame) ->
     )
 
 
+def fleet_summary(machine_events: DataFrame) -> DataFrame:
+    """How heterogeneous the fleet is, in one row: machines, configurations, CPU and memory variants.
+
+    Configurations are those of ``machine_heterogeneity``; capacities that a
+    machine had only earlier do not count.
+    """
+    config = latest_per_key(machine_events, ["machine_id"], machine_order(), ["platform_id", "cpus", "memory"])
+    kinds = config.groupBy("platform_id", "cpus", "memory").agg(F.count(F.lit(1)).alias("_machines"))
+    return kinds.agg(
+        F.coalesce(F.sum("_machines"), F.lit(0)).alias("machines"), F.count(F.lit(1)).alias("configurations"),
+        F.count_distinct("cpus").alias("cpu_variants"), F.count_distinct("memory").alias("memory_variants"),
+    )
+
+
 def machine_attribute_latest(machine_attributes: DataFrame) -> DataFrame:
     """Current value of every machine attribute still set at the end of the trace.
 
@@ -382,6 +396,13 @@ SELECT platform_id, cpus, memory, count(*) AS machines,
 FROM last LEFT JOIN ran USING (machine_id)
 GROUP BY platform_id, cpus, memory"""
 
+FLEET_SUMMARY_SQL = f"""WITH {NUMBERED_MACHINE_EVENTS_SQL},
+last AS (SELECT * FROM numbered x WHERE n = (SELECT max(n) FROM numbered y WHERE y.machine_id = x.machine_id))
+SELECT (SELECT count(*) FROM last) AS machines,
+       (SELECT count(*) FROM (SELECT DISTINCT platform_id, cpus, memory FROM last)) AS configurations,
+       (SELECT count(DISTINCT cpus) FROM last) AS cpu_variants,
+       (SELECT count(DISTINCT memory) FROM last) AS memory_variants"""
+
 MACHINE_ATTRIBUTE_LATEST_SQL = """SELECT machine_id, attribute_name, attribute_value, time_us AS set_us FROM (
   SELECT *, row_number() OVER (PARTITION BY machine_id, attribute_name
                                ORDER BY time_us DESC, deleted DESC, attribute_value DESC NULLS LAST) AS r
