@@ -38,7 +38,8 @@ def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the documents in an order in which every source keeps its target weight."""
     mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(
+        *[c for c in docs.columns if c in mixed.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

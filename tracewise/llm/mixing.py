@@ -66,6 +66,8 @@ def tempered_weights(counts: dict, exponent: float = 0.7) -> dict:
 def mix_sources(documents: DataFrame, weights: dict | None = None, *, block: int = BLOCK, cycle: int = CYCLE) -> DataFrame:
     """``documents`` with ``slot`` and ``position``: reading by position gives the mixture.
 
+    Columns of these names that ``documents`` may have are replaced.
+
     ``weights`` maps sources to target weights of any scale; by default they
     are tempered from the sources' sizes.  Sources that it lacks share the
     least weight given.  A null source is a source of its own.  No document is
@@ -86,7 +88,8 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, *, block: int
     plan = spark.createDataFrame(rows, "_source string, _turn long, _slot long, _turns long")
     length = len(rows)
     per_source = F.broadcast(plan.select("_source", "_turns").distinct().withColumnRenamed("_source", "_of"))
-    numbered = number_rows(documents, ["source"], F.xxhash64("doc_id"), "_number")
+    packed = documents.select("source", "doc_id", F.struct(*documents.columns).alias("_row"))  # so no name can clash
+    numbered = number_rows(packed, ["source"], F.xxhash64("doc_id"), "_number")
     turns = numbered.join(per_source, F.col("source").eqNullSafe(F.col("_of"))).withColumn(
         "_block", F.floor(F.col("_number") / block))
     placed = turns.join(
@@ -95,5 +98,6 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, *, block: int
     )
     slot = F.floor(F.col("_block") / F.col("_turns")) * length + F.col("_slot")
     return placed.select(
-        *documents.columns, slot.alias("slot"), (slot * block + F.col("_number") % block).alias("position")
+        *[F.col("_row")[c].alias(c) for c in documents.columns if c not in ("slot", "position")],
+        slot.alias("slot"), (slot * block + F.col("_number") % block).alias("position")
     )

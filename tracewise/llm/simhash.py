@@ -219,6 +219,7 @@ def drop_near_duplicates(documents: DataFrame, *, reach: int = MAX_DISTANCE, shi
     kept = _components(documents, reach, shingle_words).groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("_none"), F.col("doc_id"), F.col("text_hash"))).alias("_k")
     ).select(F.col("_k.doc_id").alias("_kept_id"), F.col("_k.text_hash").alias("_kept_hash"))
-    hashed = documents.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    packed = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text_hash"),
+                              F.struct(*documents.columns).alias("_row"))  # so no name can clash
     stays = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash"))
-    return hashed.join(kept, stays, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    return packed.join(kept, stays, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select("_row.*")
