@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 PIECE = 1 << 16
-REMEMBERED = 400_000  # words whose tokens a worker keeps
+REMEMBERED = 150_000  # words whose tokens a worker keeps
 
 # Texts in which lower case, white space and letters are plain matters: ASCII and Latin letters that
 # keep their length in lower case.  All others take the library's own way through the whole text.
