@@ -92,10 +92,14 @@ def text_slots(groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS):
             hit = name[at] == part.hash
             mentions[part.row[hit]] = True
             swapped = _slots(np.where(hit, other[at], part.hash), np.where(hit, other_prefix[at], part.prefix))
+            found = word_slots(part)
             rows, first = np.unique(part.row, return_index=True)
             for row, low, high in zip(rows, first, [*first[1:], len(part.row)]):
-                own[row] += [s[low:high] for s in word_slots(part)]
-                changed[row] += [s[low:high] for s in swapped]
+                own[row] += [np.unique(s[low:high]) for s in found]
+                if mentions[row]:
+                    changed[row] += [np.unique(s[low:high]) for s in swapped]
+                else:  # so far nothing differs
+                    changed[row] += own[row][-2:]
         distinct = lambda parts: np.unique(np.concatenate(parts)).astype(np.int32) if parts else np.empty(0, np.int32)
         return pa.StructArray.from_arrays(
             [pa.array([distinct(x) for x in own], pa.list_(pa.int32())),
