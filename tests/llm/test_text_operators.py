@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -38,6 +39,16 @@ def test_redacting_leaves_nothing_to_find(documents):
     assert out == {1: "Ask <EMAIL> or <PHONE>.", 2: None, 3: "nothing here"}
 
 
+def test_summary_counts_and_digests_finds_by_kind(documents):
+    text = "é jo@example.org, 10.0.0.1 and al@example.org; IBAN GB82 WEST 1234 5698 7654 32"  # made up
+    found = pii.find_personal_data(documents([(1, text), (2, None), (2, None), (3, "")]))
+    rows = sorted(map(tuple, pii.personal_data_summary(found).collect()))
+    base = "email:2:16,email:31:45,ip:18:26"
+    nothing = hashlib.sha256(b"").hexdigest()
+    assert rows == [(1, 2, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), base + ",iban:52:79")] + [
+        (i, 0, 0, 0, 0, nothing, "") for i in (2, 2, 3)]
+
+
 PIECES = ["tion", "é", "É", "İ", "'s", "'re", "!!", " ", "\n", "<|endoftext|>", "<|", "漢字", "1", "²", "x" * 9, " the "]
 
 

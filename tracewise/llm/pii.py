@@ -152,9 +152,10 @@ def personal_data_summary(found: DataFrame) -> DataFrame:
     """Counts per base kind, and the finds as text ``kind:start:end``: a digest of the base kinds, and all of them."""
     written = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
         F.sha2(written(F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
         written(F.col("found")).alias("spans"),
     )
