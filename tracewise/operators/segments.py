@@ -129,23 +129,28 @@ def asof_by_periods(
 ) -> DataFrame:
     """Attach to each left row the values of the period of its key in force at its time.
 
-    Periods (from :func:`validity_periods`) are matched to the (key,
-    segment) pairs the left side uses, on two small tables; the left rows
-    then join on (key, segment) and keep the period holding their time.  A
-    busy key is spread over its segments.  Every left row is kept
+    A left row's period starts in the row's own time segment or is the last
+    one of the key's earlier segments.  So every period (from
+    :func:`validity_periods`) joins the segment it starts in, and each (key,
+    segment) the left side uses gets one more, carried in from before; the
+    work grows with the rows, not with segments times periods.  A busy key is
+    spread over its segments.  Every left row is kept
     (``how='left'``) or dropped when no period holds it (``how='inner'``).
     A ``_seg`` column already on ``left`` (from :func:`running_sum_in_segments`
     with the same width) is reused, and kept on the output.
     """
     had_seg = "_seg" in left.columns
     with_seg = left if had_seg else left.withColumn("_seg", segment_of(time, width_us))
-    used = with_seg.filter(F.col(key).isNotNull()).groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_rows"))
-    start = F.col("_seg") * F.lit(width_us)
-    end = (F.col("_seg") + 1) * F.lit(width_us)
-    covering = used.join(periods, key).filter(
-        (F.col("_from") < end) & (F.col("_to").isNull() | (F.col("_to") > start))
-    ).select(F.col(key).alias("_pk"), F.col("_seg").alias("_ps"), "_from", "_to",
-             *[F.col(v).alias(f"_p_{v}") for v in values])
+    used = with_seg.filter(F.col(key).isNotNull()).select(key, "_seg").distinct()
+    starting = periods.select(key, segment_of("_from", width_us).alias("_seg"), F.struct("_from", "_to", *values).alias("_p"))
+    latest = starting.groupBy(key, "_seg").agg(F.max_by("_p", "_p._from").alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carried = used.join(latest, [key, "_seg"], "full").select(
+        key, "_seg", F.last("_last", ignorenulls=True).over(earlier).alias("_p")
+    ).filter(F.col("_p").isNotNull())
+    covering = starting.unionByName(carried).select(
+        F.col(key).alias("_pk"), F.col("_seg").alias("_ps"), "_p._from", "_p._to",
+        *[F.col(f"_p.{v}").alias(f"_p_{v}") for v in values])
     inside = (F.col("_from") <= F.col(time)) & (F.col("_to").isNull() | (F.col(time) < F.col("_to")))
     joined = with_seg.join(covering, (F.col(key) == F.col("_pk")) & (F.col("_seg") == F.col("_ps")) & inside, how)
     return joined.select(*left.columns, *[F.col(f"_p_{v}").alias(v) for v in values])

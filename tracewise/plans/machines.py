@@ -16,7 +16,7 @@ from tracewise.functions.ordering import machine_order, order_key
 from tracewise.functions.time import hour_of
 from tracewise.operators.events import latest_per_key, transitions, with_previous
 from tracewise.operators.segments import session_starts
-from tracewise.schema import ADD, HOUR_US, MINUTE_US, REMOVE, SCHEDULE
+from tracewise.schema import ADD, AFTER_TRACE_US, HOUR_US, MINUTE_US, REMOVE, SCHEDULE
 
 MACHINE_COLUMNS = ("time_us", "machine_id", "event_type", "platform_id", "cpus", "memory")
 
@@ -196,7 +196,8 @@ def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
     that instant is not a REMOVE.  Each event's validity period adds its
     capacity at the first whole hour inside it and takes it away at the first
     hour after it; a running sum over the (few) hours then gives the totals.
-    No machine is ever expanded into hours.
+    No machine is ever expanded into hours.  Events marked as after the
+    trace's end do not lengthen the timeline.
     """
     w = Window.partitionBy("machine_id").orderBy(*machine_order())
     periods = machine_events.select(
@@ -216,7 +217,7 @@ def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(F.sum("d_up").alias("d_up"), F.sum("d_cpus").alias("d_cpus"), F.sum("d_memory").alias("d_memory"))
     )
-    hours = machine_events.agg(hour_of(F.max("time_us")).alias("_last")).select(
+    hours = machine_events.filter(F.col("time_us") < AFTER_TRACE_US).agg(hour_of(F.max("time_us")).alias("_last")).select(
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_last"))).alias("hour")
     )
     running = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -374,7 +375,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY {MACHINE_ORD
       FROM machine_events) WHERE r = 1"""
 
 CLUSTER_CAPACITY_TIMELINE_SQL = f"""WITH hours AS (
-  SELECT range AS hour FROM range(0, (SELECT max(time_us) FROM machine_events) // 3600000000 + 1)),
+  SELECT range AS hour FROM range(0, (
+    SELECT max(time_us) FROM machine_events WHERE time_us < 9223372036854775807) // 3600000000 + 1)),
 {NUMBERED_MACHINE_EVENTS_SQL},
 latest AS (
   SELECT h.hour, e.machine_id, max(e.n) AS n FROM hours h JOIN numbered e ON e.time_us <= h.hour * 3600000000

@@ -85,5 +85,6 @@ OUTCOME_NAMES = {FAIL: "FAIL", FINISH: "FINISH", KILL: "KILL"}
 # Length of one usage period and of the eviction buckets: 5 minutes.
 FIVE_MINUTES_US = 300_000_000
 MINUTE_US = 60_000_000
+AFTER_TRACE_US = 2**63 - 1  # the time of events after the trace's end
 HOUR_US = 3_600_000_000
 SECOND_US = 1_000_000
