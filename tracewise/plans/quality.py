@@ -7,7 +7,7 @@ pass; the two outputs together are the input, row for row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,20 +111,19 @@ def usage_period_check(task_usage: DataFrame, task_events: DataFrame,
     )
 
 
-def column_null_counts(name: str, table: DataFrame) -> DataFrame:
-    """One row per column of ``table``: its 1-based position, the table's rows and its NULLs.
+def column_null_counts(name: str, table: DataFrame, fields: Sequence[int]) -> DataFrame:
+    """One row per column named by its 1-based position: the position, the table's rows and the column's NULLs.
 
-    A single aggregation pass over the table.
+    A single aggregation pass that reads these columns only.
     """
-    cols = table.columns
     agg = table.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)],
+        *[F.count_if(F.col(table.columns[i - 1]).isNull()).alias(f"_n{i}") for i in fields],
     )
     return agg.select(
         F.lit(name).alias("_table"), "_rows",
         F.explode(F.array(*[
-            F.struct(F.lit(i + 1).alias("field_number"), F.col(f"_n{i}").alias("null_rows")) for i in range(len(cols))
+            F.struct(F.lit(i).alias("field_number"), F.col(f"_n{i}").alias("null_rows")) for i in fields
         ])).alias("_c"),
     ).select("_table", F.col("_c.field_number").alias("_field"), F.col("_rows").alias("rows"),
              F.col("_c.null_rows").alias("null_rows"))
@@ -135,16 +134,26 @@ def validate_against_catalog(catalog: DataFrame, tables: Mapping[str, DataFrame]
 
     The table of a catalogue row is its file pattern before the first slash;
     its column is that table's ``field_number``-th.  Rows naming a missing
-    table or column get NULL counts.
+    table or column get NULL counts.  The mandatory positions (a few dozen
+    at most, one per column of the tables) are read first, so that only those
+    columns are scanned.
     """
-    counts = None
-    for name, df in tables.items():
-        part = column_null_counts(name, df)
-        counts = part if counts is None else counts.unionByName(part)
     mandatory = catalog.filter(F.upper(F.trim(F.col("mandatory"))) == "YES").select(
         "file_pattern", "field_number", "content",
         F.substring_index(F.col("file_pattern"), "/", 1).alias("_t"),
     )
+    columns = [(name, i + 1) for name, df in tables.items() for i in range(len(df.columns))]
+    known = F.concat_ws(" ", "_t", F.col("field_number").cast("string")).isin([f"{name} {i}" for name, i in columns])
+    wanted = {(r[0], r[1]) for r in mandatory.filter(known).select("_t", F.col("field_number").cast("int")).distinct().collect()}
+    counts = None
+    for name, df in tables.items():
+        fields = [i for t, i in columns if t == name and (t, i) in wanted]
+        if fields:
+            part = column_null_counts(name, df, fields)
+            counts = part if counts is None else counts.unionByName(part)
+    if counts is None:
+        nothing = F.lit(None).cast("bigint")
+        return mandatory.select("file_pattern", "field_number", "content", nothing.alias("rows"), nothing.alias("null_rows"))
     joined = mandatory.join(
         F.broadcast(counts), (F.col("_t") == F.col("_table")) & (F.col("field_number") == F.col("_field")), "left"
     )
