@@ -56,6 +56,7 @@ CASES = {
     "request_vs_usage": (jobs.request_vs_usage, X.REQUEST_VS_USAGE_SQL),
     "top_requesters": (jobs.top_requesters, X.TOP_REQUESTERS_SQL),
     "top_consumers": (jobs.top_consumers, X.TOP_CONSUMERS_SQL),
+    "request_usage_correlation": (jobs.request_usage_correlation, X.REQUEST_USAGE_CORRELATION_SQL),
     "machine_usage_peaks": (jobs.machine_usage_peaks, X.MACHINE_USAGE_PEAKS_SQL),
     "peaks_with_evictions": (jobs.peaks_with_evictions, X.PEAKS_WITH_EVICTIONS_SQL),
     "peak_eviction_correlation": (jobs.peak_eviction_correlation, X.PEAK_EVICTION_CORRELATION_SQL),
@@ -69,6 +70,7 @@ CASES = {
     "machine_requested_load": (jobs.machine_requested_load, X.MACHINE_REQUESTED_LOAD_SQL),
     "overcommitment_flags": (jobs.overcommitment_flags, X.OVERCOMMITMENT_FLAGS_SQL),
     "overcommitment_frequency": (jobs.overcommitment_frequency, X.OVERCOMMITMENT_FREQUENCY_SQL),
+    "allocation_by_configuration": (jobs.allocation_by_configuration, X.ALLOCATION_BY_CONFIGURATION_SQL),
     "task_capacity_asof": (jobs.task_capacity_asof, X.TASK_CAPACITY_ASOF_SQL),
     "task_attempts": (jobs.task_attempts, A.TASK_ATTEMPTS_SQL),
     "attempt_runtime_by_outcome": (jobs.attempt_runtime_by_outcome, A.ATTEMPT_RUNTIME_BY_OUTCOME_SQL),

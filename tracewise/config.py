@@ -26,16 +26,17 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def session_settings(total_input_bytes: int, cores: int, *, partition_bytes: int = 128 * MB,
-                     expansion: float = 3.0) -> dict[str, str]:
+                     expansion: float = 3.0, max_partitions: int = 50_000) -> dict[str, str]:
     """SQL settings for a run reading ``total_input_bytes`` on ``cores`` task slots.
 
     Shuffle partitions are sized so one partition holds about
     ``partition_bytes`` of shuffled data (Parquet input expands roughly
-    ``expansion`` times once decoded), and never fewer than two per core;
+    ``expansion`` times once decoded), and never fewer than two per core nor
+    more than ``max_partitions``, which the Spark driver can still schedule;
     adaptive execution then coalesces small partitions and splits skewed
     ones at run time.
     """
-    partitions = max(2 * cores, math.ceil(total_input_bytes * expansion / partition_bytes))
+    partitions = max(2 * cores, min(max_partitions, math.ceil(total_input_bytes * expansion / partition_bytes)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

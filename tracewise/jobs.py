@@ -209,6 +209,10 @@ def top_consumers(spark: SparkSession, trace_dir: str) -> DataFrame:
     return resources.top_consumers(request_vs_usage(spark, trace_dir))
 
 
+def request_usage_correlation(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.request_usage_correlation(request_vs_usage(spark, trace_dir))
+
+
 def machine_usage_peaks(spark: SparkSession, trace_dir: str) -> DataFrame:
     return resources.machine_usage_peaks(_trace(spark, trace_dir).task_usage)
 
@@ -268,6 +272,12 @@ def overcommitment_frequency(spark: SparkSession, trace_dir: str) -> DataFrame:
     return resources.overcommitment_frequency(overcommitment_flags(spark, trace_dir))
 
 
+def allocation_by_configuration(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return resources.allocation_by_configuration(
+        _trace(spark, trace_dir).machine_events, overcommitment_flags(spark, trace_dir),
+        machine_utilization_5min(spark, trace_dir))
+
+
 def task_capacity_asof(spark: SparkSession, trace_dir: str) -> DataFrame:
     t = _trace(spark, trace_dir)
     return resources.task_capacity_asof(t.task_events, t.machine_events)

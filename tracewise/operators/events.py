@@ -96,9 +96,10 @@ def latest_per_key(
 ) -> DataFrame:
     """The last (or first) row of each key in ``order``, as ``keys + columns``.
 
-    Written as ``max_by(struct(columns), struct(order))`` so the work is a hash
-    aggregation with a map-side partial step: a key holding a large share of
-    the rows is reduced inside each input partition before any shuffle.
+    Written as ``max_by(struct(columns), struct(order))``: an aggregation with
+    a map-side partial step, so a key holding a large share of the rows is
+    reduced inside each input partition before any shuffle.  Spark sorts for
+    it, as the order is a struct.
     """
     pick = F.min_by if earliest else F.max_by
     payload = F.struct(*[F.col(c) for c in columns])
@@ -289,6 +290,23 @@ def _size_class(value: Column, digits: int) -> Column:
     return F.when(size == 0, F.lit(0.0)).otherwise(F.signum(value.cast("double")) * ((power + 400) * 10.0 ** (digits + 1) + leading))
 
 
+def average_ranks(df: DataFrame, by: Sequence[str], value: str, rank: str, *, digits: int = 3) -> DataFrame:
+    """The rank of each distinct value of a group, from 1; equal values share the mean of their ranks.
+
+    Returns ``by``, ``value`` and ``rank``.  As in :func:`exact_quantiles`,
+    values are counted first, and only values alike in their first ``digits``
+    digits are ordered together.  NULL groups and values give no row.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_class", _size_class(F.col(value), digits))
+    so_far = Window.partitionBy(*by).orderBy("_class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    classes = counts.groupBy(*by, "_class").agg(F.sum("_c").alias("_in")).select(
+        *by, "_class", (F.sum("_in").over(so_far) - F.col("_in")).alias("_before"))
+    inside = Window.partitionBy(*by, "_class").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.col("_before") + F.sum("_c").over(inside)
+    return counts.join(classes, [*by, "_class"]).select(*by, value, (last - (F.col("_c") - 1) / 2).alias(rank))
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],

@@ -21,11 +21,11 @@ from tracewise.operators.events import (
     entity_rate,
     latest_per_key,
     pearson,
-    running_balance,
     share_of_total,
     top_k,
     transitions,
 )
+from tracewise.operators.segments import running_sum_in_segments
 
 USER = ["user_id"]
 
@@ -67,13 +67,18 @@ def latest_user_event(events: DataFrame) -> DataFrame:
     return latest_per_key(events, USER, activity_order(), ["event_id", "ts", "event_type", "value"])
 
 
-def user_value_balance(events: DataFrame) -> DataFrame:
+def user_value_balance(events: DataFrame, *, segment_us: int = 3_600_000_000) -> DataFrame:
     """Each user's running total of ``value``, event by event, rebased to a minimum of 0.
 
     Summed as exact decimals, so the totals do not depend on the order in
-    which partial sums are combined.
+    which partial sums are combined.  The sum runs per (user, hour) with the
+    total so far carried in, so a very active user does not land in one task.
+    Events without a user count as one user's; those without a time come first.
     """
-    out = running_balance(events, USER, activity_order(), {"_b": F.col("value").cast(EXACT)}, rebase=True)
+    since_1970 = F.coalesce(_micros_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", "ts"), F.lit(-(2**62)))
+    keyed = events.withColumns({"_user": F.coalesce(F.col("user_id").cast("string"), F.lit("")), "_time": since_1970})
+    out = running_sum_in_segments(keyed, "_user", "_time", [F.col("_time"), *activity_order()],
+                                  {"_b": F.col("value").cast(EXACT)}, width_us=segment_us, rebase=True)
     return out.select("user_id", "event_id", "ts", F.col("_b").cast("double").alias("balance"))
 
 

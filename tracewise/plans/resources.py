@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tracewise.functions.numeric import EXACT, exact
 from tracewise.functions.ordering import machine_order, task_event_rank, task_order
 from tracewise.functions.time import time_bucket
-from tracewise.operators.events import exact_quantiles, pearson
+from tracewise.operators.events import average_ranks, exact_quantiles, latest_per_key, pearson
 from tracewise.operators.segments import HOUR_US, asof_by_periods, running_sum_in_segments, validity_periods
+from tracewise.plans.machines import MACHINE_ORDER_DESC_SQL
 from tracewise.schema import EVICT, FIVE_MINUTES_US, SCHEDULE, SECOND_US, UPDATE_RUNNING
 from tracewise.sources.paths import materialize
 
@@ -74,8 +75,8 @@ def _top_by(per_task: DataFrame, side: str, k: int) -> DataFrame:
 def top_requesters(per_task: DataFrame, k: int = 10) -> DataFrame:
     """For CPU, memory and disk: the ``k`` tasks with the largest requests.
 
-    Takes :func:`request_vs_usage`'s table; each resource is a bounded top-k
-    (``TakeOrderedAndProject``), ranked after the limit.
+    Takes :func:`request_vs_usage`'s table; every partition sends at most
+    ``k`` rows per resource.
     """
     return _top_by(per_task, "requested", k)
 
@@ -85,6 +86,30 @@ def top_consumers(per_task: DataFrame, k: int = 10) -> DataFrame:
     return _top_by(per_task, "used", k)
 
 
+def request_usage_correlation(per_task: DataFrame) -> DataFrame:
+    """Do tasks that request more also use more?  One row for each of CPU, memory and disk.
+
+    Takes :func:`request_vs_usage`'s table.  Over the tasks whose request and
+    use of the resource are both known: their number, the Pearson correlation
+    of request and use, and that of their ranks (equal values share the mean
+    of their ranks), which a few huge tasks cannot dominate.  NULL for fewer
+    than two tasks, or when all requests or all uses are equal.
+    """
+    both = per_task.select(F.explode(F.array(*[
+        F.struct(F.lit(r).alias("resource"), F.col(f"{r}_requested").alias("requested"), F.col(f"{r}_used").alias("used"))
+        for r in RESOURCES
+    ])).alias("_r")).select("_r.*").filter(F.col("requested").isNotNull() & F.col("used").isNotNull())
+    both = materialize(both, "request-use-pairs")
+    ranked = both.join(average_ranks(both, ["resource"], "requested", "_rx"), ["resource", "requested"]).join(
+        average_ranks(both, ["resource"], "used", "_ry"), ["resource", "used"])
+    found = ranked.groupBy("resource").agg(
+        F.count(F.lit(1)).alias("tasks"), pearson("requested", "used").alias("correlation"),
+        pearson("_rx", "_ry").alias("rank_correlation"))
+    resources = per_task.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, RESOURCES))).alias("resource"))
+    return resources.join(found, "resource", "left").select(
+        "resource", F.coalesce("tasks", F.lit(0)).alias("tasks"), "correlation", "rank_correlation")
+
+
 def machine_usage_peaks(task_usage: DataFrame, *, align: bool = False) -> DataFrame:
     """Per machine and usage period start: summed peak CPU, largest memory and disk.
 
@@ -417,6 +442,30 @@ def overcommitment_frequency(flags: DataFrame) -> DataFrame:
     )
 
 
+def allocation_by_configuration(machine_events: DataFrame, flags: DataFrame, utilization: DataFrame) -> DataFrame:
+    """How hardware differences affect allocation: overcommitment and CPU use per machine configuration.
+
+    Takes :func:`overcommitment_flags`'s and :func:`machine_utilization_5min`'s
+    tables.  A machine counts with all its rows for the platform, CPU and
+    memory of its last event.  Per configuration: machines, flagged task
+    events and the percentages of them over capacity, and measured CPU use as
+    a share of capacity; NULL where there are no rows.
+    """
+    config = latest_per_key(machine_events, ["machine_id"], machine_order(), ["platform_id", "cpus", "memory"])
+    kinds = ("cpu", "memory", "any")
+    over = flags.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("_events"), *[F.sum(f"over_{k}").alias(f"_{k}") for k in kinds])
+    used = utilization.filter(F.col("capacity") > 0).groupBy("machine_id").agg(
+        F.sum("cpu_used").alias("_used"), F.sum("capacity").alias("_capacity"))
+    return config.join(over, "machine_id", "left").join(used, "machine_id", "left").groupBy(
+        "platform_id", "cpus", "memory"
+    ).agg(
+        F.count(F.lit(1)).alias("machines"), F.coalesce(F.sum("_events"), F.lit(0)).alias("events"),
+        *[(F.sum(f"_{k}") / F.sum("_events") * 100).alias(f"over_{k}_pct") for k in kinds],
+        (F.sum("_used") / F.sum("_capacity")).alias("cpu_utilization"),
+    )
+
+
 def task_capacity_asof(task_events: DataFrame, machine_events: DataFrame, *, width_us: int = HOUR_US) -> DataFrame:
     """Each task event with a machine, beside its machine's latest event at or before it.
 
@@ -458,6 +507,18 @@ FROM p QUALIFY rank <= 10"""
 TOP_REQUESTERS_SQL = _top_sql("requested")
 TOP_CONSUMERS_SQL = _top_sql("used")
 
+REQUEST_USAGE_CORRELATION_SQL = f"""WITH p AS ({REQUEST_VS_USAGE_SQL}),
+l AS (SELECT 'cpu' AS resource, cpu_requested AS x, cpu_used AS y FROM p
+      UNION ALL SELECT 'memory', memory_requested, memory_used FROM p
+      UNION ALL SELECT 'disk', disk_requested, disk_used FROM p),
+r AS (SELECT *, rank() OVER (PARTITION BY resource ORDER BY x) + (count(*) OVER (PARTITION BY resource, x) - 1) / 2 AS rx,
+             rank() OVER (PARTITION BY resource ORDER BY y) + (count(*) OVER (PARTITION BY resource, y) - 1) / 2 AS ry
+      FROM l WHERE x IS NOT NULL AND y IS NOT NULL)
+SELECT n.resource, count(x) AS tasks, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rx, ry) END AS rank_correlation
+FROM (SELECT unnest(['cpu', 'memory', 'disk']) AS resource) n LEFT JOIN r ON r.resource = n.resource
+GROUP BY n.resource"""
+
 MACHINE_USAGE_PEAKS_SQL = """SELECT machine_id, start_us, sum(max_cpu_rate) AS cpu, max(max_memory) AS memory,
        max(disk_usage) AS disk FROM task_usage GROUP BY 1, 2"""
 
@@ -595,6 +656,19 @@ FROM flagged"""
 OVERCOMMITMENT_FREQUENCY_SQL = f"""SELECT 100.0 * avg(over_cpu) AS cpu_pct, 100.0 * avg(over_memory) AS memory_pct,
        100.0 * avg(over_any) AS any_pct FROM ({OVERCOMMITMENT_FLAGS_SQL})"""
 
+ALLOCATION_BY_CONFIGURATION_SQL = f"""WITH c AS (
+  SELECT machine_id, platform_id, cpus, memory FROM machine_events
+  QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY {MACHINE_ORDER_DESC_SQL}) = 1),
+o AS (SELECT machine_id, count(*) AS n, sum(over_cpu) AS oc, sum(over_memory) AS om, sum(over_any) AS oa
+      FROM ({OVERCOMMITMENT_FLAGS_SQL}) GROUP BY 1),
+u AS (SELECT machine_id, sum(cpu_used) AS used, sum(capacity) AS capacity
+      FROM ({MACHINE_UTILIZATION_5MIN_SQL}) WHERE capacity > 0 GROUP BY 1)
+SELECT c.platform_id, c.cpus, c.memory, count(*) AS machines, CAST(coalesce(sum(n), 0) AS BIGINT) AS events,
+       100.0 * sum(oc) / sum(n) AS over_cpu_pct, 100.0 * sum(om) / sum(n) AS over_memory_pct,
+       100.0 * sum(oa) / sum(n) AS over_any_pct, sum(used) / sum(u.capacity) AS cpu_utilization
+FROM c LEFT JOIN o ON o.machine_id = c.machine_id LEFT JOIN u ON u.machine_id = c.machine_id
+GROUP BY c.platform_id, c.cpus, c.memory"""
+
 TASK_CAPACITY_ASOF_SQL = f"""WITH {LAST_MACHINE_EVENT_PER_TIME_SQL}
 SELECT t.job_id, t.task_index, t.machine_id, t.time_us, t.event_type, m.time_us AS machine_time_us,
        m.event_type AS machine_event_type, m.cpus, m.memory
