@@ -66,7 +66,10 @@ def test_pieces_join_to_the_encoding_of_the_whole():
 def test_documents_are_encoded_whole(documents):
     texts = [(1, None), (2, ""), (3, "Hello, world"), (4, "unsplit" * 400), (5, "many words " * 300), (5, "many words " * 300)]
     encoder = bpe.Encoder(bpe.vocabulary())
-    rows = bpe.encode_documents(documents(texts), piece=500).collect()
+    encoded = bpe.encode_documents(documents(texts), piece=500)
+    again = bpe.decode_ids(F.col("ids"), bpe.vocabulary(), encoded.sparkSession)
+    rows = encoded.withColumn("again", again).collect()
+    assert all(r.decoded == r.again == encoder.tokenizer.decode(r.ids, skip_special_tokens=False) for r in rows)
     assert sorted((r.doc_id, r.ids) for r in rows) == [
         (i, encoder.tokenizer.encode(t or "", add_special_tokens=False).ids) for i, t in texts]
     assert bpe.encode_documents(documents([(1, "a")]).limit(0)).collect() == []

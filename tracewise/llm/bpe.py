@@ -25,6 +25,7 @@ from pyspark.sql.functions import arrow_udf
 
 PIECE = 1 << 16
 REMEMBERED = 150_000  # words whose tokens a worker keeps
+AT_ONCE = 256  # texts that a worker holds as Python objects
 
 # Texts in which lower case, white space and letters are plain matters: ASCII and Latin letters that
 # keep their length in lower case.  All others take the library's own way through the whole text.
@@ -163,13 +164,16 @@ def encode_text(text: Column, content: str, spark: SparkSession) -> Column:
     """Each text's token ids, and the text that they stand for: a struct of ``ids`` and ``decoded``."""
     shared = spark.sparkContext.broadcast(content)
 
-    @arrow_udf("struct<ids:array<int>,decoded:string>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
+    def some(encoder: Encoder, texts: pa.Array) -> pa.Array:
         ids = [encoder.encode(t.as_py() or "") for t in texts]
         decoded = pa.array([encoder.decode(np.frombuffer(p, np.int32).tolist()) for p in ids], pa.string())
         return pa.StructArray.from_arrays([_packed(ids), decoded], ["ids", "decoded"])
 
+    @arrow_udf("struct<ids:array<int>,decoded:string>")
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(shared.value)
+        return pa.concat_arrays([some(encoder, texts[i:i + AT_ONCE]) for i in range(0, max(len(texts), 1), AT_ONCE)])
+
     return encode(text)
 
 
@@ -186,7 +190,10 @@ def decode_ids(ids: Column, content: str, spark: SparkSession) -> Column:
 
 
 def _encode_long(texts: DataFrame, content: str, piece: int) -> DataFrame:
-    """``_key`` and ``ids`` of texts (``_key``, ``text``), each one's pieces encoded by several tasks."""
+    """``_key``, ``ids`` and ``decoded`` of texts (``_key``, ``text``), each one's pieces encoded by several tasks.
+
+    Decoding where the pieces are joined spares each task a second Python worker with its own vocabulary.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(content)
     tokens = "ids array<int>, start array<long>, stop array<long>"
     count = F.ceil(F.length("text") / F.lit(piece)).cast("int")
@@ -207,11 +214,12 @@ def _encode_long(texts: DataFrame, content: str, piece: int) -> DataFrame:
         rows = rows.sort_values("no")
         parts = [_Tokens(np.asarray(r.ids, np.int32), np.asarray(r.start, np.int64) + r.no * piece,
                          np.asarray(r.stop, np.int64) + r.no * piece) for r in rows.itertuples()]
-        ids = join_pieces(_encoder(shared.value), "".join(rows["text"]), parts, piece)
-        return pd.DataFrame({"_key": [rows["_key"].iloc[0]], "ids": [ids]})
+        encoder = _encoder(shared.value)
+        ids = join_pieces(encoder, "".join(rows["text"]), parts, piece)
+        return pd.DataFrame({"_key": [rows["_key"].iloc[0]], "ids": [ids], "decoded": [encoder.decode(ids.tolist())]})
 
     encoded = pieces.mapInPandas(encode, f"_key string, no int, text string, {tokens}")
-    return encoded.groupBy("_key").applyInPandas(whole, "_key string, ids array<int>")
+    return encoded.groupBy("_key").applyInPandas(whole, "_key string, ids array<int>, decoded string")
 
 
 def encode_documents(documents: DataFrame, content: str | None = None, *, piece: int = PIECE) -> DataFrame:
@@ -226,9 +234,8 @@ def encode_documents(documents: DataFrame, content: str | None = None, *, piece:
     short = docs.filter(F.length("text") <= piece).select("doc_id", encode_text(F.col("text"), content, spark).alias("_e"))
     long = docs.filter(F.length("text") > piece).withColumn("_key", F.sha2("text", 256))
     encoded = _encode_long(long.select("_key", "text").dropDuplicates(["_key"]), content, piece)
-    ids = long.select("doc_id", "_key").join(encoded, "_key").select("doc_id", "ids")
     return short.select("doc_id", "_e.ids", "_e.decoded").unionByName(
-        ids.withColumn("decoded", decode_ids(F.col("ids"), content, spark))
+        long.select("doc_id", "_key").join(encoded, "_key").select("doc_id", "ids", "decoded")
     )
 
 
