@@ -45,6 +45,8 @@ def test_runs_on_empty_trace(spark, empty_trace, name):
         assert sorted(tuple(r) for r in rows) == [("jobs", 0, 0, 0.0), ("tasks", 0, 0, 0.0)]
     elif name == "event_counts_rollup":
         assert [tuple(r) for r in rows] == [("all", None, None, 0, 0)]
+    elif name == "request_usage_correlation":
+        assert sorted(tuple(r) for r in rows) == [(r, 0, None, None) for r in ("cpu", "disk", "memory")]
     elif name == "trace_analysis_run":
         assert len(rows) > 10
     else:
