@@ -9,6 +9,7 @@ most.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,20 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token ids, and the texts that these stand for."""
-    return bpe.encode_documents(docs)
+    """The documents' token ids, and the texts that these stand for, by ``position`` in the mixture.
+
+    ``docs`` is a written table: its order is that of its files and of the
+    rows in each.  The tokens are written in that order too, in as many files.
+    """
+    files = docs.groupBy(F.col("_metadata.file_name").alias("file")).count().collect()
+    files.sort(key=lambda r: (len(r[0]), r[0]))  # numbers in names grow longer
+    ends = [0, *accumulate(r[1] for r in files)]
+    starts = spark.createDataFrame([(r[0], start) for r, start in zip(files, ends)], "_file string, _start long")
+    placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_row")).join(
+        F.broadcast(starts), F.col("_name") == F.col("_file")).select("doc_id", "text", (F.col("_start") + F.col("_row")).alias("position"))
+    parts = max(len(files), 1)
+    part = F.floor(F.col("position") * parts / F.lit(max(ends[-1], 1))).cast("int")
+    return bpe.encode_documents(placed, keep=("doc_id", "position")).repartitionById(parts, part).sortWithinPartitions("position")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

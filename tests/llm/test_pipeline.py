@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as P
 
 
@@ -31,3 +33,14 @@ def test_stages_filter_deduplicate_redact_and_encode(spark, tmp_path):
     assert masked.text.endswith(" mail <EMAIL>") and masked.n_chars == len(masked.text)
     assert ids("tokens") == ids("mixture") == ids("near duplicates")
     assert by_stage["tokens"].filter("size(ids) = 0").count() == 0
+
+
+def test_tokens_keep_the_order_of_the_mixture(spark, tmp_path):
+    texts = [f"{i} " + "word " * (20_000 if i % 50 == 7 else 2000 * (i > 250)) for i in range(300)]  # later files are larger
+    docs = spark.createDataFrame([(i * 7 % 300, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    mixture = P.materialize(docs.coalesce(1).repartitionById(6, F.expr("int(substring_index(text, ' ', 1) / 50)")), "mixture")
+    tokens = P.materialize(P.encode(spark, mixture, str(tmp_path)), "tokens")
+    rows = tokens.select("doc_id", "position", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")).collect()
+    assert [r.doc_id for r in sorted(rows, key=lambda r: r.position)] == [i * 7 % 300 for i in range(300)]
+    assert [r.position for r in sorted(rows, key=lambda r: (r.file, r.row))] == list(range(300))
+    assert P.encode(spark, P.materialize(docs.limit(0), "mixture"), str(tmp_path)).collect() == []

@@ -222,20 +222,21 @@ def _encode_long(texts: DataFrame, content: str, piece: int) -> DataFrame:
     return encoded.groupBy("_key").applyInPandas(whole, "_key string, ids array<int>, decoded string")
 
 
-def encode_documents(documents: DataFrame, content: str | None = None, *, piece: int = PIECE) -> DataFrame:
+def encode_documents(documents: DataFrame, content: str | None = None, *, piece: int = PIECE,
+                     keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``doc_id``, ``ids`` (array of int) and ``decoded`` (string) of every document.
 
     One row per row of ``documents``; null and empty texts have no ids.  Equal
-    long texts are encoded once.  Only ``doc_id`` and ``text`` are read.
+    long texts are encoded once.  Only ``text`` and the columns to ``keep`` are read.
     """
     spark = documents.sparkSession
     content = content or vocabulary()
-    docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    short = docs.filter(F.length("text") <= piece).select("doc_id", encode_text(F.col("text"), content, spark).alias("_e"))
+    docs = documents.select(*keep, F.coalesce("text", F.lit("")).alias("text"))
+    short = docs.filter(F.length("text") <= piece).select(*keep, encode_text(F.col("text"), content, spark).alias("_e"))
     long = docs.filter(F.length("text") > piece).withColumn("_key", F.sha2("text", 256))
     encoded = _encode_long(long.select("_key", "text").dropDuplicates(["_key"]), content, piece)
-    return short.select("doc_id", "_e.ids", "_e.decoded").unionByName(
-        long.select("doc_id", "_key").join(encoded, "_key").select("doc_id", "ids", "decoded")
+    return short.select(*keep, "_e.ids", "_e.decoded").unionByName(
+        long.select(*keep, "_key").join(encoded, "_key").select(*keep, "ids", "decoded")
     )
 
 
