@@ -90,6 +90,21 @@ def test_cuts_have_the_smallest_largest_shard(spark, n, shards, hot):
     assert len(cuts) < shards and max(sizes.values()) == _smallest_capacity([s for _, s in rows], shards)
 
 
+@pytest.mark.parametrize("copies", [[0.34], [0.1], [0.055], [0.2, 0.15, 0.04, 0.03]])
+def test_shards_beside_frequent_texts_are_near_equal(documents, copies):
+    texts = [f"{i} " + "x" * 90 for i in range(4000)]
+    for k, share in enumerate(copies):
+        texts += [f"copied {k} " + "y" * 86] * int(share / (1 - sum(copies)) * 4000)
+    sizes, of_text = Counter(), {}
+    for r in sharding.shard_by_bytes(documents(enumerate(texts))).collect():
+        sizes[r.shard] += r.size
+        of_text.setdefault(r.text_crc32, set()).add(r.shard)
+    full = sum(s > 1 / 16 for s in copies)
+    rest = sorted(sizes.values())[:16 - full]
+    assert sorted(sizes) == list(range(16)) and max(rest) < 1.05 * min(rest)
+    assert all(len(s) == 1 for s in of_text.values())
+
+
 def test_equal_texts_share_a_shard_and_slots_have_no_gaps(documents):
     texts = [(i, f"text {i % 70} " * (i % 7)) for i in range(400)] + [(400, None), (None, "x"), (3, "x"), (3, "x")]
     rows = sharding.shard_by_bytes(documents(texts), 8).collect()
