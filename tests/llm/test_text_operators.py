@@ -27,12 +27,19 @@ def test_mail_addresses_match_the_plain_pattern():
     ("pay 4111 1111 1111 1111 now", ["card"]), ("pay 4111 1111 1111 1112 now", []), ("at 10.0.0.255", ["ip"]),
     ("at 10.0.0.256", []), ("+44 (20) 7946-0958", ["phone"]), ("IBAN GB82 WEST 1234 5698 7654 32", ["iban"]),
     ("GB83 WEST 1234 5698 7654 32", []), ("social security 078-05-1120", ["ssn"]), ("part 078-05-1120", []),
+    ("AT61 1904 3002 3457 3201 BIC GIBAATWW", ["iban"]), ("BE68539007547034 GKCCBEBB", ["iban"]),
+    ("AT61 1904 3002 3457 3201 BE68 5390 0754 7034", ["iban", "iban"]), ("AB12 3456 7890 AT61 1904 3002 3457 3201", ["iban"]),
+    ("AT61 1904 3002 3457 3201BIC", []), ("XX36 1904 3002 3457 3201 2024", ["iban"]),
     (None, []), ("", []), ("1" * 100_000 + ".", []), ("a" * 100_000, []),
 ])
 def test_checksums_and_context_decide(text, kinds):
     assert [s.kind for s in pii.find(text)] == kinds
 
 
+def test_only_the_account_number_is_redacted():
+    assert pii.redact("IBAN AT61 1904 3002 3457 3201 BIC GIBAATWW") == "IBAN <IBAN> BIC GIBAATWW"  # a made-up account
+
+
 def test_redacting_leaves_nothing_to_find(documents):
     docs = documents([(1, "Ask jo@example.org or +44 20 7946 0958."), (2, None), (3, "nothing here")])
     out = {r[0]: r[1] for r in docs.select("doc_id", pii.redacted(F.col("text"))).collect()}

@@ -27,9 +27,16 @@ _PATTERNS = {
     "ip": re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-    "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "ssn": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
+# Looked for at every place, since capitals and digits before or after an account number fit the pattern too.
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b))")
+_IBAN_LENGTHS = {country: int(length) for length, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK", "21": "CH HR LI LV",
+    "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL", "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST",
+    "26": "IS TR", "27": "BI DJ FR GR IT MC MR SM", "28": "AL AZ BY CY DO GT HN HU LB NI PL SV", "29": "BR EG PS QA UA",
+    "30": "JO KW MU YE", "31": "MT SC", "32": "LC", "33": "RU",
+}.items() for country in countries.split()}
 # What a confirmed match scores by itself, and words (start of a word, lower case) that speak for a kind.
 _SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.3}
 _CONTEXT = {
@@ -67,8 +74,6 @@ def mod97(iban: str) -> bool:
 def _confirmed(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(p) <= 3 and int(p) <= 255 for p in (part.lstrip("0") or "0" for part in found.split(".")))
-    if kind == "iban":
-        return mod97(found.replace(" ", ""))
     if kind == "ssn":
         return found[:3] not in ("000", "666") and found[0] != "9" and found[4:6] != "00" and found[7:] != "0000"
     digits = re.sub("[^0-9]", "", found)
@@ -87,6 +92,23 @@ def _mails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _ibans(text: str) -> list[tuple[int, int]]:
+    """Account numbers end where their country's do; for an unknown country, at the last word end that passes the check."""
+    found, free = [], 0
+    for match in _IBAN.finditer(text):
+        if match.start() < free:
+            continue
+        length = _IBAN_LENGTHS.get(match[1][:2])
+        ends = [m.end() for m in re.finditer(r"[A-Z0-9]+", match[1])]
+        for end in reversed(ends):
+            number = match[1][:end].replace(" ", "")
+            if (len(number) == length if length else len(number) > 12) and mod97(number):
+                free = match.start() + end
+                found.append((match.start(), free))
+                break
+    return found
+
+
 def _score(text: str, kind: str, start: int, end: int) -> float:
     near = f"{text[max(start - _NEAR, 0):start]} {text[end:end + _NEAR]}".lower()
     known = any(word.startswith(_CONTEXT[kind]) for word in _WORD.findall(near))
@@ -103,8 +125,11 @@ def find(text: str | None) -> list[Span]:
     if not text:
         return []
     found = [("email", a, b) for a, b in _mails(text)]
-    for kind, pattern in _PATTERNS.items():
-        found += [(kind, *m.span()) for m in pattern.finditer(text) if _confirmed(kind, m[0])]
+    for kind in KINDS[1:]:
+        if kind == "iban":
+            found += [(kind, a, b) for a, b in _ibans(text)]
+        else:
+            found += [(kind, *m.span()) for m in _PATTERNS[kind].finditer(text) if _confirmed(kind, m[0])]
     spans = [Span(kind, a, b, _score(text, kind, a, b)) for kind, a, b in found]
     return [s for s in spans if s.kind in BASE_KINDS or s.score >= REPORTED_FROM]
 
