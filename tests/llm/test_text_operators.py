@@ -56,7 +56,7 @@ def test_summary_counts_and_digests_finds_by_kind(documents):
         (i, 0, 0, 0, 0, nothing, "") for i in (2, 2, 3)]
 
 
-PIECES = ["tion", "é", "É", "İ", "'s", "'re", "!!", " ", "\n", "<|endoftext|>", "<|", "漢字", "1", "²", "x" * 9, " the "]
+PIECES = ["tion", "é", "É", "İ", "'s", "'re", "!!", " ", "\n", "<|endoftext|>", "<|", "漢字", "1", "²", "x" * 9, " the ", "Əliyev", "Ɓ", "Ⱥ"]
 
 
 def test_pieces_join_to_the_encoding_of_the_whole():
@@ -70,6 +70,12 @@ def test_pieces_join_to_the_encoding_of_the_whole():
         assert encoder.decode(whole) == encoder.tokenizer.decode(whole, skip_special_tokens=False)
 
 
+def test_every_latin_letter_is_encoded_as_the_library_does():
+    encoder = bpe.Encoder(bpe.vocabulary())
+    for text in (f"a{chr(c)}b {chr(c)}" for c in range(0x20, 0x250)):
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_documents_are_encoded_whole(documents):
     texts = [(1, None), (2, ""), (3, "Hello, world"), (4, "unsplit" * 400), (5, "many words " * 300), (5, "many words " * 300)]
     encoder = bpe.Encoder(bpe.vocabulary())

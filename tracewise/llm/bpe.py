@@ -28,8 +28,9 @@ REMEMBERED = 150_000  # words whose tokens a worker keeps
 AT_ONCE = 256  # texts that a worker holds as Python objects
 
 # Texts in which lower case, white space and letters are plain matters: ASCII and Latin letters that
-# keep their length in lower case.  All others take the library's own way through the whole text.
-_OTHER = re.compile("[^\t\n\r -~¡-įı-ɏ]|<\\|")
+# stay such letters in lower case.  All others take the library's own way through the whole text.
+_LATIN = "".join(c for c in map(chr, range(0xA1, 0x250)) if max(c.lower()) <= "ɏ")
+_OTHER = re.compile(f"[^\t\n\r -~{_LATIN}]|<\\|")
 _LETTER, _NUMBER = "a-zªµºß-öø-ɏ", "0-9²³¹¼-¾"
 _WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LETTER}]+|[{_NUMBER}]|[^\s{_LETTER}{_NUMBER}]+")
 # The steps before BPE for which _WORD and lower() stand.
