@@ -127,6 +127,21 @@ def test_no_source_is_a_block_off_its_share(weights):
         assert all(abs(seen[s] - slots[s] * now / len(order)) < 1 for s in slots)
 
 
+@pytest.mark.parametrize("weights", [[1, 1, 1], [5, 3, 2], [1 / (i + 1) for i in range(30)], [1, 0.0003], [0.7, 0.2, 1e-5]])
+def test_deviations_do_not_add_up_over_cycles(weights):
+    plan, total = mixing.Plan(weights, 200), sum(weights)
+    for first in (0, 7_000, 123_456_600):
+        seen = Counter(plan.before(first // plan.cycle))
+        for number in range(first // plan.cycle, first // plan.cycle + 60):
+            order = {slot: s for s, slots in plan.turns(number).items() for slot in slots}
+            assert sorted(order) == list(range(plan.cycle))
+            for slot, source in sorted(order.items()):
+                now = number * plan.cycle + slot
+                assert plan.slot(source, seen[source]) == now
+                seen[source] += 1
+                assert all(abs(seen[s] - w / total * (now + 1)) < 2 for s, w in enumerate(weights))
+
+
 def test_mixture_keeps_all_documents_and_their_columns(documents):
     docs = documents([(i, "t", "a" if i % 3 else "b") for i in range(900)] + [(900, "t", None), (None, None, "c"), (5, "t", "b")])
     mixed = mixing.mix_sources(docs, {"a": 1, "b": 1}, block=4, cycle=100)

@@ -2,43 +2,66 @@
 
 Each source's documents form blocks.  With weight w, block i of a source may
 not start before slot i/w and must be placed by slot (i+1)/w; the earliest
-deadline among the blocks that may start goes next.  At any point a source is
-then less than one block away from its exact share (proportionate fairness).
-
-The order repeats, so only one cycle is worked out, as long as the weights
-need; every document's slot follows from its number within its source.
+deadline among the blocks that may start goes next (proportionate fairness).
+
+This is worked out cycle by cycle.  The slots that a source has had when a cycle
+ends follow from its exact weight, so deviations do not add up: a source stays
+less than two blocks away from its exact share, however long the mixture is.
+(Each source that is too rare for two slots a cycle can shift the others by
+their share of half a block more.)  A document's slot follows from its number
+within its source, so tasks work out only the cycles that their documents are in.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from tracewise.llm.ranks import number_rows
 
-CYCLE = 1000  # slots; weights are rounded to whole slots of a cycle
+CYCLE = 1000  # slots
 BLOCK = 16  # documents
+LEAST = 1e-9  # of all weights together: a source's least weight, so that positions stay whole numbers of 64 bits
 
 
-def slots_of_cycle(weights: dict, cycle: int = CYCLE) -> dict:
-    """Share the slots of one cycle out by weight: at least one each, largest remainders first."""
+def shares(weights: dict) -> dict:
+    """The weights as shares of their total."""
     total = math.fsum(weights.values())
-    cycle = max(cycle, 4 * len(weights))
-    exact = {s: w / total * cycle for s, w in weights.items()}
-    slots = {s: max(1, math.floor(x)) for s, x in exact.items()}
-    by_need = sorted(weights, key=lambda s: (slots[s] - exact[s], str(s)))
-    while (left := cycle - sum(slots.values())) != 0:
-        for source in by_need if left > 0 else [s for s in reversed(by_need) if slots[s] > 1]:
-            slots[source] += 1 if left > 0 else -1
-            left += -1 if left > 0 else 1
-            if left == 0:
-                break
+    return {s: max(w / total, LEAST) for s, w in weights.items()}
+
+
+def slots_before(share: dict, cycle: int, number: int) -> dict:
+    """How many slots each source has in the first ``number`` cycles.
+
+    This follows from the exact shares, so what one cycle rounds off comes up in
+    a later one.  Sources with less than two slots a cycle are rounded by
+    themselves; the others share the rest, largest remainders first.  So no
+    source's slots ever decrease, and all add up to whole cycles.
+    """
+    slots = {s: math.floor(x * cycle * number + 0.5) for s, x in share.items() if x * cycle < 2}
+    left = cycle * number - sum(slots.values())
+    total = math.fsum(x for s, x in share.items() if s not in slots)
+    exact = {s: x / total * left for s, x in share.items() if s not in slots}
+    slots |= {s: math.floor(x) for s, x in exact.items()}
+    by_need = sorted(exact, key=lambda s: (slots[s] - exact[s], str(s)))
+    for source in by_need[:cycle * number - sum(slots.values())]:
+        slots[source] += 1
     return slots
 
 
+def slots_of_cycle(weights: dict, cycle: int = CYCLE, number: int = 0) -> dict:
+    """The slots of the sources that have any in one cycle."""
+    cycle, share = max(cycle, 4 * len(weights)), shares(weights)
+    before, after = slots_before(share, cycle, number), slots_before(share, cycle, number + 1)
+    return {s: after[s] - before[s] for s in weights if after[s] > before[s]}
+
+
 def schedule(slots: dict) -> list:
     """The source of every slot of one cycle, by earliest deadline among released blocks."""
     cycle = sum(slots.values())
@@ -58,6 +81,49 @@ def schedule(slots: dict) -> list:
     return out
 
 
+class Plan:
+    """The slots of every source's blocks; sources go by their place in the list of weights."""
+
+    def __init__(self, weights: list[float], cycle: int):
+        self.weights = dict(enumerate(weights))
+        self.cycle, self.share = max(cycle, 4 * len(weights)), shares(self.weights)
+        self.before = lru_cache(maxsize=4096)(lambda number: slots_before(self.share, self.cycle, number))
+        self.turns = lru_cache(maxsize=256)(self._turns)
+
+    def _turns(self, number: int) -> dict[int, list[int]]:
+        turns: dict[int, list[int]] = {}
+        for slot, source in enumerate(schedule(slots_of_cycle(self.weights, self.cycle, number))):
+            turns.setdefault(source, []).append(slot)
+        return turns
+
+    def slot(self, source: int, block: int) -> int:
+        number = int(block / (self.share[source] * self.cycle))
+        while self.before(number)[source] > block:
+            number -= 1
+        while self.before(number + 1)[source] <= block:
+            number += 1
+        return number * self.cycle + self.turns(number)[source][block - self.before(number)[source]]
+
+
+@lru_cache(maxsize=2)
+def _plan(weights: tuple[float, ...], cycle: int) -> Plan:
+    """One plan per mixture and worker, with the cycles it remembers."""
+    return Plan(list(weights), cycle)
+
+
+def slot_of(source: Column, block: Column, weights: list[float], cycle: int) -> Column:
+    """The slot of a source's block, as a column."""
+    weights = tuple(weights)
+
+    @arrow_udf("long")
+    def slots(sources: pa.Array, blocks: pa.Array) -> pa.Array:
+        plan, pairs = _plan(weights, cycle), list(zip(sources.to_pylist(), blocks.to_pylist()))
+        known = {pair: plan.slot(*pair) for pair in sorted(set(pairs), key=lambda p: p[1] / plan.share[p[0]])}
+        return pa.array([known[pair] for pair in pairs], pa.int64())
+
+    return slots(source, block)
+
+
 def tempered_weights(counts: dict, exponent: float = 0.7) -> dict:
     """Target weights between the natural shares (exponent 1) and equal ones (0): small sources come up more often."""
     return {source: n**exponent for source, n in counts.items()}
@@ -74,29 +140,19 @@ def mix_sources(documents: DataFrame, weights: dict | None = None, *, block: int
     dropped or repeated: once a source has run out, its later slots stay
     empty and the others go on in their proportions.  Which documents of a
     source come first depends on their ids only.  Only one row per source
-    and one cycle of slots pass through the Spark driver.
+    passes through the Spark driver.
     """
     spark = documents.sparkSession
     counts = {r[0]: r[1] for r in documents.groupBy("source").count().collect()}
     given = dict(weights or tempered_weights(counts))
     given = {s: given.get(s, min(given.values())) for s in counts}
-    rows, taken = [], dict.fromkeys(given, 0)
-    slots = slots_of_cycle(given, cycle) if given else {}
-    for slot, source in enumerate(schedule(slots) if slots else []):
-        rows.append((source, taken[source], slot, slots[source]))
-        taken[source] += 1
-    plan = spark.createDataFrame(rows, "_source string, _turn long, _slot long, _turns long")
-    length = len(rows)
-    per_source = F.broadcast(plan.select("_source", "_turns").distinct().withColumnRenamed("_source", "_of"))
+    order = sorted(given, key=str)
+    sources = spark.createDataFrame([(s, i) for i, s in enumerate(order)], "_of string, _index long")
     packed = documents.select("source", "doc_id", F.struct(*documents.columns).alias("_row"))  # so no name can clash
     numbered = number_rows(packed, ["source"], F.xxhash64("doc_id"), "_number")
-    turns = numbered.join(per_source, F.col("source").eqNullSafe(F.col("_of"))).withColumn(
-        "_block", F.floor(F.col("_number") / block))
-    placed = turns.join(
-        F.broadcast(plan.drop("_turns")),
-        F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") % F.col("_turns") == F.col("_turn")),
-    )
-    slot = F.floor(F.col("_block") / F.col("_turns")) * length + F.col("_slot")
+    placed = numbered.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_of"))).withColumn(
+        "_slot", slot_of(F.col("_index"), F.floor(F.col("_number") / block), [given[s] for s in order], cycle))
+    slot = F.col("_slot")
     return placed.select(
         *[F.col("_row")[c].alias(c) for c in documents.columns if c not in ("slot", "position")],
         slot.alias("slot"), (slot * block + F.col("_number") % block).alias("position")
