@@ -119,5 +119,18 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch):
 def test_sketches_estimate_containment(documents):
     words = [f"w{i}" for i in range(4000)]
     docs = documents([(1, " ".join(words)), (2, " ".join(words[:1000])), (3, " ".join(reversed(words))), (4, None), (5, "")])
-    s = {r[0]: r[1] for r in docs.select("doc_id", sketch.sketch(F.col("text"))).collect()}
+    s = {r[0]: r[1] for r in docs.select("doc_id", sketch.sketch(F.col("text"), 1 / 8)).collect()}
     assert set(s[2]) - set(s[1]) == set() and 350 < len(s[1]) < 650 and not set(s[1]) & set(s[3]) and s[4] == s[5]
+
+
+@pytest.mark.parametrize("length, error", [(8, 0.02), (20, 0.1), (100, 0.05)])
+def test_likeness_is_right_for_short_texts_too(documents, length, error):
+    words = [f"w{i}" for i in range(4000)]
+    inside = [(i, " ".join(words[i * 13:i * 13 + length])) for i in range(1, 290)]
+    half = [(1000 + i, " ".join(words[i * 13:i * 13 + length // 2] + [f"new{i}_{k}" for k in range(length // 2)])) for i in range(1, 290)]
+    docs = documents(inside + half).select("doc_id", sketch.sketch(F.col("text")).alias("a"))
+    whole = documents([(0, " ".join(words))]).select(sketch.sketch(F.col("text")).alias("b"))
+    found = {r[0]: r[1] for r in docs.crossJoin(whole).select("doc_id", sketch.likeness(F.col("a"), F.col("b"))).collect()}
+    shared = max(length // 2 - 4, 0) / (length - 4)
+    assert np.mean([1 - found[i] for i, _ in inside]) < 0.02
+    assert np.mean([abs(shared - found[i]) for i, _ in half]) < error

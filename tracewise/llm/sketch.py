@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-KEPT = 1 / 8  # share of the hash range
+KEPT = 3 / 4  # share of the hash range; of 250 texts with four shingles one has none below it
 
 
 def sketch(text: Column, kept: float = KEPT) -> Column:
