@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.llm import bpe, mixing, neighbours, pii, quality, repeats, sharding, simhash, toxicity
+from tracewise.llm import bpe, centroids, mixing, neighbours, pii, quality, repeats, sharding, simhash, toxicity
 from tracewise.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster of eight, its squared distance to the centroid, and the clusters' summed distances."""
+    return centroids.cluster_digests(*centroids.cluster_vectors(read_table(spark, folder, "embeddings")))
