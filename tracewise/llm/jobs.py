@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.llm import bpe, centroids, mixing, neighbours, pii, quality, repeats, sharding, simhash, toxicity
+from tracewise.llm import bpe, centroids, mixing, neighbours, overlap, pii, quality, repeats, sharding, simhash, toxicity
 from tracewise.sources.tables import read_table
 
 
@@ -61,3 +61,8 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's cluster of eight, its squared distance to the centroid, and the clusters' summed distances."""
     return centroids.cluster_digests(*centroids.cluster_vectors(read_table(spark, folder, "embeddings")))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and of how many items."""
+    return overlap.overlap_digests(overlap.find_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")))
