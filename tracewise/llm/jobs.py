@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.llm import bpe, centroids, mixing, neighbours, overlap, pii, quality, repeats, sharding, simhash, toxicity
+from tracewise.llm import bpe, centroids, mixing, neighbours, overlap, pii, quality, repeats, search, sharding, simhash, toxicity
 from tracewise.sources.tables import read_table
 
 
@@ -66,3 +66,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and of how many items."""
     return overlap.overlap_digests(overlap.find_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that have most in common with each benchmark item."""
+    return search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
