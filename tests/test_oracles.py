@@ -7,7 +7,9 @@ import pytest
 from tests.support import assert_same_rows, duck, duck_pandas, to_pandas, trace_dir
 from tracewise import jobs
 from tracewise.plans import activity as V
+from tracewise.plans import allocation as L
 from tracewise.plans import attempts as A
+from tracewise.plans import efficiency as E
 from tracewise.plans import machines as M
 from tracewise.plans import quality as Q
 from tracewise.plans import rescheduling as R
@@ -75,6 +77,11 @@ CASES = {
     "task_attempts": (jobs.task_attempts, A.TASK_ATTEMPTS_SQL),
     "attempt_runtime_by_outcome": (jobs.attempt_runtime_by_outcome, A.ATTEMPT_RUNTIME_BY_OUTCOME_SQL),
     "task_wait_times": (jobs.task_wait_times, A.TASK_WAIT_TIMES_SQL),
+    "hourly_allocation_by_priority": (jobs.hourly_allocation_by_priority, L.HOURLY_ALLOCATION_BY_PRIORITY_SQL),
+    "unfinished_work_cost": (jobs.unfinished_work_cost, L.UNFINISHED_WORK_COST_SQL),
+    "removal_task_impact": (jobs.removal_task_impact, L.REMOVAL_TASK_IMPACT_SQL),
+    "request_recommendations": (jobs.request_recommendations, E.REQUEST_RECOMMENDATIONS_SQL),
+    "neighbour_slowdown": (jobs.neighbour_slowdown, E.NEIGHBOUR_SLOWDOWN_SQL),
     "machine_concurrency_peak": (jobs.machine_concurrency_peak, A.MACHINE_CONCURRENCY_PEAK_SQL),
     "machine_migration_components": (jobs.machine_migration_components, A.MACHINE_MIGRATION_COMPONENTS_SQL),
     "preemption_links": (jobs.preemption_links, A.PREEMPTION_LINKS_SQL),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.plans import activity, attempts, machines, quality, rescheduling, resources, workload
+from tracewise.plans import activity, allocation, attempts, efficiency, machines, quality, rescheduling, resources, workload
 from tracewise.sources.paths import fresh_dir
 from tracewise.sources.tables import Trace
 
@@ -302,6 +302,30 @@ def task_wait_times(spark: SparkSession, trace_dir: str) -> DataFrame:
     return attempts.task_wait_times(_trace(spark, trace_dir).task_events)
 
 
+def hourly_allocation_by_priority(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return allocation.hourly_allocation_by_priority(t.task_events, t.task_usage)
+
+
+def unfinished_work_cost(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return allocation.unfinished_work_cost(attempts.task_attempts(t.task_events), t.task_usage)
+
+
+def removal_task_impact(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return allocation.removal_task_impact(t.machine_events, attempts.task_attempts(t.task_events))
+
+
+def request_recommendations(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return efficiency.request_recommendations(t.job_events, resources.request_vs_usage(t.task_events, t.task_usage))
+
+
+def neighbour_slowdown(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return efficiency.neighbour_slowdown(_trace(spark, trace_dir).task_usage)
+
+
 def machine_concurrency_peak(spark: SparkSession, trace_dir: str) -> DataFrame:
     t = _trace(spark, trace_dir)
     return attempts.machine_concurrency_peak(attempts.task_attempts(t.task_events), t.task_events)

@@ -7,6 +7,7 @@ the sort keys and the columns to carry.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -315,9 +316,13 @@ def exact_quantiles(
     *,
     digits: int = 3,
     materialize_input: bool = True,
+    observed: bool = False,
 ) -> DataFrame:
     """Exact quantiles per group, interpolating linearly at position q * (n - 1).
 
+    With ``observed`` a quantile is instead the smallest value that at least a
+    share q of the values do not exceed, so it always occurs in the data.
+
     Rows are first counted per group and value, map-side where values repeat.
     Values alike in their first ``digits`` digits form a class; a running count
     over each group's classes (a few thousand at most) tells which class holds
@@ -339,8 +344,10 @@ def exact_quantiles(
     running = group.orderBy("_class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     classes = counts.groupBy(*by, "_class").agg(F.sum("_c").alias("_in")).select(
         *by, "_class", "_in", (F.sum("_in").over(running) - F.col("_in")).alias("_before"), F.sum("_in").over(group).alias("_n"))
-    wanted = F.array(*[F.struct(F.lit(name).alias("q"), (F.lit(float(q)) * (F.col("_n") - 1)).alias("at"))
-                       for name, q in quantiles.items()])
+    position = lambda q: F.lit(float(q)) * (F.col("_n") - 1)
+    if observed:  # in decimals: 0.95 * 100 must not come out above 95
+        position = lambda q: F.greatest(F.ceil(F.lit(Decimal(str(q))) * F.col("_n")) - 1, F.lit(0)).cast("double")
+    wanted = F.array(*[F.struct(F.lit(name).alias("q"), position(q).alias("at")) for name, q in quantiles.items()])
     low, high = F.floor("_r.at"), F.ceil("_r.at")
     inside = lambda at, before, count: (at >= before) & (at < before + count)
     keyed = classes.withColumn("_r", F.explode(wanted)).filter(
