@@ -117,29 +117,21 @@ def test_equal_texts_share_a_shard_and_slots_have_no_gaps(documents):
     assert sharding.shard_by_bytes(documents(texts).limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 2}, {str(i): 1 / (i + 1) for i in range(30)}, {"a": 1}, {"a": 999, "b": 1e-9}])
-def test_no_source_is_a_block_off_its_share(weights):
-    slots, seen = mixing.slots_of_cycle(weights), Counter()
-    order = mixing.schedule(slots)
-    assert Counter(order) == slots
-    for now, source in enumerate(order, 1):
-        seen[source] += 1
-        assert all(abs(seen[s] - slots[s] * now / len(order)) < 1 for s in slots)
-
-
-@pytest.mark.parametrize("weights", [[1, 1, 1], [5, 3, 2], [1 / (i + 1) for i in range(30)], [1, 0.0003], [0.7, 0.2, 1e-5]])
-def test_deviations_do_not_add_up_over_cycles(weights):
-    plan, total = mixing.Plan(weights, 200), sum(weights)
-    for first in (0, 7_000, 123_456_600):
-        seen = Counter(plan.before(first // plan.cycle))
-        for number in range(first // plan.cycle, first // plan.cycle + 60):
+@pytest.mark.parametrize("weights", [
+    [1], [1, 1, 1], [5, 3, 2], [1 / (i + 1) for i in range(30)], [1] * 30, [1, 0.0003], [0.7, 0.2, 1e-5], [999, 1e-9], [0.1] * 10 + [0.01] * 40])
+@pytest.mark.parametrize("cycle", [7, 200])
+def test_no_source_is_ever_a_block_off_its_share(weights, cycle):
+    plan = mixing.Plan(weights, cycle)
+    for first in (0, 7_000, 123_456_600, 10**12):
+        seen = Counter(dict(enumerate(plan.before(first // cycle))))
+        for number in range(first // cycle, (first + 3000) // cycle):
             order = {slot: s for s, slots in plan.turns(number).items() for slot in slots}
-            assert sorted(order) == list(range(plan.cycle))
+            assert sorted(order) == list(range(cycle))
             for slot, source in sorted(order.items()):
-                now = number * plan.cycle + slot
+                now = number * cycle + slot
                 assert plan.slot(source, seen[source]) == now
                 seen[source] += 1
-                assert all(abs(seen[s] - w / total * (now + 1)) < 2 for s, w in enumerate(weights))
+                assert all(abs(seen[s] * plan.total - p * (now + 1)) < plan.total for s, p in enumerate(plan.parts))
 
 
 def test_mixture_keeps_all_documents_and_their_columns(documents):

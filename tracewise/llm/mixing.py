@@ -3,19 +3,19 @@
 Each source's documents form blocks.  With weight w, block i of a source may
 not start before slot i/w and must be placed by slot (i+1)/w; the earliest
 deadline among the blocks that may start goes next (proportionate fairness).
+So a source is always less than one block away from its exact share.
 
-This is worked out cycle by cycle.  The slots that a source has had when a cycle
-ends follow from its exact weight, so deviations do not add up: a source stays
-less than two blocks away from its exact share, however long the mixture is.
-(Each source that is too rare for two slots a cycle can shift the others by
-their share of half a block more.)  A document's slot follows from its number
-within its source, so tasks work out only the cycles that their documents are in.
+Tasks work this out for the cycles of slots that their documents are in.  What
+every source has had when a cycle begins follows from the exact weights alone:
+its share rounded down, and one block more for as many sources as slots are
+left, earliest deadlines first, as far as these blocks fit in before.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from fractions import Fraction
 from functools import lru_cache
 
 import pyarrow as pa
@@ -30,78 +30,64 @@ BLOCK = 16  # documents
 LEAST = 1e-9  # of all weights together: a source's least weight, so that positions stay whole numbers of 64 bits
 
 
-def shares(weights: dict) -> dict:
-    """The weights as shares of their total."""
-    total = math.fsum(weights.values())
-    return {s: max(w / total, LEAST) for s, w in weights.items()}
-
-
-def slots_before(share: dict, cycle: int, number: int) -> dict:
-    """How many slots each source has in the first ``number`` cycles.
-
-    This follows from the exact shares, so what one cycle rounds off comes up in
-    a later one.  Sources with less than two slots a cycle are rounded by
-    themselves; the others share the rest, largest remainders first.  So no
-    source's slots ever decrease, and all add up to whole cycles.
-    """
-    slots = {s: math.floor(x * cycle * number + 0.5) for s, x in share.items() if x * cycle < 2}
-    left = cycle * number - sum(slots.values())
-    total = math.fsum(x for s, x in share.items() if s not in slots)
-    exact = {s: x / total * left for s, x in share.items() if s not in slots}
-    slots |= {s: math.floor(x) for s, x in exact.items()}
-    by_need = sorted(exact, key=lambda s: (slots[s] - exact[s], str(s)))
-    for source in by_need[:cycle * number - sum(slots.values())]:
-        slots[source] += 1
-    return slots
-
-
-def slots_of_cycle(weights: dict, cycle: int = CYCLE, number: int = 0) -> dict:
-    """The slots of the sources that have any in one cycle."""
-    cycle, share = max(cycle, 4 * len(weights)), shares(weights)
-    before, after = slots_before(share, cycle, number), slots_before(share, cycle, number + 1)
-    return {s: after[s] - before[s] for s in weights if after[s] > before[s]}
-
-
-def schedule(slots: dict) -> list:
-    """The source of every slot of one cycle, by earliest deadline among released blocks."""
-    cycle = sum(slots.values())
-    order = sorted(slots, key=str)
-    waiting = [(0, i, 0) for i in range(len(order))]  # release, source, block
-    ready: list[tuple[int, int, int]] = []  # deadline, source, block
-    out = []
-    heapq.heapify(waiting)
-    for now in range(cycle):
-        while waiting and waiting[0][0] <= now:
-            _, i, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * cycle // slots[order[i]]), i, block))
-        _, i, block = heapq.heappop(ready)
-        out.append(order[i])
-        if block + 1 < slots[order[i]]:
-            heapq.heappush(waiting, ((block + 1) * cycle // slots[order[i]], i, block + 1))
-    return out
-
-
 class Plan:
     """The slots of every source's blocks; sources go by their place in the list of weights."""
 
-    def __init__(self, weights: list[float], cycle: int):
-        self.weights = dict(enumerate(weights))
-        self.cycle, self.share = max(cycle, 4 * len(weights)), shares(self.weights)
-        self.before = lru_cache(maxsize=4096)(lambda number: slots_before(self.share, self.cycle, number))
+    def __init__(self, weights: list[float], cycle: int = CYCLE):
+        least = math.fsum(weights) * LEAST
+        exact = [Fraction(max(w, least)) for w in weights]
+        unit = math.lcm(*[w.denominator for w in exact])
+        self.parts = [int(w * unit) for w in exact]  # weights as whole numbers, without rounding
+        self.total, self.cycle = sum(self.parts), cycle
+        self.before = lru_cache(maxsize=4096)(self._before)
         self.turns = lru_cache(maxsize=256)(self._turns)
 
+    def release(self, source: int, block: int) -> int:
+        return block * self.total // self.parts[source]
+
+    def deadline(self, source: int, block: int) -> int:
+        return -(-(block + 1) * self.total // self.parts[source])
+
+    def _before(self, number: int) -> list[int]:
+        """How many blocks each source has had when cycle ``number`` begins."""
+        now = number * self.cycle
+        had = [p * now // self.total for p in self.parts]
+        left = now - sum(had)
+        begun = sorted((self.deadline(i, had[i]), i) for i, p in enumerate(self.parts) if p * now % self.total)
+        # Slots from a release on that blocks due by now do not need.
+        room = {t: now - t - sum(max(0, n + p * -t // self.total) for n, p in zip(had, self.parts))
+                for t in {self.release(i, had[i]) for _, i in begun}}
+        for _, i in begun if left else []:
+            since = [t for t in room if t <= self.release(i, had[i])]
+            if left and all(room[t] for t in since):
+                room |= {t: room[t] - 1 for t in since}
+                had[i] += 1
+                left -= 1
+        return had
+
     def _turns(self, number: int) -> dict[int, list[int]]:
+        """Each source's slots in one cycle, by earliest deadline among released blocks."""
+        first, start, stop = number * self.cycle, self.before(number), self.before(number + 1)
+        waiting = [(self.release(i, block), i, block) for i, block in enumerate(start) if block < stop[i]]
+        ready: list[tuple[int, int, int]] = []
         turns: dict[int, list[int]] = {}
-        for slot, source in enumerate(schedule(slots_of_cycle(self.weights, self.cycle, number))):
-            turns.setdefault(source, []).append(slot)
+        heapq.heapify(waiting)
+        for slot in range(self.cycle):
+            while waiting and waiting[0][0] <= first + slot:
+                _, i, block = heapq.heappop(waiting)
+                heapq.heappush(ready, (min(self.deadline(i, block), first + self.cycle), i, block))
+            _, i, block = heapq.heappop(ready)
+            turns.setdefault(i, []).append(slot)
+            if block + 1 < stop[i]:
+                heapq.heappush(waiting, (self.release(i, block + 1), i, block + 1))
         return turns
 
     def slot(self, source: int, block: int) -> int:
-        number = int(block / (self.share[source] * self.cycle))
-        while self.before(number)[source] > block:
-            number -= 1
+        number = self.release(source, block) // self.cycle
         while self.before(number + 1)[source] <= block:
             number += 1
+        while self.before(number)[source] > block:
+            number -= 1
         return number * self.cycle + self.turns(number)[source][block - self.before(number)[source]]
 
 
@@ -118,7 +104,7 @@ def slot_of(source: Column, block: Column, weights: list[float], cycle: int) ->
     @arrow_udf("long")
     def slots(sources: pa.Array, blocks: pa.Array) -> pa.Array:
         plan, pairs = _plan(weights, cycle), list(zip(sources.to_pylist(), blocks.to_pylist()))
-        known = {pair: plan.slot(*pair) for pair in sorted(set(pairs), key=lambda p: p[1] / plan.share[p[0]])}
+        known = {pair: plan.slot(*pair) for pair in sorted(set(pairs), key=lambda p: plan.release(*p))}
         return pa.array([known[pair] for pair in pairs], pa.int64())
 
     return slots(source, block)
