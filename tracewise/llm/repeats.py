@@ -35,6 +35,7 @@ GRAM = 32
 _WINDOW = LENGTH - GRAM + 1  # grams in a stretch
 # A bucket with more different surroundings than this is dealt into several by identifier.
 BUCKET = 2048
+MOST_BROADCAST = 1_000_000  # hashes
 
 
 def _blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -208,8 +209,12 @@ def _without_repeats(keyed: DataFrame) -> DataFrame:
     alike = found.groupBy("around").agg(
         F.min(F.struct("key", "first", "last", "gram")).alias("run"), F.max(F.struct("key", "first")).alias("_other"))
     alike = alike.select("around", "run", (F.struct("run.key", "run.first") != F.col("_other")).alias("settled"))
+    # Written, so that the join below reads both sides as they are: a passage that a third of all texts share
+    # is then broadcast or split over tasks instead of gathered in one.
+    repeated = materialize(alike.filter("settled").select("around"), "repeated-surroundings")
+    few = repeated.count() <= MOST_BROADCAST
     settled = found.select("key", "first", "last", "around").join(
-        alike.filter("settled").select("around"), "around", "left_semi").select("key", "first", "last")
+        F.broadcast(repeated) if few else repeated, "around", "left_semi").select("key", "first", "last")
 
     runs = alike.select("run.*")
     buckets = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("_members")).filter(F.col("_members") > 1)
