@@ -197,12 +197,17 @@ def _encode_long(texts: DataFrame, content: str, piece: int) -> DataFrame:
     """
     shared = texts.sparkSession.sparkContext.broadcast(content)
     tokens = "ids array<int>, start array<long>, stop array<long>"
-    count = F.ceil(F.length("text") / F.lit(piece)).cast("int")
-    pieces = (
-        texts.select("_key", "text", F.explode(F.sequence(F.lit(0), count - 1)).alias("no"))
-        .select("_key", "no", F.substring("text", F.col("no") * piece + 1, F.lit(piece)).alias("text"))
-        .repartition("_key", "no")
-    )
+
+    def cut(batches):
+        """All pieces of a text in one pass, where a column expression would count each one's place from the start."""
+        for batch in batches:
+            for key, text in zip(batch["_key"], batch["text"]):
+                for no, low in enumerate(range(0, len(text), piece)):
+                    yield pd.DataFrame({"_key": [key], "no": [no], "text": [text[low:low + piece]]})
+
+    # A number of partitions keeps pieces apart that are few in bytes but many in work.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = texts.select("_key", "text").mapInPandas(cut, "_key string, no int, text string").repartition(parts, "_key", "no")
 
     def encode(batches):
         for batch in batches:
