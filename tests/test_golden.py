@@ -178,8 +178,10 @@ def test_entity_and_alignment_options(spark, case_m, case_l):
     assert machines_per_cpus == {0.25: 1, 0.5: 1, 1.0: 1, None: 2}
     spread = {r.job_id: (r.task_events, r.machines) for r in W.job_locality(case_l, unit="entities").collect()}
     assert spread == {1: (2, 2), 2: (2, 2), 3: (3, 3)}
-    raw = sorted(r.cpu_load for r in X.machine_requested_load(case_l, rebase=False).collect() if r.cpu_load is not None)
-    assert raw == []
+    rows = [(1, 1, 0, 7, S.SCHEDULE, 0.5), (2, 1, 0, 7, S.FINISH, 0.5), (3, 2, 0, 7, S.FINISH, 0.25)]  # the last one started before the trace
+    te = frame(spark, S.TASK_EVENTS, ["time_us", "job_id", "task_index", "machine_id", "event_type", "cpu_request"], rows)
+    loads = {rebase: [float(r.cpu_load) for r in X.machine_requested_load(te, rebase=rebase).orderBy("time_us").collect()] for rebase in (False, True)}
+    assert loads == {False: [0.5, 0.0, -0.25], True: [0.75, 0.25, 0.0]}
     groups = {r.priority_group for r in R.task_outcomes(case_l, priority_groups={9: "batch"}).collect()}
     assert groups == {"batch", "unknown"}
 
@@ -202,3 +204,17 @@ def test_correlated_outages_group_fleet_removals(spark):
     me = frame(spark, S.MACHINE_EVENTS, ["time_us", "machine_id", "event_type", "platform_id"], rows)
     got = sorted(tuple(r) for r in M.correlated_outages(me, gap_us=60, width_us=100).collect())
     assert got == [(90, 170, 3, 3, 2), (400, 400, 1, 1, 1)]
+
+
+def test_unrelated_removals_in_a_busy_fleet_stay_apart(spark):
+    # Made-up removals: one every 10 seconds, and five within a second.
+    times = [10**7 * i for i in range(1, 60)] + [10**7 * 30 + 10**5 * i for i in range(1, 5)]
+    me = frame(spark, S.MACHINE_EVENTS, ["time_us", "machine_id", "event_type"], [(t, i, S.REMOVE) for i, t in enumerate(times)])
+    assert sorted(r.removals for r in M.correlated_outages(me).collect()) == [1] * 58 + [5]
+
+
+def test_machines_without_an_id_are_not_counted(spark):
+    me = frame(spark, S.MACHINE_EVENTS, ["time_us", "machine_id", "event_type", "cpus"], [(1, 1, S.ADD, 0.5), (1, None, S.ADD, 0.25)])
+    te = frame(spark, S.TASK_EVENTS, ["time_us"], [])
+    assert M.fleet_summary(me).first().machines == 1
+    assert [r.machines for r in M.machine_heterogeneity(me, te).collect()] == [1]

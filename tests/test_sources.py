@@ -69,3 +69,10 @@ def test_headed_files_infer_types(spark, scratch):
     assert types == {"time_us": "bigint", "machine_id": "bigint", "attribute_name": "string",
                      "attribute_value": "string", "deleted": "int"}
     assert sorted(tuple(r) for r in df.collect()) == [(0, 5, "a", "1", 0), (10, 5, "a", None, 1), (20, 6, "b", "xyz", 0)]
+
+
+def test_attribute_values_stay_text(spark, scratch):
+    with open(f"{scratch}/attributes.csv", "w") as f:  # made-up attributes, all whole numbers
+        f.write("time_us,machine_id,attribute_name,attribute_value,deleted\n0,1,12,007,0\n5,2,12,,1\n")
+    table = csv.read_machine_attributes(spark, f"{scratch}/attributes.csv")
+    assert sorted(map(tuple, table.collect())) == [(0, 1, "12", "007", 0), (5, 2, "12", None, 1)]

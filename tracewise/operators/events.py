@@ -192,6 +192,24 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
+def weighted_pearson(df: DataFrame, by: str, pairs: dict[str, tuple[str, str]], weight: str, rows: str) -> DataFrame:
+    """Per group, its ``rows`` and the Pearson correlation of each pair of columns, where a row counts ``weight`` times.
+
+    Sums are taken around the group's means.  A correlation is NULL for zero
+    variance or under 2 rows.  There should be few groups: their means are
+    joined to every row.
+    """
+    w, columns = F.col(weight), sorted({c for pair in pairs.values() for c in pair})
+    means = df.groupBy(F.col(by).alias("_group")).agg(
+        F.sum(w).alias(rows), *[(F.sum(F.col(c) * w) / F.sum(w)).alias(f"_mean{c}") for c in columns])
+    off = lambda c: F.col(c) - F.col(f"_mean{c}")
+    sums = df.join(means, F.col(by) == F.col("_group")).groupBy(by, rows).agg(*[
+        F.sum(w * off(a) * off(b)).alias(f"_{name}{k}") for name, (x, y) in pairs.items() for k, a, b in (("xy", x, y), ("xx", x, x), ("yy", y, y))])
+    return sums.select(by, rows, *[
+        F.when((F.col(rows) >= 2) & (F.col(f"_{n}xx") > 0) & (F.col(f"_{n}yy") > 0),
+               F.col(f"_{n}xy") / F.sqrt(F.col(f"_{n}xx") * F.col(f"_{n}yy"))).alias(n) for n in pairs])
+
+
 def _time_micros(dtype: str, column: str) -> Column:
     """A time column as microseconds: integers as they are, timestamps since 1970 (no time zone applied)."""
     if dtype == "timestamp_ntz":
@@ -291,14 +309,15 @@ def _size_class(value: Column, digits: int) -> Column:
     return F.when(size == 0, F.lit(0.0)).otherwise(F.signum(value.cast("double")) * ((power + 400) * 10.0 ** (digits + 1) + leading))
 
 
-def average_ranks(df: DataFrame, by: Sequence[str], value: str, rank: str, *, digits: int = 3) -> DataFrame:
+def average_ranks(df: DataFrame, by: Sequence[str], value: str, rank: str, *, weight: str | None = None, digits: int = 3) -> DataFrame:
     """The rank of each distinct value of a group, from 1; equal values share the mean of their ranks.
 
     Returns ``by``, ``value`` and ``rank``.  As in :func:`exact_quantiles`,
     values are counted first, and only values alike in their first ``digits``
-    digits are ordered together.  NULL groups and values give no row.
+    digits are ordered together.  A row counts ``weight`` times if that column
+    is given.  NULL groups and values give no row.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(weight or F.lit(1)).alias("_c"))
     counts = counts.withColumn("_class", _size_class(F.col(value), digits))
     so_far = Window.partitionBy(*by).orderBy("_class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     classes = counts.groupBy(*by, "_class").agg(F.sum("_c").alias("_in")).select(

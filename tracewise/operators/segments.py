@@ -160,7 +160,7 @@ def session_starts(
     instants: DataFrame,
     key: str,
     time: str,
-    gap_us: int,
+    gap_us: int | Column,
     *,
     width_us: int = HOUR_US,
 ) -> DataFrame:

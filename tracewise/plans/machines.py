@@ -76,11 +76,13 @@ def machine_downtime_by_platform(machine_events: DataFrame) -> DataFrame:
     )
 
 
-def correlated_outages(machine_events: DataFrame, *, gap_us: int = MINUTE_US, width_us: int = HOUR_US) -> DataFrame:
+def correlated_outages(machine_events: DataFrame, *, gap_us: int | None = None, width_us: int = HOUR_US) -> DataFrame:
     """Machine removals close in time grouped into fleet outage events.
 
     REMOVE events after the window start, across all machines, each within
-    ``gap_us`` of the previous removal, form one outage event.  Per event:
+    ``gap_us`` of the previous removal, form one outage event.  By default
+    that is a minute, or a tenth of the mean time between removals if that is
+    less, so unrelated removals in a large fleet stay apart.  Per event:
     start and end time, removals (rows), distinct machines and distinct
     platforms (NULL not counted).  Many machines leaving together point at a
     rack, power or network failure rather than routine maintenance.  The
@@ -90,8 +92,10 @@ def correlated_outages(machine_events: DataFrame, *, gap_us: int = MINUTE_US, wi
     removes = machine_events.filter((F.col("event_type") == REMOVE) & (F.col("time_us") > 0)).withColumn(
         "_fleet", F.lit(0)
     )
-    sessions = session_starts(removes.select("_fleet", "time_us").distinct(), "_fleet", "time_us", gap_us,
-                              width_us=width_us)
+    instants = removes.select("_fleet", "time_us").distinct()
+    usual = (F.max("time_us") - F.min("time_us")) / F.nullif(F.count(F.lit(1)) - 1, F.lit(0)) / 10
+    gap = F.lit(gap_us) if gap_us is not None else instants.agg(F.coalesce(F.least(usual, F.lit(MINUTE_US)), F.lit(MINUTE_US))).scalar()
+    sessions = session_starts(instants, "_fleet", "time_us", gap, width_us=width_us)
     return removes.join(sessions, ["_fleet", "time_us"]).groupBy(F.col("session_start").alias("start_us")).agg(
         F.max("time_us").alias("end_us"),
         F.count(F.lit(1)).alias("removals"),
@@ -242,7 +246,7 @@ def machine_heterogeneity(machine_events: DataFrame, task_events: DataFrame) ->
     distinct tasks with a SCHEDULE on the machine (0 for none).  Task events on
     machines without machine events are ignored.
     """
-    config = latest_per_key(machine_events, ["machine_id"], machine_order(), ["platform_id", "cpus", "memory"])
+    config = latest_per_key(machine_events.filter("machine_id IS NOT NULL"), ["machine_id"], machine_order(), ["platform_id", "cpus", "memory"])
     tasks = (
         task_events.filter((F.col("event_type") == SCHEDULE) & F.col("machine_id").isNotNull())
         .groupBy("machine_id")
@@ -270,7 +274,7 @@ def fleet_summary(machine_events: DataFrame) -> DataFrame:
     Configurations are those of ``machine_heterogeneity``; capacities that a
     machine had only earlier do not count.
     """
-    config = latest_per_key(machine_events, ["machine_id"], machine_order(), ["platform_id", "cpus", "memory"])
+    config = latest_per_key(machine_events.filter("machine_id IS NOT NULL"), ["machine_id"], machine_order(), ["platform_id", "cpus", "memory"])
     kinds = config.groupBy("platform_id", "cpus", "memory").agg(F.count(F.lit(1)).alias("_machines"))
     return kinds.agg(
         F.coalesce(F.sum("_machines"), F.lit(0)).alias("machines"), F.count(F.lit(1)).alias("configurations"),
@@ -325,8 +329,9 @@ GROUP BY 1"""
 
 CORRELATED_OUTAGES_SQL = """WITH r AS (SELECT * FROM machine_events WHERE event_type = 1 AND time_us > 0),
 t AS (SELECT DISTINCT time_us FROM r),
+q AS (SELECT least(60000000, coalesce((max(time_us) - min(time_us)) / nullif(count(*) - 1, 0) / 10, 60000000)) AS gap FROM t),
 f AS (SELECT time_us, CASE WHEN lag(time_us) OVER (ORDER BY time_us) IS NULL
-                            OR time_us - lag(time_us) OVER (ORDER BY time_us) > 60000000 THEN 1 ELSE 0 END AS s FROM t),
+                            OR time_us - lag(time_us) OVER (ORDER BY time_us) > gap THEN 1 ELSE 0 END AS s FROM t, q),
 n AS (SELECT time_us, sum(s) OVER (ORDER BY time_us) AS g FROM f),
 b AS (SELECT g, min(time_us) AS start_us FROM n GROUP BY g)
 SELECT b.start_us, max(r.time_us) AS end_us, count(*) AS removals, count(DISTINCT r.machine_id) AS machines,

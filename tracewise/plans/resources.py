@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracewise.functions.numeric import EXACT, exact
 from tracewise.functions.ordering import machine_order, task_event_rank, task_order
 from tracewise.functions.time import time_bucket
-from tracewise.operators.events import average_ranks, exact_quantiles, latest_per_key, pearson
+from tracewise.operators.events import average_ranks, exact_quantiles, latest_per_key, pearson, weighted_pearson
 from tracewise.operators.segments import HOUR_US, asof_by_periods, running_sum_in_segments, validity_periods
 from tracewise.plans.machines import MACHINE_ORDER_DESC_SQL
 from tracewise.schema import EVICT, FIVE_MINUTES_US, SCHEDULE, SECOND_US, UPDATE_RUNNING
@@ -99,12 +99,11 @@ def request_usage_correlation(per_task: DataFrame) -> DataFrame:
         F.struct(F.lit(r).alias("resource"), F.col(f"{r}_requested").alias("requested"), F.col(f"{r}_used").alias("used"))
         for r in RESOURCES
     ])).alias("_r")).select("_r.*").filter(F.col("requested").isNotNull() & F.col("used").isNotNull())
-    both = materialize(both, "request-use-pairs")
-    ranked = both.join(average_ranks(both, ["resource"], "requested", "_rx"), ["resource", "requested"]).join(
-        average_ranks(both, ["resource"], "used", "_ry"), ["resource", "used"])
-    found = ranked.groupBy("resource").agg(
-        F.count(F.lit(1)).alias("tasks"), pearson("requested", "used").alias("correlation"),
-        pearson("_rx", "_ry").alias("rank_correlation"))
+    # Requests take few values: equal pairs count as one with its number, and sums are weighted by it.
+    both = materialize(both.groupBy("resource", "requested", "used").agg(F.count(F.lit(1)).alias("_n")), "request-use-pairs")
+    ranked = both.join(average_ranks(both, ["resource"], "requested", "_rx", weight="_n"), ["resource", "requested"]).join(
+        average_ranks(both, ["resource"], "used", "_ry", weight="_n"), ["resource", "used"])
+    found = weighted_pearson(ranked, "resource", {"correlation": ("requested", "used"), "rank_correlation": ("_rx", "_ry")}, "_n", "tasks")
     resources = per_task.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, RESOURCES))).alias("resource"))
     return resources.join(found, "resource", "left").select(
         "resource", F.coalesce("tasks", F.lit(0)).alias("tasks"), "correlation", "rank_correlation")
@@ -451,7 +450,7 @@ def allocation_by_configuration(machine_events: DataFrame, flags: DataFrame, uti
     events and the percentages of them over capacity, and measured CPU use as
     a share of capacity; NULL where there are no rows.
     """
-    config = latest_per_key(machine_events, ["machine_id"], machine_order(), ["platform_id", "cpus", "memory"])
+    config = latest_per_key(machine_events.filter("machine_id IS NOT NULL"), ["machine_id"], machine_order(), ["platform_id", "cpus", "memory"])
     kinds = ("cpu", "memory", "any")
     over = flags.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("_events"), *[F.sum(f"over_{k}").alias(f"_{k}") for k in kinds])

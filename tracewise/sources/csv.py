@@ -10,9 +10,8 @@ a header line and are read with inferred types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from tracewise import schema as S
 
@@ -70,33 +69,29 @@ def read_trace_raw(spark: SparkSession, path) -> DataFrame:
     return read_headerless(spark, path, S.TASK_EVENTS, typed=False)
 
 
-def read_headed(spark: SparkSession, path, *, wide: tuple[str, ...] = ()) -> DataFrame:
+def read_headed(spark: SparkSession, path, *, wide: tuple[str, ...] = (), text: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV with a header line, inferring column types from the data.
 
     Columns named in ``wide`` that infer as 32-bit integers are widened to
     64 bits, so identifiers and times keep one type whatever their range in a
-    given file.  Inference reads the data once more before the real scan.
+    given file.  Those named in ``text`` are strings even where all values are
+    numbers.  Inference reads the data once more before the real scan.
     """
-    df = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-    return df.select(
-        *[
-            F.col(f.name).cast(LongType()).alias(f.name)
-            if f.name in wide and isinstance(f.dataType, IntegerType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    def read(**options) -> DataFrameReader:
+        return spark.read.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", **options)
+
+    def kind(field: StructField) -> DataType:
+        if field.name in text:
+            return StringType()
+        return LongType() if field.name in wide and isinstance(field.dataType, IntegerType) else field.dataType
+
+    found = read(inferSchema="true").csv(path).schema
+    return read().schema(StructType([StructField(f.name, kind(f), True) for f in found.fields])).csv(path)
 
 
 def read_machine_attributes(spark: SparkSession, path) -> DataFrame:
     """Headed machine attribute files with inferred types; times and ids are 64-bit."""
-    return read_headed(spark, path, wide=("time_us", "machine_id"))
+    return read_headed(spark, path, wide=("time_us", "machine_id"), text=("attribute_name", "attribute_value"))
 
 
 def read_schema_catalog(spark: SparkSession, path) -> DataFrame:
