@@ -12,6 +12,13 @@ MB = 1024 * 1024
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streaming queries use the RocksDB state store, unless the session names another."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
     """Total size of the files under ``paths``, from the file system's listing."""
     jvm = spark.sparkContext._jvm

@@ -37,6 +37,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``; none if it is not there."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().toString() for f in files.listStatus(target) if f.isDirectory()] if files.exists(target) else []
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared directory and return it, read back.
 
@@ -58,6 +65,11 @@ def _delete(spark: SparkSession, path: str) -> None:
     _made.discard(path)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
+    _delete(spark, path)
+
+
 def discard(df: DataFrame) -> None:
     """Remove the table behind a DataFrame that ``materialize`` returned, once nothing reads it."""
     for path in [p for p in _made if any(p in f for f in df.inputFiles()[:1])]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tracewise import schema as S
-from tracewise.config import ROCKSDB_PROVIDER
+from tracewise.config import keep_state_on_disk
 from tracewise.streaming.windows import read_stream
 
 
@@ -24,8 +24,7 @@ def start_task_event_ingest(
     the checkpoint, so the RocksDB state store is used where available to keep
     it on disk rather than in memory.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    keep_state_on_disk(spark)
     stream = read_stream(spark, source, S.TASK_EVENTS, files_per_batch=files_per_batch).dropDuplicates()
     writer = (
         stream.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)

@@ -1,294 +1,125 @@
-"""Per-task state over the task event stream: machine loads, task states and attempts.
+"""Machine loads, task states and attempts, kept up to date from the task event stream.
 
 Task events can arrive late and out of order, so a task's result cannot be
-advanced from its last row alone.  Each task keeps, in Spark's streaming state
-store, the events seen so far (a task has tens of events, so the state per
-key is small); every micro-batch re-derives the touched tasks' results from
-that state and emits what changed.  Emissions go to an append-only Parquet
-table through the file sink, whose commit log together with the checkpointed
-state gives exactly-once results across stops and restarts.  The current
-result is a merge over the emissions: sums of load changes per machine, or
-the latest version per task and per attempt.
-
-The per-group Python here is a small helper over a handful of rows; the
-grouping, the state store and the merges are Spark's.
+advanced from its last row alone.  A streaming aggregation keeps each task's
+events, tens of them, in Spark's state store on local disk.  Every micro-batch
+gives the tasks that it touched with all their events so far; the same
+expressions as in the batch analyses derive their results, which replace the
+tasks' earlier ones.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
-from decimal import Decimal
+from collections.abc import Callable
+from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
+from tracewise.config import keep_state_on_disk
+from tracewise.functions.ordering import order_key, task_order
 from tracewise.operators.events import latest_per_key
-from tracewise.schema import ENDINGS, SCHEDULE, UPDATE_RUNNING
-
-# Columns of a task event kept in state, in the order used to sort a task's events.
-STATE_COLUMNS = (
-    "time_us", "event_type", "machine_id", "missing_info", "user_name", "scheduling_class", "priority",
-    "cpu_request", "memory_request", "disk_request", "different_machine",
-)
-_T, _CODE, _MACHINE, _CPU, _MEM = 0, 1, 2, 7, 8
-
-# Rank of an event code at equal times: endings (2-6) first, then 0, 7, 1, 8.
-CODE_RANK = {2: 0, 3: 1, 4: 2, 5: 3, 6: 4, 0: 5, 7: 6, 1: 7, 8: 8}
-
-
-def _nulls_first(v):
-    return (0,) if v is None else (1, v)
-
-
-def event_sort_key(row: list) -> tuple:
-    """Sort key of one task's event: time, code rank, then the other columns, NULLs first."""
-    return (row[_T], CODE_RANK.get(row[_CODE], 9)) + tuple(_nulls_first(v) for v in row[2:])
-
-
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-# Integer columns arrive as floats in pandas when they hold NULLs.
-_INTEGER = {0, 1, 2, 3, 5, 6}
-
-
-def _rows(pdf: pd.DataFrame) -> list[list]:
-    out = []
-    for rec in pdf[list(STATE_COLUMNS)].itertuples(index=False, name=None):
-        row = [_clean(v) for v in rec]
-        for i in _INTEGER:
-            if row[i] is not None:
-                row[i] = int(row[i])
-        out.append(row)
-    return out
-
-
-def _exact(v) -> Decimal | None:
-    return None if v is None else Decimal(repr(float(v)))
-
-
-def machine_loads(rows: list[list]) -> dict[int, tuple]:
-    """Per machine of a task: (sum of CPU deltas, sum of memory deltas, rows).
-
-    Deltas: +request on SCHEDULE, the change since the task's previous row on
-    UPDATE_RUNNING, -request on an ending, else 0; NULL deltas are skipped and
-    a machine with none has NULL sums.
-    """
-    out: dict[int, list] = {}
-    prev = None
-    for row in sorted(rows, key=event_sort_key):
-        code = row[_CODE]
-        deltas = []
-        for i in (_CPU, _MEM):
-            value = _exact(row[i])
-            if code == SCHEDULE:
-                d = value
-            elif code == UPDATE_RUNNING:
-                before = _exact(prev[i]) if prev is not None else None
-                d = None if value is None or before is None else value - before
-            elif code in ENDINGS:
-                d = None if value is None else -value
-            else:
-                d = Decimal(0)
-            deltas.append(d)
-        prev = row
-        machine = row[_MACHINE]
-        if machine is None:
-            continue
-        acc = out.setdefault(machine, [None, None, 0])
-        for j, d in enumerate(deltas):
-            if d is not None:
-                acc[j] = d if acc[j] is None else acc[j] + d
-        acc[2] += 1
-    return {m: tuple(v) for m, v in out.items()}
-
-
-def task_summary(rows: list[list]) -> dict[str, tuple]:
-    """A task's current state from its distinct events."""
-    ordered = sorted(rows, key=event_sort_key)
-    last = ordered[-1]
-    code = last[_CODE]
-    state = "pending" if code in (0, 7) else "running" if code in (1, 8) else "dead" if code in ENDINGS else None
-    machine = None
-    for row in reversed(ordered):
-        if row[_MACHINE] is not None:
-            machine = row[_MACHINE]
-            break
-    schedules = sum(1 for r in ordered if r[_CODE] == SCHEDULE)
-    return {"task": (last[_T], code, state, machine, schedules)}
-
-
-def task_attempt_rows(rows: list[list]) -> dict[str, tuple]:
-    """A task's attempts: each SCHEDULE with the first ending before the next one."""
-    attempts: dict[str, tuple] = {}
-    current = None
-    n = 0
-    for row in sorted(rows, key=event_sort_key):
-        if row[_CODE] == SCHEDULE:
-            n += 1
-            current = [n, row[_MACHINE], row[_T], None, None]
-            attempts[str(n)] = tuple(current)
-        elif row[_CODE] in ENDINGS and current is not None and current[3] is None:
-            current[3], current[4] = row[_T], row[_CODE]
-            attempts[str(current[0])] = tuple(current)
-    return attempts
-
-
-def _stateful(
-    summarize: Callable[[list[list]], dict],
-    to_frame: Callable[[tuple, list[tuple]], pd.DataFrame],
-    *,
-    distinct: bool,
-):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            stored, emitted_json, version = state.get
-            rows = json.loads(stored)
-            emitted = json.loads(emitted_json)
-        else:
-            rows, emitted, version = [], {}, 0
-        for pdf in batches:
-            rows.extend(_rows(pdf))
-        if distinct:
-            rows = [list(r) for r in sorted({tuple(r) for r in rows}, key=event_sort_key)]
-        current = {str(k): [str(x) if isinstance(x, Decimal) else x for x in v] for k, v in summarize(rows).items()}
-        changes = []
-        for k, v in current.items():
-            if emitted.get(k) != v:
-                changes.append((k, v))
-        version += 1
-        state.update((json.dumps(rows), json.dumps(current), version))
-        if changes:
-            yield to_frame(key + (version,), changes)
-
-    return step
-
-
-STATE_SCHEMA = "events string, emitted string, version long"
-
-LOAD_VERSIONS = (
-    "job_id long, task_index long, version long, machine_id long, cpu_load decimal(38,18), "
-    "memory_load decimal(38,18), events long"
-)
-TASK_VERSIONS = (
-    "job_id long, task_index long, version long, last_time_us long, last_event_type int, state string, "
-    "machine_id long, schedules long"
-)
-ATTEMPT_VERSIONS = (
-    "job_id long, task_index long, version long, attempt int, machine_id long, schedule_us long, "
-    "end_us long, end_type int"
-)
-
-
-def _load_frame(key: tuple, changes: list[tuple]) -> pd.DataFrame:
-    job, task, version = key
-    return pd.DataFrame(
-        [(job, task, version, int(k), _dec(v[0]), _dec(v[1]), int(v[2])) for k, v in changes],
-        columns=["job_id", "task_index", "version", "machine_id", "cpu_load", "memory_load", "events"],
-    )
-
-
-def _dec(v):
-    return None if v is None else Decimal(v)
-
-
-def _task_frame(key: tuple, changes: list[tuple]) -> pd.DataFrame:
-    job, task, version = key
-    return pd.DataFrame(
-        [(job, task, version, *v) for _, v in changes],
-        columns=["job_id", "task_index", "version", "last_time_us", "last_event_type", "state", "machine_id",
-                 "schedules"],
-    ).astype({"last_event_type": "Int32", "machine_id": "Int64"})
-
-
-def _attempt_frame(key: tuple, changes: list[tuple]) -> pd.DataFrame:
-    job, task, version = key
-    return pd.DataFrame(
-        [(job, task, version, *v) for _, v in changes],
-        columns=["job_id", "task_index", "version", "attempt", "machine_id", "schedule_us", "end_us", "end_type"],
-    ).astype({"attempt": "Int32", "machine_id": "Int64", "end_us": "Int64", "end_type": "Int32"})
-
-
-def _start(
-    stream: DataFrame, step, output: str, target: str, checkpoint: str, available_now: bool
-) -> StreamingQuery:
-    keyed = stream.filter(F.col("job_id").isNotNull() & F.col("task_index").isNotNull())
-    out = keyed.groupBy("job_id", "task_index").applyInPandasWithState(
-        step, output, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def start_machine_load(stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Maintain per-machine requested CPU and memory from a task event stream.
-
-    Emits what a task contributes to each machine's totals whenever that
-    changes; repeats count as separate events.
-    """
-    step = _stateful(machine_loads, _load_frame, distinct=False)
-    return _start(stream, step, LOAD_VERSIONS, target, checkpoint, available_now)
+from tracewise.plans import attempts, resources
+from tracewise.schema import ENDINGS, SCHEDULE, SUBMIT, TASK_KEY, UPDATE_PENDING, UPDATE_RUNNING
+from tracewise.streaming.partials import read_partials, start_partials
+
+
+class TaskResult(NamedTuple):
+    """A table derived from tasks' events, one row per task and ``part`` of it."""
+
+    derive: Callable[[DataFrame], DataFrame]
+    part: tuple[str, ...]
+    values: dict[str, str]  # columns and their types
+    repeats: bool = False  # whether exact repeated events count
+
+    @property
+    def keys(self) -> list[str]:
+        return [*TASK_KEY, *self.part]
+
+    @property
+    def schema(self) -> str:
+        types = {**dict.fromkeys(TASK_KEY, "long"), **self.values, "version": "long"}
+        return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+    def latest(self, versions: DataFrame) -> DataFrame:
+        """The rows of each task's latest batch; a task never loses a part."""
+        values = [c for c in self.values if c not in self.part]
+        return latest_per_key(versions, self.keys, [F.col("version")], [*values, "version"])
+
+
+def _loads(events: DataFrame) -> DataFrame:
+    """What each task adds to the requested load of each machine that it has events on."""
+    return resources.request_deltas(events).filter("machine_id IS NOT NULL").groupBy(*TASK_KEY, "machine_id").agg(
+        F.sum("_d_cpu").cast("decimal(38,18)").alias("cpu_load"), F.sum("_d_mem").cast("decimal(38,18)").alias("memory_load"),
+        F.count(F.lit(1)).alias("events"))
+
+
+def _states(events: DataFrame) -> DataFrame:
+    """Each task's last event and what it says about the task, its last machine, and its schedules."""
+    order, code = order_key(task_order()), F.col("_last.event_type")
+    state = F.when(code.isin(SUBMIT, UPDATE_PENDING), "pending").when(code.isin(SCHEDULE, UPDATE_RUNNING), "running").when(
+        code.isin(*ENDINGS), "dead")
+    return events.groupBy(*TASK_KEY).agg(
+        F.max_by(F.struct("time_us", "event_type"), order).alias("_last"),
+        F.max_by("machine_id", F.when(F.col("machine_id").isNotNull(), order)).alias("machine_id"),
+        F.count_if(F.col("event_type") == SCHEDULE).alias("schedules"),
+    ).select(*TASK_KEY, F.col("_last.time_us").alias("last_time_us"), code.alias("last_event_type"), state.alias("state"),
+             "machine_id", "schedules")
+
+
+LOADS = TaskResult(_loads, ("machine_id",), {
+    "machine_id": "long", "cpu_load": "decimal(38,18)", "memory_load": "decimal(38,18)", "events": "long"}, repeats=True)
+STATES = TaskResult(_states, (), {
+    "last_time_us": "long", "last_event_type": "int", "state": "string", "machine_id": "long", "schedules": "long"})
+ATTEMPTS = TaskResult(attempts.task_attempts, ("attempt",), {
+    "attempt": "int", "machine_id": "long", "schedule_us": "long", "end_us": "long", "end_type": "int", "runtime_us": "long"})
+
+
+def _start(result: TaskResult, stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
+    keep_state_on_disk(stream.sparkSession)
+    event = F.struct(*[c for c in stream.columns if c not in TASK_KEY])
+    held = (F.collect_list if result.repeats else F.collect_set)(event)
+    known = stream.filter("job_id IS NOT NULL AND task_index IS NOT NULL").groupBy(*TASK_KEY).agg(held.alias("_events"))
+
+    def changed(batch: DataFrame, batch_id: int) -> DataFrame:
+        rows = result.derive(batch.select(*TASK_KEY, F.inline("_events")))
+        return rows.select(*TASK_KEY, *result.values, F.lit(batch_id).cast("long").alias("version"))
+
+    return start_partials(known, changed, result.latest, target, checkpoint, output_mode="update", **trigger)
+
+
+def _read(result: TaskResult, spark: SparkSession, target: str) -> DataFrame:
+    return result.latest(read_partials(spark, target, result.schema)).select(*TASK_KEY, *result.values)
+
+
+def start_machine_load(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Maintain the CPU and memory requested on each machine; repeated events count."""
+    return _start(LOADS, stream, target, checkpoint, **trigger)
 
 
 def machine_load(spark: SparkSession, target: str) -> DataFrame:
-    """Current requested load per machine: the sum of what each task contributes by its latest version."""
-    versions = spark.read.schema(StructType.fromDDL(LOAD_VERSIONS)).parquet(target)
-    latest = latest_per_key(versions, ["job_id", "task_index", "machine_id"], [F.col("version")],
-                            ["cpu_load", "memory_load", "events"])
-    return latest.groupBy("machine_id").agg(
-        F.sum("cpu_load").cast("double").alias("cpu_load"),
-        F.sum("memory_load").cast("double").alias("memory_load"),
-        F.sum("events").cast("bigint").alias("events"),
-    )
+    """Current requested load per machine: the sum of what its tasks add to it."""
+    return _read(LOADS, spark, target).groupBy("machine_id").agg(
+        F.sum("cpu_load").cast("double").alias("cpu_load"), F.sum("memory_load").cast("double").alias("memory_load"),
+        F.sum("events").alias("events"))
 
 
-def start_task_state(stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Maintain every task's current state, machine and schedule count (repeats ignored)."""
-    step = _stateful(task_summary, _task_frame, distinct=True)
-    return _start(stream, step, TASK_VERSIONS, target, checkpoint, available_now)
+def start_task_state(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Maintain every task's current state, machine and schedule count; repeats are ignored."""
+    return _start(STATES, stream, target, checkpoint, **trigger)
 
 
 def task_state(spark: SparkSession, target: str) -> DataFrame:
-    """Current task states: the latest emitted version of each task."""
-    versions = spark.read.schema(StructType.fromDDL(TASK_VERSIONS)).parquet(target)
-    return latest_per_key(
-        versions, ["job_id", "task_index"], [F.col("version")],
-        ["last_time_us", "last_event_type", "state", "machine_id", "schedules"],
-    )
+    """Current task states."""
+    return _read(STATES, spark, target)
 
 
-def start_task_attempts(stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Turn task events into attempt records, re-emitting an attempt whenever it changes."""
-    step = _stateful(task_attempt_rows, _attempt_frame, distinct=True)
-    return _start(stream, step, ATTEMPT_VERSIONS, target, checkpoint, available_now)
+def start_task_attempts(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Turn task events into attempt records, written again whenever late events change them."""
+    return _start(ATTEMPTS, stream, target, checkpoint, **trigger)
 
 
 def task_attempts(spark: SparkSession, target: str) -> DataFrame:
-    """Current attempts: the latest emitted version of each (task, attempt)."""
-    versions = spark.read.schema(StructType.fromDDL(ATTEMPT_VERSIONS)).parquet(target)
-    latest = latest_per_key(
-        versions, ["job_id", "task_index", "attempt"], [F.col("version")],
-        ["machine_id", "schedule_us", "end_us", "end_type"],
-    )
-    return latest.select(
-        "job_id", "task_index", "attempt", "machine_id", "schedule_us", "end_us", "end_type",
-        (F.col("end_us") - F.col("schedule_us")).alias("runtime_us"),
-    )
-
+    """Current attempts, open ones included."""
+    return _read(ATTEMPTS, spark, target)

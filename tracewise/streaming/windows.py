@@ -11,21 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tracewise import schema as S
 from tracewise.functions.time import time_bucket
 from tracewise.streaming.partials import read_partials, start_partials
 
-EVICTION_PARTIAL = StructType([
-    StructField("machine_id", LongType()), StructField("window_start_us", LongType()),
-    StructField("job_id", LongType()), StructField("task_index", LongType()), StructField("rows", LongType()),
-])
-
-USAGE_PARTIAL = StructType([
-    StructField("machine_id", LongType()), StructField("window_start_us", LongType()),
-    StructField("rows", LongType()), StructField("cpu_used", DoubleType()), StructField("peak_memory", DoubleType()),
-])
+EVICTION_PARTIAL = "machine_id long, window_start_us long, job_id long, task_index long, rows long"
+USAGE_PARTIAL = "machine_id long, window_start_us long, rows long, cpu_used double, peak_memory double"
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, *, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +33,7 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, *, files_p
     return reader.parquet(source)
 
 
-def eviction_partial(batch: DataFrame) -> DataFrame:
+def eviction_partial(batch: DataFrame, batch_id: int) -> DataFrame:
     """Evictions of one batch per (machine, 5-minute window, task)."""
     ev = batch.filter((F.col("event_type") == S.EVICT) & (F.col("time_us") > 0) & F.col("machine_id").isNotNull())
     return ev.groupBy(
@@ -48,10 +41,15 @@ def eviction_partial(batch: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def merge_evictions(parts: DataFrame) -> DataFrame:
+    """Partial counts of several batches as one per (machine, window, task)."""
+    return parts.groupBy("machine_id", "window_start_us", "job_id", "task_index").agg(F.sum("rows").alias("rows"))
+
+
 def start_eviction_counts(spark: SparkSession, source: str, target: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Start counting evictions per machine and 5-minute window from task event files."""
     stream = read_stream(spark, source, S.TASK_EVENTS, files_per_batch=trigger.pop("files_per_batch", None))
-    return start_partials(stream, eviction_partial, target, checkpoint, **trigger)
+    return start_partials(stream, eviction_partial, merge_evictions, target, checkpoint, **trigger)
 
 
 def eviction_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -63,7 +61,7 @@ def eviction_counts(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def usage_partial(batch: DataFrame) -> DataFrame:
+def usage_partial(batch: DataFrame, batch_id: int) -> DataFrame:
     """Measured use of one batch per (machine, 5-minute window)."""
     length = (F.col("end_us") - F.col("start_us")).cast("double")
     rows = batch.filter(F.col("end_us") > F.col("start_us"))
@@ -74,16 +72,18 @@ def usage_partial(batch: DataFrame) -> DataFrame:
     )
 
 
+def merge_usage(parts: DataFrame) -> DataFrame:
+    """Partial use of several batches as one row per (machine, window)."""
+    return parts.groupBy("machine_id", "window_start_us").agg(
+        F.sum("rows").alias("rows"), F.sum("cpu_used").alias("cpu_used"), F.max("peak_memory").alias("peak_memory"))
+
+
 def start_usage_windows(spark: SparkSession, source: str, target: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Start aggregating measured CPU and memory per machine and 5-minute window."""
     stream = read_stream(spark, source, S.TASK_USAGE, files_per_batch=trigger.pop("files_per_batch", None))
-    return start_partials(stream, usage_partial, target, checkpoint, **trigger)
+    return start_partials(stream, usage_partial, merge_usage, target, checkpoint, **trigger)
 
 
 def usage_windows(spark: SparkSession, target: str) -> DataFrame:
     """Current usage windows: rows, CPU used and peak memory per machine and window."""
-    parts = read_partials(spark, target, USAGE_PARTIAL)
-    return parts.groupBy("machine_id", "window_start_us").agg(
-        F.sum("rows").cast("bigint").alias("rows"), F.sum("cpu_used").alias("cpu_used"),
-        F.max("peak_memory").alias("peak_memory"),
-    )
+    return merge_usage(read_partials(spark, target, USAGE_PARTIAL))
