@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracewise.llm import bpe, mixing, pii, quality, simhash
-from tracewise.sources.paths import materialize
+from tracewise.sources.paths import discard, materialize
 from tracewise.sources.tables import read_table
 
 
@@ -70,8 +70,14 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents`` and return the last one's result.
+
+    A stage's table is removed once the next one is written.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        if last is not None:
+            discard(last)
+        last = docs
     return docs
