@@ -57,5 +57,5 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def written(fingerprint: Column) -> Column:
-    """A fingerprint as text: 16 hex digits per hash."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    """A fingerprint as text: the first 8 hex digits of each hash, which tell the shingles of two texts apart."""
+    return F.array_join(F.transform(fingerprint, lambda h: F.substring(F.lpad(F.lower(F.hex(h)), 16, "0"), 1, 8)), "")
