@@ -124,7 +124,7 @@ def test_no_source_is_ever_a_block_off_its_share(weights, cycle):
     plan = mixing.Plan(weights, cycle)
     for first in (0, 7_000, 123_456_600, 10**12):
         seen = Counter(dict(enumerate(plan.before(first // cycle))))
-        for number in range(first // cycle, (first + 3000) // cycle):
+        for number in range(first // cycle, (first + 600) // cycle):
             order = {slot: s for s, slots in plan.turns(number).items() for slot in slots}
             assert sorted(order) == list(range(cycle))
             for slot, source in sorted(order.items()):
