@@ -47,6 +47,8 @@ def test_runs_on_empty_trace(spark, empty_trace, name):
         assert [tuple(r) for r in rows] == [("all", None, None, 0, 0)]
     elif name == "request_usage_correlation":
         assert sorted(tuple(r) for r in rows) == [(r, 0, None, None) for r in ("cpu", "disk", "memory")]
+    elif name == "rightsizing_effect":
+        assert sorted(tuple(r) for r in rows) == [(s, None, None, None, 0.0, 0.0) for s in ("as_recommended", "as_requested")]
     elif name == "trace_analysis_run":
         assert len(rows) > 10
     else:

@@ -9,9 +9,11 @@ from tracewise import jobs
 from tracewise.plans import activity as V
 from tracewise.plans import allocation as L
 from tracewise.plans import attempts as A
+from tracewise.plans import capacity as C
 from tracewise.plans import efficiency as E
 from tracewise.plans import machines as M
 from tracewise.plans import quality as Q
+from tracewise.plans import reliability as B
 from tracewise.plans import rescheduling as R
 from tracewise.plans import resources as X
 from tracewise.plans import workload as W
@@ -82,6 +84,12 @@ CASES = {
     "removal_task_impact": (jobs.removal_task_impact, L.REMOVAL_TASK_IMPACT_SQL),
     "request_recommendations": (jobs.request_recommendations, E.REQUEST_RECOMMENDATIONS_SQL),
     "neighbour_slowdown": (jobs.neighbour_slowdown, E.NEIGHBOUR_SLOWDOWN_SQL),
+    "program_cost_changes": (jobs.program_cost_changes, E.PROGRAM_COST_CHANGES_SQL),
+    "cluster_headroom": (jobs.cluster_headroom, C.CLUSTER_HEADROOM_SQL),
+    "rightsizing_effect": (jobs.rightsizing_effect, C.RIGHTSIZING_EFFECT_SQL),
+    "suspect_machines": (jobs.suspect_machines, B.SUSPECT_MACHINES_SQL),
+    "failures_by_machine_attribute": (jobs.failures_by_machine_attribute, B.FAILURES_BY_MACHINE_ATTRIBUTE_SQL),
+    "job_stragglers": (jobs.job_stragglers, B.JOB_STRAGGLERS_SQL),
     "machine_concurrency_peak": (jobs.machine_concurrency_peak, A.MACHINE_CONCURRENCY_PEAK_SQL),
     "machine_migration_components": (jobs.machine_migration_components, A.MACHINE_MIGRATION_COMPONENTS_SQL),
     "preemption_links": (jobs.preemption_links, A.PREEMPTION_LINKS_SQL),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracewise.plans import activity, allocation, attempts, efficiency, machines, quality, rescheduling, resources, workload
+from tracewise.plans import activity, allocation, attempts, capacity, efficiency, machines, quality, reliability, rescheduling, resources, workload
 from tracewise.sources.paths import fresh_dir
 from tracewise.sources.tables import Trace
 
@@ -326,6 +326,34 @@ def neighbour_slowdown(spark: SparkSession, trace_dir: str) -> DataFrame:
     return efficiency.neighbour_slowdown(_trace(spark, trace_dir).task_usage)
 
 
+def program_cost_changes(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return efficiency.program_cost_changes(t.job_events, t.task_usage)
+
+
+def cluster_headroom(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return capacity.cluster_headroom(t.machine_events, t.task_events, request_distribution(spark, trace_dir))
+
+
+def rightsizing_effect(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return capacity.rightsizing_effect(t.machine_events, t.job_events, t.task_events, request_recommendations(spark, trace_dir))
+
+
+def suspect_machines(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return reliability.suspect_machines(attempts.task_attempts(_trace(spark, trace_dir).task_events))
+
+
+def failures_by_machine_attribute(spark: SparkSession, trace_dir: str) -> DataFrame:
+    t = _trace(spark, trace_dir)
+    return reliability.failures_by_machine_attribute(attempts.task_attempts(t.task_events), t.machine_attributes)
+
+
+def job_stragglers(spark: SparkSession, trace_dir: str) -> DataFrame:
+    return reliability.job_stragglers(attempts.task_attempts(_trace(spark, trace_dir).task_events))
+
+
 def machine_concurrency_peak(spark: SparkSession, trace_dir: str) -> DataFrame:
     t = _trace(spark, trace_dir)
     return attempts.machine_concurrency_peak(attempts.task_attempts(t.task_events), t.task_events)

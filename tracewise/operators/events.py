@@ -301,6 +301,20 @@ def asof_join(
     )
 
 
+def join_busy_keys(rows: DataFrame, table: DataFrame, key: str, count: str, *, share: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row per key and in ``count`` the rows of that key.
+
+    Keys with more than one in ``share`` of all counted rows, at most
+    ``share`` keys, are broadcast, so their rows are never gathered in one task.
+    """
+    busy = F.col(count) * share > table.agg(F.sum(count)).scalar()
+    others = [c for c in table.columns if c != key]
+    marked = rows.join(F.broadcast(table.filter(busy).select(key, F.struct(*others).alias("_busy"))), key, "left")
+    rest = marked.filter(F.col("_busy").isNull()).drop("_busy").join(table.filter(~busy), key)
+    return marked.filter(F.col("_busy").isNotNull()).select(
+        *rows.columns, *[F.col(f"_busy.{c}").alias(c) for c in others]).unionByName(rest)
+
+
 def _size_class(value: Column, digits: int) -> Column:
     """A number that never falls as ``value`` rises, equal for values alike in their first ``digits`` digits."""
     size = F.abs(value.cast("double"))

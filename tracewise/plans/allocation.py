@@ -64,8 +64,8 @@ def hourly_means(spans: DataFrame, group: str, start: str, end: str, values: lis
         *[(F.when(first, F.col(f"_{v}")).otherwise(F.col(f"_{v}_later")).cast("double") / HOUR_US).alias(v) for v in values])
 
 
-def hourly_allocation_by_priority(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
-    """Per hour and priority group, the CPU and memory that running tasks request and use.
+def requested_spans(task_events: DataFrame) -> DataFrame:
+    """What running tasks request, from ``_from`` to ``_to``, with the task's priority group.
 
     A SCHEDULE or UPDATE_RUNNING holds its request until the task's next
     event, or else until the log's last time.  A task's group is that of its
@@ -80,10 +80,14 @@ def hourly_allocation_by_priority(task_events: DataFrame, task_usage: DataFrame)
     ordered = events.select(
         *TASK, "event_type", "cpu_request", "memory_request", within.alias("_from"), F.lead(within).over(line).alias("_to"),
         priority_group(F.min_by("priority", scheduled).over(whole)).alias("priority_group"))
-    requested = ordered.filter(F.col("event_type").isin(SCHEDULE, UPDATE_RUNNING)).select(
+    return ordered.filter(F.col("event_type").isin(SCHEDULE, UPDATE_RUNNING)).select(
         "priority_group", "_from", F.coalesce("_to", last).alias("_to"),
         F.col("cpu_request").alias("cpu_requested"), F.col("memory_request").alias("memory_requested"))
-    groups = task_events.filter(scheduled.isNotNull()).groupBy(*TASK).agg(
+
+
+def hourly_allocation_by_priority(task_events: DataFrame, task_usage: DataFrame) -> DataFrame:
+    """Per hour and priority group, the CPU and memory that running tasks request and use; see :func:`requested_spans`."""
+    groups = task_events.filter(F.col("event_type") == SCHEDULE).groupBy(*TASK).agg(
         priority_group(F.min_by("priority", order_key(task_order()))).alias("_group"))
     used = distinct_by_task(task_usage, [*TASK, "start_us", "end_us", "cpu_rate", "canonical_memory"]).join(
         groups, list(TASK), "left").select(
@@ -91,7 +95,7 @@ def hourly_allocation_by_priority(task_events: DataFrame, task_usage: DataFrame)
         F.col("cpu_rate").alias("cpu_used"), F.col("canonical_memory").alias("memory_used"))
     columns = ["cpu_requested", "memory_requested", "cpu_used", "memory_used"]
     return (
-        hourly_means(requested, "priority_group", "_from", "_to", columns[:2])
+        hourly_means(requested_spans(task_events), "priority_group", "_from", "_to", columns[:2])
         .join(hourly_means(used, "priority_group", "start_us", "end_us", columns[2:]), ["hour", "priority_group"], "full")
         .select("hour", "priority_group", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in columns]))
 

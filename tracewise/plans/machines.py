@@ -193,6 +193,12 @@ def machine_state(machine_events: DataFrame) -> DataFrame:
     ).withColumn("present", F.col("event_type") != REMOVE)
 
 
+def trace_hours(machine_events: DataFrame) -> DataFrame:
+    """Every ``hour`` from 0 to that of the last machine event within the trace."""
+    last = machine_events.filter(F.col("time_us") < AFTER_TRACE_US).agg(hour_of(F.max("time_us")).alias("_last"))
+    return last.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_last"))).alias("hour"))
+
+
 def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
     """Per hour of the trace: machines up and the CPU and memory they offer.
 
@@ -221,14 +227,11 @@ def cluster_capacity_timeline(machine_events: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(F.sum("d_up").alias("d_up"), F.sum("d_cpus").alias("d_cpus"), F.sum("d_memory").alias("d_memory"))
     )
-    hours = machine_events.filter(F.col("time_us") < AFTER_TRACE_US).agg(hour_of(F.max("time_us")).alias("_last")).select(
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_last"))).alias("hour")
-    )
     running = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Deltas before hour 0 cannot occur (times are not negative); deltas past the
     # last hour fall outside the timeline and are dropped by the join.
     return (
-        hours.join(deltas, "hour", "left")
+        trace_hours(machine_events).join(deltas, "hour", "left")
         .select(
             "hour",
             F.coalesce(F.sum("d_up").over(running), F.lit(0)).cast("bigint").alias("machines_up"),
