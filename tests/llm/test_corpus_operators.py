@@ -48,9 +48,10 @@ def test_repeats_in_a_text_longer_than_a_stretch(documents):
     assert bytes(row.kept).decode() == noise[:1_048_000] + noise[1_049_500:]
 
 
-def test_near_vectors_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "LEAF", 40)
-    monkeypatch.setattr(neighbours, "PART", 64)
+@pytest.mark.parametrize("sample", [50_000, 20])  # with 20, leaves are split further on samples of their own
+def test_near_vectors_match_all_pairs(spark, monkeypatch, sample):
+    for name, value in {"LEAF": 40, "PART": 64, "SAMPLE": sample, "INNER": 100, "_STREAM": 90}.items():
+        monkeypatch.setattr(neighbours, name, value)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(60, 16))
     vectors = [(c + rng.normal(size=16) * 0.25).tolist() for c in centres for _ in range(8)]
@@ -66,6 +67,20 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(len(vectors), len(rows)))
 
 
+def test_large_leaves_are_split_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 50)
+    monkeypatch.setattr(neighbours, "INNER", 1000)
+    monkeypatch.setattr(neighbours, "_STREAM", 700)
+    rng = np.random.default_rng(2)
+    rows = [(i, 1, v.tolist(), [i % 2, 2]) for i, v in enumerate(rng.normal(size=(4000, 16)))]
+    placed = spark.createDataFrame(rows, "id long, copies long, vector array<double>, leaves array<long>")
+    found = neighbours._split_leaves(placed).collect()
+    sizes = Counter(leaf for r in found for leaf in r.leaves)
+    assert {r.id: r.vector for r in found} == {r[0]: r[2] for r in rows} and len(found) == len(rows)
+    assert all({leaf >> 14 for leaf in r.leaves} == {r.id % 2, 2} for r in found)
+    assert max(sizes.values()) < 150 and np.median(list(sizes.values())) > 25
+
+
 def _smallest_capacity(sizes, shards):
     def fits(capacity):
         used, room = 0, 0

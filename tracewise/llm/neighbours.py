@@ -4,11 +4,17 @@ Each tree splits the vectors again and again at the median of their projection
 on a random direction.  Vectors close to a split go to both sides, so near
 neighbours seldom part, and a pair that one tree parts is found by another.
 Within the leaves every pair is compared exactly, so no false link is reported.
+
+All tasks know the upper splits, whose size is limited.  Where a table is so
+large that their leaves hold too many vectors, each leaf is split further on a
+sample of its own, by trees that only the tasks with its vectors read.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from itertools import count as numbers_from
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +28,12 @@ from tracewise.sources.paths import materialize
 TREES = 8
 LEAF = 512  # vectors a leaf should hold
 SPILL = 0.02  # distance from a split within which vectors go to both sides; vectors have length 1
-SAMPLE = 50_000  # vectors that the splits are fitted on
+SAMPLE = 50_000  # vectors that the upper splits are fitted on
+FOREST = 64 << 20  # bytes that the upper splits may take, about
+FIT = 8  # sampled vectors that a leaf needs, so that its edges lie well
+INNER = 8192  # vectors of a leaf that its further splits are fitted on, about
+_INNER_LEAVES = 1 << 14  # more than a leaf can be split into at once
+_STREAM = 1 << 18  # vectors of a leaf that one task splits further, about
 # A leaf that holds more (vectors too alike to split) is dealt into parts, and every two parts meet in a task.
 PART = 4096
 _ROWS = 512  # rows of a similarity matrix made at once
@@ -152,12 +163,79 @@ def usable(vector: str) -> F.Column:
     return F.coalesce(F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _forest(vectors: DataFrame, rows: int, trees: int) -> list[Split | int]:
-    """Fit all trees on a sample of at most SAMPLE vectors, chosen by hash."""
+def _forest(vectors: DataFrame, rows: int, trees: int) -> tuple[list[Split | int], float]:
+    """All trees, fitted on a sample of at most SAMPLE vectors chosen by hash, and how many vectors their leaves hold."""
     sample = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"].combine_chunks()
     known = _unit(_matrix(sample.chunk(0) if isinstance(sample, pa.ChunkedArray) else sample))
+    # Spilled vectors make for some four times as many splits as there would be without.
+    leaf = max(LEAF * len(known) / rows, FIT, 4 * trees * known.nbytes / FOREST)
     numbers, random = iter(range(1 << 62)), np.random.default_rng(5)
-    return [grow(known, LEAF * len(known) / rows, random, numbers) for _ in range(trees)]
+    return [grow(known, leaf, random, numbers) for _ in range(trees)], leaf * rows / len(known)
+
+
+def _grow_within(wanted: int):
+    """Grow a tree for each leaf, with leaves of ``wanted`` vectors, from its sampled vectors; they come sorted by leaf."""
+
+    def grown(leaf: int, size: int, held: list[np.ndarray]) -> pa.RecordBatch:
+        known = _unit(np.concatenate(held))
+        tree = grow(known, max(wanted * len(known) / size, FIT), np.random.default_rng(leaf), numbers_from())
+        return pa.RecordBatch.from_arrays([pa.array([leaf], pa.int64()), pa.array([pickle.dumps(tree)], pa.binary())], ["leaf", "tree"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaf, size, held = -1, 0, []
+        for batch in batches:
+            of = batch["leaf"].to_numpy()
+            edges = np.flatnonzero(np.append(True, of[1:] != of[:-1])) if len(of) else []
+            for low, high in zip(edges, [*edges[1:], len(of)]):
+                if held and leaf != of[low]:
+                    yield grown(leaf, size, held)
+                    held = []
+                leaf, size = int(of[low]), batch["size"][int(low)].as_py()
+                held.append(_matrix(batch["vector"].slice(low, high - low)))
+        if held:
+            yield grown(leaf, size, held)
+
+    return run
+
+
+def _place_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The new leaves of vectors, which come sorted by leaf, each leaf's tree before its vectors."""
+    tree = 0
+    for batch in batches:
+        leaf, trees = batch["leaf"].to_numpy(), batch["tree"]
+        starts = np.flatnonzero(trees.is_valid().to_numpy(zero_copy_only=False))
+        for low, high in zip([0, *starts], [*starts, len(leaf)]):
+            if low < high and trees[int(low)].is_valid:
+                tree, low = pickle.loads(trees[int(low)].as_py()), low + 1
+            if low == high:
+                continue
+            ids = batch["id"].slice(low, high - low).to_numpy()
+            for number, rows in leaves_of(tree, _unit(_matrix(batch["vector"].slice(low, high - low)))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[rows]), pa.array(np.full(len(rows), leaf[low] * _INNER_LEAVES + number))], ["id", "leaf"])
+
+
+def _split_leaves(placed: DataFrame) -> DataFrame:
+    """``placed`` with every leaf split further by a tree fitted on a sample of its vectors.
+
+    A leaf's tree goes only to the tasks that hold its vectors, and a leaf of
+    many vectors is dealt to several tasks.
+    """
+    inside = placed.select("id", "vector", F.explode("leaves").alias("leaf"))
+    sizes = inside.groupBy("leaf").agg(F.count(F.lit(1)).alias("size"))
+    parts = F.ceil(F.col("size") / _STREAM).cast("int")
+    inside = materialize(inside.join(sizes, "leaf").withColumn("part", F.pmod("id", parts).cast("int")), "leaf-vectors")
+    chosen = F.pmod(F.xxhash64("id", "leaf"), "size") < INNER
+    trees = materialize(inside.filter(chosen).select("leaf", "size", "vector").repartition("leaf").sortWithinPartitions("leaf").mapInArrow(
+        _grow_within(LEAF), "leaf long, tree binary"), "leaf-trees")
+    first = trees.join(sizes, "leaf").select(
+        "leaf", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "tree", F.lit(None).cast("long").alias("id"),
+        F.lit(None).cast(inside.schema["vector"].dataType).alias("vector"))
+    rows = first.unionByName(inside.select("leaf", "part", F.lit(None).cast("binary").alias("tree"), "id", "vector"))
+    found = rows.repartition("leaf", "part").sortWithinPartitions("leaf", "part", F.col("tree").isNull()).mapInArrow(
+        _place_within, "id long, leaf long")
+    leaves = found.groupBy("id").agg(F.collect_list("leaf").alias("leaves"))  # some tens for each vector
+    return placed.drop("leaves").join(leaves, "id")
 
 
 def near_vectors(embeddings: DataFrame, *, least: float = 0.9, trees: int = TREES) -> DataFrame:
@@ -197,7 +275,8 @@ def near_vectors(embeddings: DataFrame, *, least: float = 0.9, trees: int = TREE
 
 def _leaf_links(vectors: DataFrame, count: int, least: float, trees: int) -> DataFrame:
     """Links between vectors of one length: ``src``, a vector it is connected to, and the weight of new links."""
-    forest = vectors.sparkSession.sparkContext.broadcast(_forest(vectors, count, trees))
+    upper, held = _forest(vectors, count, trees)
+    forest = vectors.sparkSession.sparkContext.broadcast(upper)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,6 +292,9 @@ def _leaf_links(vectors: DataFrame, count: int, least: float, trees: int) -> Dat
 
     placed = vectors.select("id", "copies", "vector").mapInArrow(
         place, vectors.select("id", "copies", "vector", F.array(F.lit(0).cast("long")).alias("leaves")).schema)
+    while held > 2 * LEAF:
+        placed = _split_leaves(materialize(placed, "placed-vectors"))
+        held *= FIT / INNER
     inside = placed.withColumn("leaf", F.explode("leaves"))
     large = inside.groupBy("leaf").count().filter(F.col("count") > PART).select(
         F.col("leaf").alias("_large"), F.ceil(F.col("count") / (PART // 2)).cast("int").alias("_parts"))
