@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
-from tests.support import to_pandas
+from tests.support import to_pandas, trace_dir
 from tracewise.plans import allocation, efficiency
 from tracewise.schema import AFTER_TRACE_US, HOUR_US
 
@@ -40,6 +41,20 @@ def test_allocation_after_the_trace_and_without_requests(spark):
         (0, "production_tier", 0.75, 0.125, 0.0, 0.0), (0, "unknown", 0.0, 0.0, 0.5, 0.0), (1, "production_tier", 1.0, 0.25, 0.0, 0.0)]
 
 
+def test_rows_are_told_apart_by_which_value_is_missing(spark):
+    rows = spark.createDataFrame([(1, 0, 0.5, None), (1, 0, None, 0.5), (1, 0, None, 0.5), (1, 1, None, None), (1, 1, None, None)],
+                                 "job_id long, task_index long, a double, b double")
+    assert sorted(map(tuple, allocation.distinct_by_task(rows, ["job_id", "task_index"]).collect())) == [(1, 0), (1, 0), (1, 1)]
+
+
+def test_spans_and_distinct_rows_need_no_hash_table_of_all_rows(spark):
+    path = trace_dir("sf0.001")
+    events, usage = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("task_events", "task_usage"))
+    for df in (allocation.requested_spans(events), allocation.distinct_by_task(usage, ["job_id", "task_index", "cpu_rate"])):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and not re.search(r"Aggregate\(keys=\[\w", plan)
+
+
 def test_removals_hit_attempts_that_run_or_end_just_then(spark):
     events = spark.createDataFrame([(100, 1, 1), (100, 1, 1), (900, 1, 1), (50, 2, 1), (60, 1, 0)], "time_us long, machine_id long, event_type int")
     runs = spark.createDataFrame(

@@ -23,10 +23,15 @@ def distinct_by_task(df: DataFrame, columns: list[str]) -> DataFrame:
     """``columns``, which include the task's key, of the distinct rows of ``df``.
 
     Rows are told apart by a hash of all their columns, so only those needed
-    are shuffled, by task; later steps per task need no further shuffle.
+    are shuffled, by task; later steps per task need no further shuffle or
+    sort.  Repeats are found next to each other in sorted rows: a hash table
+    of all rows takes several times the memory.
     """
-    narrow = df.select(*columns, F.xxhash64(*df.columns).alias("_row"))
-    return narrow.repartition(*TASK).dropDuplicates().drop("_row")
+    # The hash passes over NULLs, so it also takes in which columns are NULL.
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    before = F.lag("_row").over(Window.partitionBy(*TASK).orderBy("_row"))
+    marked = df.select(*columns, row.alias("_row")).withColumn("_repeats", F.col("_row").eqNullSafe(before))
+    return marked.filter(~F.col("_repeats")).drop("_row", "_repeats")
 
 
 def hourly_means(spans: DataFrame, group: str, start: str, end: str, values: list[str]) -> DataFrame:
@@ -69,19 +74,19 @@ def requested_spans(task_events: DataFrame) -> DataFrame:
 
     A SCHEDULE or UPDATE_RUNNING holds its request until the task's next
     event, or else until the log's last time.  A task's group is that of its
-    first SCHEDULE.
+    first SCHEDULE.  All but the last of repeated rows hold it for no time, so
+    they need not be removed.
     """
     last = task_events.filter(F.col("time_us") < AFTER_TRACE_US).agg(F.max("time_us")).scalar()
     within = F.when(F.col("time_us") == AFTER_TRACE_US, last).otherwise(F.col("time_us"))
-    events = task_events.repartition(*TASK).dropDuplicates()
     line = Window.partitionBy(*TASK).orderBy(*task_order())
-    whole = Window.partitionBy(*TASK)
-    scheduled = F.when(F.col("event_type") == SCHEDULE, order_key(task_order()))
-    ordered = events.select(
-        *TASK, "event_type", "cpu_request", "memory_request", within.alias("_from"), F.lead(within).over(line).alias("_to"),
-        priority_group(F.min_by("priority", scheduled).over(whole)).alias("priority_group"))
+    whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scheduled = F.when(F.col("event_type") == SCHEDULE, F.struct("priority"))
+    ordered = task_events.select(
+        "event_type", "cpu_request", "memory_request", within.alias("_from"), F.lead(within).over(line).alias("_to"),
+        F.first(scheduled, ignorenulls=True).over(whole).alias("_first"))
     return ordered.filter(F.col("event_type").isin(SCHEDULE, UPDATE_RUNNING)).select(
-        "priority_group", "_from", F.coalesce("_to", last).alias("_to"),
+        priority_group("_first.priority").alias("priority_group"), "_from", F.coalesce("_to", last).alias("_to"),
         F.col("cpu_request").alias("cpu_requested"), F.col("memory_request").alias("memory_requested"))
 
 
