@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,25 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch, sample):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(len(vectors), len(rows)))
 
 
+@pytest.mark.parametrize("least", [0.99, 0.6, -1.0])  # no links, some, and all pairs
+@pytest.mark.parametrize("parts", [1, 2])
+def test_each_link_counts_in_the_first_leaf_that_holds_it(least, parts):
+    rng = np.random.default_rng(4)
+    vectors, weight, part = rng.normal(size=(700, 6)), rng.integers(1, 5, 700), rng.integers(0, parts, 700)
+    lists = [sorted({7, *rng.choice(12, rng.integers(0, 4)).tolist()}) for _ in vectors]
+    leaves = neighbours._padded(pa.array([[0], *lists], pa.list_(pa.int64())).slice(1))
+    assert [[x for x in row if x >= 0] for row in leaves.tolist()] == lists
+    count, first = neighbours.compare(vectors, weight, leaves, 7, part, least)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= least) & ~np.eye(700, dtype=bool) & ((part[:, None] != part) | (parts == 1))
+    shared = np.array([[any(x < 7 for x in a & b) for b in map(set, lists)] for a in map(set, lists)])
+    assert (count == (linked & ~shared) @ weight).all()
+    lowest = np.arange(700)
+    for _ in range(700):
+        lowest = np.minimum(lowest, np.where(linked, lowest, 700).min(1))
+    assert (first == lowest).all()
+
+
 def test_large_leaves_are_split_in_tasks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAF", 50)
     monkeypatch.setattr(neighbours, "INNER", 1000)

Near-duplicate embeddings: look further only at vectors that have a link

Symptom: embedding_duplicates spent most of its CPU time in Python, comparing the vectors within leaves.
Evidence: one stage took 41 of some 62 task seconds over 51,282 vectors; more than half of that went into turning lists of leaves into Python numbers, most of the rest into testing every pair for shared leaves, though few pairs are linked.
Fix: lists of leaves become arrays in one step, and only vectors with a link are tested for shared leaves and grouped.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 340 -> 255 s, shuffle 0.71 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4268 -> 1050 s, shuffle 13.19 -> 13.21 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 374 -> 261 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -99,12 +99,7 @@ def compare(vectors: np.ndarray, weight: np.ndarray, leaves: np.ndarray, here: i
     leaf counts them.  With two parts only pairs across them are compared.
     """
     n = len(vectors)
-    unit, linked, count = _unit(vectors), np.zeros((n, n), bool), np.zeros(n, np.int64)
-    earlier = np.unique(leaves[(leaves >= 0) & (leaves < here)])
-    member = np.zeros((n, len(earlier)), np.float32)
-    for column in leaves.T:
-        rows = np.flatnonzero((column >= 0) & (column < here))
-        member[rows, np.searchsorted(earlier, column[rows])] = 1
+    unit, linked = _unit(vectors), np.zeros((n, n), bool)
     crossing = part.min() != part.max()
     for low in range(0, n, _ROWS):
         rows = slice(low, min(low + _ROWS, n))
@@ -113,29 +108,56 @@ def compare(vectors: np.ndarray, weight: np.ndarray, leaves: np.ndarray, here: i
         if crossing:
             close &= part[rows, None] != part
         linked[rows] = close
-        if len(earlier):
-            close = close & (member[rows] @ member.T == 0)
-        count[rows] = close @ weight
+    count, first = np.zeros(n, np.int64), np.arange(n)
+    # Most vectors of a leaf have no link and need no further look. Rounding can show a link from one side only.
+    near = np.flatnonzero(linked.any(0) | linked.any(1))
+    if len(near):
+        linked = linked[np.ix_(near, near)]
+        count[near] = _new_weight(linked, weight[near], leaves[near], here)
+        first[near] = near[_first_linked(linked)]
+    return count, first
+
+
+def _new_weight(linked: np.ndarray, weight: np.ndarray, leaves: np.ndarray, here: int) -> np.ndarray:
+    """Weight that each vector is linked to, without pairs that share a leaf with a number below ``here``."""
+    lower = (leaves >= 0) & (leaves < here)
+    earlier, column = np.unique(leaves[lower], return_inverse=True)
+    member = np.zeros((len(leaves), len(earlier)), np.float32)
+    member[np.nonzero(lower)[0], column] = 1
+    count = np.zeros(len(leaves), np.int64)
+    for low in range(0, len(leaves), _ROWS):
+        rows = slice(low, low + _ROWS)
+        count[rows] = (linked[rows] & (member[rows] @ member.T == 0)) @ weight
+    return count
+
+
+def _first_linked(linked: np.ndarray) -> np.ndarray:
+    """The lowest row that links lead to from each row."""
+    n = len(linked)
     first = np.arange(n)
     while True:
         lower = np.minimum(first, np.where(linked, first, n).min(1))
         lower = lower[lower]
         if (lower == first).all():
-            return count, first
+            return first
         first = lower
 
 
+def _padded(lists: pa.ListArray) -> np.ndarray:
+    """Lists of whole numbers as rows of equal length, filled up with -1."""
+    sizes = np.diff(lists.offsets.to_numpy())
+    rows = np.full((len(lists), sizes.max()), -1, np.int64)
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
+    return rows
+
+
 def _compare_leaves(least: float):
     """Compare the leaves of a partition whose rows are sorted by ``task``."""
 
     def of(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        listed = rows["leaves"].to_pylist()
-        leaves = np.full((len(listed), max(map(len, listed))), -1, np.int64)
-        for i, x in enumerate(listed):
-            leaves[i, :len(x)] = x
         ids = rows["id"].to_numpy()
-        count, first = compare(_matrix(rows["vector"].chunk(0)), rows["copies"].to_numpy(), leaves,
+        count, first = compare(_matrix(rows["vector"].chunk(0)), rows["copies"].to_numpy(), _padded(rows["leaves"].chunk(0)),
                                rows["leaf"][0].as_py(), rows["part"].to_numpy(), least)
         some = (count > 0) | (first != np.arange(len(first)))
         return pa.RecordBatch.from_arrays(
