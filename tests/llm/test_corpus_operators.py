@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,16 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch, sample):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(len(vectors), len(rows)))
 
 
+def test_equal_vectors_are_joined_by_id_first(spark):
+    vectors = [[0.0, 1.0], [-0.0, 1.0], [0.0, 1.0], [1.0, 0.0], [1.0, -0.0], [-1.0, 1.0], None]
+    rows = [*enumerate(vectors), (None, [0.0, 1.0]), (3, [1.0, 0.0])]
+    found = neighbours.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    links = [(0, 3, 0), (1, 3, 0), (2, 3, 0), (None, 3, 0), (3, 2, 3), (3, 2, 3), (4, 2, 3), (5, 0, 5), (6, 0, 6)]
+    assert Counter((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == Counter(links)
+    joined = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(\(id#\w+ = id#\w+\) AND ", joined)
+
+
 @pytest.mark.parametrize("least", [0.99, 0.6, -1.0])  # no links, some, and all pairs
 @pytest.mark.parametrize("parts", [1, 2])
 def test_each_link_counts_in_the_first_leaf_that_holds_it(least, parts):

Near-duplicate embeddings: results are joined to the vectors by id first

Symptom: embedding_duplicates used much JVM CPU time in its last stage, which gives every row the result of its vector.
Evidence: that stage sorted both sides of a join by the vectors themselves, number by number: 6 JVM CPU seconds over 51,282 vectors, more than any other stage.
Fix: the join takes the vector's id, a hash, before the vector, so sorting compares whole vectors only where ids are equal.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 340 -> 255 s, shuffle 0.71 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4268 -> 1050 s, shuffle 13.19 -> 13.21 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 374 -> 261 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -286,11 +286,12 @@ def near_vectors(embeddings: DataFrame, *, least: float = 0.9, trees: int = TREE
     counted = found.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
     roots = component_links(found.select("src", "dst")).withColumnsRenamed({"src": "id", "dst": "root"})
     placed = distinct.join(counted, "id", "left").join(roots, "id", "left").select(
-        "vector", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        "id", "vector", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("root", "id").alias("root"))
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    result = placed.join(lowest, "root").select(F.col("vector").alias("_vector"), "n_links", "component_id")
-    linked = good.join(result, F.col("vector") == F.col("_vector")).select("vec_id", "n_links", "component_id")
+    result = placed.join(lowest, "root").select("id", "vector", "n_links", "component_id")
+    # The id tells nearly all vectors apart, so sorting for the join seldom compares their components.
+    linked = good.withColumn("id", F.xxhash64("vector")).join(result, ["id", "vector"]).select("vec_id", "n_links", "component_id")
     alone = rows.filter(~usable("vector")).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
